@@ -36,17 +36,21 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def cumulative_counts(counts: DataFrame, value: str, count: str = "count",
+def cumulative_counts(counts: DataFrame, value: str, count: str | Sequence[str] = "count",
                       groups: Sequence[str] = (), buckets: int | None = None,
                       few_groups: bool = True) -> DataFrame:
-    """Add ``n_before`` (rows of smaller values in the group) and ``group_n``.
-
-    ``counts`` holds one row per distinct (groups, value) with its row count.
-    ``few_groups`` says the number of groups is small and fixed (a list of
-    variables, two splits), so the bucket-offset table may be broadcast;
-    otherwise adaptive execution chooses the join from its real size.
+    """Add, per count column ``c``, ``c_before`` (sum of ``c`` over smaller
+    values in the group) and ``c_total`` (its group sum).
+
+    ``counts`` holds one row per distinct (groups, value); ``value`` may be
+    any orderable column, a struct included. With a single count column the
+    added columns are also called ``n_before`` and ``group_n``. ``few_groups``
+    says the number of groups is small and fixed (a list of variables, two
+    splits), so the bucket-offset table may be broadcast; otherwise adaptive
+    execution chooses the join from its real size.
     """
     groups = list(groups)
+    cols = [count] if isinstance(count, str) else list(count)
     k = _bucket_count(counts, buckets)
     ranged = materialize(
         counts.repartitionByRange(k, *groups, value).withColumn("_bucket", F.spark_partition_id()),
@@ -54,18 +58,23 @@ def cumulative_counts(counts: DataFrame, value: str, count: str = "count",
 
     in_bucket = Window.partitionBy(*groups, "_bucket").orderBy(value).rowsBetween(
         Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_before", F.coalesce(F.sum(count).over(in_bucket), F.lit(0)))
+    local = ranged.withColumns({f"_{c}_local": F.coalesce(F.sum(c).over(in_bucket), F.lit(0))
+                                for c in cols})
 
-    per_bucket = ranged.groupBy(*groups, "_bucket").agg(F.sum(count).alias("_bucket_n"))
+    per_bucket = ranged.groupBy(*groups, "_bucket").agg(*[F.sum(c).alias(f"_{c}_bucket") for c in cols])
     by_bucket = Window.partitionBy(*groups).orderBy("_bucket")
+    whole = Window.partitionBy(*groups)
     offsets = per_bucket.select(
         *groups, "_bucket",
-        (F.sum("_bucket_n").over(by_bucket) - F.col("_bucket_n")).alias("_offset"),
-        F.sum("_bucket_n").over(Window.partitionBy(*groups)).alias("group_n"))
-
-    return (local.join(F.broadcast(offsets) if few_groups else offsets, [*groups, "_bucket"])
-                 .withColumn("n_before", F.col("_offset") + F.col("_before"))
-                 .drop("_offset", "_before", "_bucket"))
+        *[(F.sum(f"_{c}_bucket").over(by_bucket) - F.col(f"_{c}_bucket")).alias(f"_{c}_offset")
+          for c in cols],
+        *[F.sum(f"_{c}_bucket").over(whole).alias(f"{c}_total") for c in cols])
+
+    out = (local.join(F.broadcast(offsets) if few_groups else offsets, [*groups, "_bucket"])
+                .withColumns({f"{c}_before": F.col(f"_{c}_offset") + F.col(f"_{c}_local") for c in cols}))
+    if len(cols) == 1:
+        out = out.withColumns({"n_before": F.col(f"{cols[0]}_before"), "group_n": F.col(f"{cols[0]}_total")})
+    return out.drop("_bucket", *[f"_{c}_{x}" for c in cols for x in ("local", "offset")])
 
 
 def value_ranks(values: DataFrame, value: str, groups: Sequence[str] = (),
