@@ -64,28 +64,33 @@ def usable_bins(df: DataFrame, bins: Sequence[VariableBins]) -> list[VariableBin
 
 
 def woe_table(df: DataFrame, bins: Sequence[VariableBins], label: str = "RiskLabel",
-              event: int = 0) -> DataFrame:
+              event: int = 0, groups: Sequence[str] = ()) -> DataFrame:
     """Counts, bad rate, WoE and IV of every non-empty bin of every variable.
 
     ``bad`` counts rows whose label equals ``event`` and ``good`` the others.
+    With ``groups`` (for example an uploaded file) every group is fitted on
+    its own rows.
     """
+    groups = list(groups)
     bins = usable_bins(df, bins)
-    labelled = df.select(F.col(label).alias("_y"),
+    labelled = df.select(*groups, F.col(label).alias("_y"),
                          *[bin_label(vb, F.col(vb.variable)).alias(vb.variable) for vb in bins])
-    long = labelled.unpivot(["_y"], [vb.variable for vb in bins], "variable", "bin")
-    counts = long.groupBy("variable", "bin").agg(
+    long = labelled.unpivot([*groups, "_y"], [vb.variable for vb in bins], "variable", "bin")
+    counts = long.groupBy(*groups, "variable", "bin").agg(
         F.count(F.lit(1)).alias("count"),
         F.count_if(F.col("_y") != event).alias("good"),
         F.count_if(F.col("_y") == event).alias("bad"))
-    return woe_from_counts(counts, "bad", "good")
+    return woe_from_counts(counts, "bad", "good", [*groups, "variable"])
 
 
-def woe_from_counts(counts: DataFrame, event: str, non_event: str, group: str = "variable") -> DataFrame:
+def woe_from_counts(counts: DataFrame, event: str, non_event: str,
+                    group: str | Sequence[str] = "variable") -> DataFrame:
     """WoE columns from per-bin event and non-event counts.
 
     The window runs over one variable's bins, a table the break list bounds.
     """
-    per_var = Window.partitionBy(group)
+    group = [group] if isinstance(group, str) else list(group)
+    per_var = Window.partitionBy(*group)
     adj = _smoothed
     pb = adj(event) / F.sum(adj(event)).over(per_var)
     pg = adj(non_event) / F.sum(adj(non_event)).over(per_var)
@@ -96,7 +101,7 @@ def woe_from_counts(counts: DataFrame, event: str, non_event: str, group: str =
     out = out.withColumn("woe", F.ln(F.col("_pb") / F.col("_pg")))
     out = out.withColumn("bin_iv", (F.col("_pb") - F.col("_pg")) * F.col("woe"))
     return out.withColumn("total_iv", F.sum("bin_iv").over(per_var)).select(
-        group, "bin", "count", "count_distr", non_event, event, "badprob", "woe", "bin_iv", "total_iv")
+        *group, "bin", "count", "count_distr", non_event, event, "badprob", "woe", "bin_iv", "total_iv")
 
 
 def woe_trend(table: DataFrame) -> DataFrame:
@@ -150,6 +155,22 @@ def woe_apply(df: DataFrame, bins: Sequence[VariableBins], lookup: dict[str, dic
     return df.select(*keep, *[e.alias(n) for n, e in cols.items()])
 
 
+def woe_apply_by_join(df: DataFrame, bins: Sequence[VariableBins], table: DataFrame,
+                      keys: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`woe_apply`, for WoE tables too large to hold on the driver
+    (one per uploaded file): bins are joined to the table and folded back to
+    one row per key with a grouped aggregate."""
+    keys, groups = list(keys), list(groups)
+    bins = usable_bins(df, bins)
+    names = [vb.variable for vb in bins]
+    labelled = df.select(*keys, *groups, *[bin_label(vb, F.col(vb.variable)).alias(vb.variable) for vb in bins])
+    long = labelled.unpivot([*keys, *groups], names, "variable", "bin")
+    joined = long.join(table.select(*groups, "variable", "bin", "woe"), [*groups, "variable", "bin"], "left")
+    return joined.groupBy(*keys, *groups).agg(
+        *[F.coalesce(F.max(F.when(F.col("variable") == v, F.col("woe"))), F.lit(0.0)).alias(f"{v}_woe")
+          for v in names])
+
+
 def value_counts(df: DataFrame, variables: Sequence[str], label: str = "RiskLabel") -> DataFrame:
     """Rows and label-1 rows per (variable, exact value text), null a value too."""
     long = df.unpivot([label], [F.col(v).cast("string").alias(v) for v in variables], "variable", "value")

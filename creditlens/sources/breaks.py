@@ -61,3 +61,28 @@ def load_bins(breaks: DataFrame) -> list[VariableBins]:
             groups = [g.split(LEVEL_SEPARATOR) for g in (r.level_groups or [])]
             out.append(VariableBins(r.variable, "categorical", groups=groups))
     return out
+
+
+def bins_to_breaks(spark, bins: list[VariableBins]) -> DataFrame:
+    """Bin definitions back as a break list with the saved-list schema."""
+    rows = [(b.variable, b.kind, b.cut_points if b.kind == "numeric" else None,
+             [LEVEL_SEPARATOR.join(g) for g in b.groups] if b.kind != "numeric" else None) for b in bins]
+    return spark.createDataFrame(rows, "variable string, kind string, cut_points array<double>, "
+                                       "level_groups array<string>")
+
+
+def save_bins(spark, bins: list[VariableBins], woe: dict[str, dict[str, float]], path: str) -> str:
+    """Write fitted bins (as a break list) and their WoE values next to a model."""
+    bins_to_breaks(spark, bins).write.parquet(f"{path}/breaks")
+    rows = [(v, b, float(w)) for v, table in woe.items() for b, w in table.items()]
+    spark.createDataFrame(rows, "variable string, bin string, woe double").write.parquet(f"{path}/woe")
+    return path
+
+
+def load_saved_bins(spark, path: str) -> tuple[list[VariableBins], dict[str, dict[str, float]]]:
+    """Read bins and WoE values written by :func:`save_bins`."""
+    bins = load_bins(spark.read.parquet(f"{path}/breaks"))
+    woe: dict[str, dict[str, float]] = {}
+    for r in spark.read.parquet(f"{path}/woe").collect():
+        woe.setdefault(r.variable, {})[r.bin] = r.woe
+    return bins, woe
