@@ -23,14 +23,20 @@ Categorical grouping
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.session import materialize
 
+# The grouped-map functions below run in Python workers, which need not have
+# this package installed: ship this module's code with the functions.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NUMERIC_VARIABLES = ["Amount", "FraudResult", "Recency", "Frequency", "Monetary", "Stability", "RiskScore"]
 CATEGORICAL_VARIABLES = ["ProviderId", "ProductId", "ProductCategory", "ChannelId", "PricingStrategy"]
 

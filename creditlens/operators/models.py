@@ -47,7 +47,7 @@ def logistic_pipeline(features: Sequence[str], label: str, n_rows: int, c: float
     assembler = VectorAssembler(inputCols=list(features), outputCol=FEATURES)
     lr = LogisticRegression(featuresCol=FEATURES, labelCol=label, elasticNetParam=1.0,
                             regParam=1.0 / (c * max(n_rows, 1)), standardization=False,
-                            maxIter=200, tol=1e-8)
+                            maxIter=100, tol=1e-6)
     return Pipeline(stages=[assembler, lr])
 
 
@@ -131,3 +131,20 @@ def save_model(model: PipelineModel, folder: str, prefix: str) -> str:
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def saved_at(name: str, prefix: str) -> dt.datetime | None:
+    """Save time encoded in a timestamped model name, or None for other names."""
+    if not name.startswith(prefix + "-") or not name.endswith("-00"):
+        return None
+    try:
+        return dt.datetime.strptime(name[len(prefix) + 1:-3], "%d-%m-%Y-%H-%M-%S")
+    except ValueError:
+        return None
+
+
+def newest_model(names: Sequence[str], prefix: str) -> str | None:
+    """The most recently saved model name among ``names``."""
+    dated = [(saved_at(n, prefix), n) for n in names]
+    dated = [(t, n) for t, n in dated if t is not None]
+    return max(dated)[1] if dated else None

@@ -10,19 +10,29 @@ from creditlens.sources.tables import read_table
 from creditlens.sources.transactions import transactions
 
 
-def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct transactions of the export with the UTC start time parsed."""
-    return transactions(read_table(spark, data_dir, "txn_history"))
+# Columns the customer measures read, and those the modelling table adds.
+RFMS_INPUT = ["CustomerId", "Amount", "TransactionStartTime"]
+LABELLED_INPUT = [*RFMS_INPUT, "ProviderId", "ProductId", "ProductCategory", "ChannelId",
+                  "PricingStrategy", "FraudResult"]
+
+
+def load_transactions(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct transactions of the export with the UTC start time parsed.
+
+    ``columns`` names what the job reads, so the deduplicating shuffle carries
+    nothing more.
+    """
+    return transactions(read_table(spark, data_dir, "txn_history"), columns)
 
 
 def load_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer RFMS measures, RiskScore and RiskLabel."""
-    return rfms_ops.customer_labels(load_transactions(spark, data_dir))
+    return rfms_ops.customer_labels(load_transactions(spark, data_dir, RFMS_INPUT))
 
 
 def load_labelled_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling table: transactions with their customer's label."""
-    tx = load_transactions(spark, data_dir)
+    tx = load_transactions(spark, data_dir, LABELLED_INPUT)
     return rfms_ops.labelled_transactions(tx, rfms_ops.customer_labels(tx))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.operators import features
-from creditlens.plans.common import TRANSACTIONS_SQL, load_transactions
+from creditlens.plans.common import RFMS_INPUT, TRANSACTIONS_SQL, load_transactions
 from creditlens.session import fresh_dir
 from creditlens.sources import exports
 from creditlens.sources.tables import TXN_HISTORY_SCHEMA, read_table
@@ -21,7 +21,7 @@ from creditlens.sources.transactions import clean_table, quarantine_table, split
 
 def customer_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: total, mean and std of amounts, and transaction count."""
-    return features.customer_aggregates(load_transactions(spark, data_dir))
+    return features.customer_aggregates(load_transactions(spark, data_dir, ["CustomerId", "Amount"]))
 
 
 CUSTOMER_AGGREGATES_SQL = "WITH " + TRANSACTIONS_SQL + """
@@ -33,7 +33,7 @@ FROM tx WHERE CustomerId IS NOT NULL GROUP BY CustomerId"""
 
 def customer_month_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer and calendar month: count, total, mean and spread of amounts."""
-    return features.customer_month_aggregates(load_transactions(spark, data_dir))
+    return features.customer_month_aggregates(load_transactions(spark, data_dir, RFMS_INPUT))
 
 
 CUSTOMER_MONTH_AGGREGATES_SQL = "WITH " + TRANSACTIONS_SQL + """
@@ -46,7 +46,7 @@ FROM tx WHERE CustomerId IS NOT NULL AND start_time IS NOT NULL GROUP BY ALL"""
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount and Value of every transaction scaled to [0, 1]."""
-    return features.minmax_scale(load_transactions(spark, data_dir), ["Amount", "Value"])
+    return features.minmax_scale(load_transactions(spark, data_dir, ["Amount", "Value"]), ["Amount", "Value"])
 
 
 MINMAX_SCALE_SQL = "WITH " + TRANSACTIONS_SQL + """,
@@ -59,7 +59,7 @@ FROM tx, s"""
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount and Value of every transaction standardised to mean 0, std 1."""
-    return features.standardize(load_transactions(spark, data_dir), ["Amount", "Value"])
+    return features.standardize(load_transactions(spark, data_dir, ["Amount", "Value"]), ["Amount", "Value"])
 
 
 STANDARDIZE_SQL = "WITH " + TRANSACTIONS_SQL + """,
@@ -72,7 +72,7 @@ FROM tx, s"""
 
 def recode_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pricing codes mapped to their named levels."""
-    return features.pricing_levels(load_transactions(spark, data_dir))
+    return features.pricing_levels(load_transactions(spark, data_dir, ["PricingStrategy"]))
 
 
 RECODE_PRICING_SQL = "WITH " + TRANSACTIONS_SQL + """

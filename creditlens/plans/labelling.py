@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from creditlens.operators import ordered
 from creditlens.operators import rfms as rfms_ops
 from creditlens.plans.common import (
+    RFMS_INPUT,
     LABELLED_SQL,
     LABELS_SQL,
     TRANSACTIONS_SQL,
@@ -32,7 +33,7 @@ CUSTOMER_RISK_LABELS_SQL = "WITH " + LABELS_SQL + "\nSELECT * FROM labels"
 
 def rfms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer Recency, Frequency, Monetary and (unrounded) Stability."""
-    return rfms_ops.rfms(load_transactions(spark, data_dir))
+    return rfms_ops.rfms(load_transactions(spark, data_dir, RFMS_INPUT))
 
 
 RFMS_SQL = "WITH " + TRANSACTIONS_SQL + """,
@@ -47,7 +48,7 @@ FROM tx, latest WHERE CustomerId IS NOT NULL GROUP BY CustomerId"""
 
 def average_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all customers by Monetary in both directions; ties share the mean rank."""
-    measures = rfms_ops.rfms(load_transactions(spark, data_dir))
+    measures = rfms_ops.rfms(load_transactions(spark, data_dir, RFMS_INPUT))
     ranks = ordered.value_ranks(measures, "Monetary")
     return measures.select("CustomerId", "Monetary").join(
         ranks.select("Monetary", "rank_asc", "rank_desc"), "Monetary").select(
@@ -83,7 +84,7 @@ def approx_risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfms_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per cell of a 10x10x10 Recency-Frequency-Monetary grid."""
-    return rfms_ops.rfms_space(rfms_ops.rfms(load_transactions(spark, data_dir)))
+    return rfms_ops.rfms_space(rfms_ops.rfms(load_transactions(spark, data_dir, RFMS_INPUT)))
 
 
 RFMS_SPACE_SQL = "WITH " + TRANSACTIONS_SQL + """,

@@ -7,6 +7,7 @@ probabilities are reported for both splits.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +33,13 @@ def model_matrix_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(models.model_input(matrix.join(split, "TransactionId"), MODEL_FEATURES), "model_matrix")
 
 
-def models_dir(spark: SparkSession) -> str:
-    return os.path.join(work_root(spark), "models")
+def models_dir(spark: SparkSession, data_dir: str | None = None) -> str:
+    """Where models are saved: one folder per training data folder."""
+    root = os.path.join(work_root(spark), "models")
+    if data_dir is None:
+        return root
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    return os.path.join(root, tag)
 
 
 def _fit_logistic(matrix: DataFrame):
@@ -104,7 +110,7 @@ def train_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic regression on train, save it under a timestamped name,
     keep per-row probabilities and report train and test quality."""
     preds, model, _ = _logistic_predictions(spark, data_dir)
-    folder = models.save_model(model, models_dir(spark), LOGISTIC_PREFIX)
+    folder = models.save_model(model, models_dir(spark, data_dir), LOGISTIC_PREFIX)
     preds.write.parquet(os.path.join(folder + "-predictions"))
     return metrics.quality_report(preds)
 
@@ -156,7 +162,7 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     train, save it under a timestamped name and report its quality."""
     _, _, model = _search(spark, data_dir)
     matrix = model_matrix_with_split(spark, data_dir)
-    models.save_model(model, models_dir(spark), FOREST_PREFIX)
+    models.save_model(model, models_dir(spark, data_dir), FOREST_PREFIX)
     preds = materialize(models.predict(model, matrix, ["TransactionId", "split",
                                                        F.col(TARGET).cast("int").alias(TARGET)]),
                         "forest_predictions")
@@ -172,7 +178,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     matrix = model_matrix_with_split(spark, data_dir)
     model = _fit_logistic(matrix)
     saved = models.predict(model, matrix, ["TransactionId"])
-    path = models.save_model(model, models_dir(spark), LOGISTIC_PREFIX)
+    path = models.save_model(model, models_dir(spark, data_dir), LOGISTIC_PREFIX)
     save_bins(spark, bins, lookup, path + "-bins")
 
     # Scoring after loading runs in a separate session that shares nothing
@@ -190,3 +196,16 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return (saved.select("TransactionId", F.col("probability").alias("probability_saved"))
                  .join(loaded, "TransactionId")
                  .withColumn("same", F.col("probability_saved") == F.col("probability_loaded")))
+
+
+def saved_logistic_model(spark: SparkSession, data_dir: str) -> str:
+    """Path of the newest logistic model saved for this data folder; one is
+    trained on the history and saved first when there is none."""
+    from creditlens.session import list_names
+
+    folder = models_dir(spark, data_dir)
+    name = models.newest_model(list_names(spark, folder), LOGISTIC_PREFIX)
+    if name is not None:
+        return os.path.join(folder, name)
+    model = _fit_logistic(model_matrix_with_split(spark, data_dir))
+    return models.save_model(model, folder, LOGISTIC_PREFIX)

@@ -22,7 +22,7 @@ def data_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median, mode, spread, shape and IQR of Amount and Value."""
-    return profile.summary_stats(load_transactions(spark, data_dir))
+    return profile.summary_stats(load_transactions(spark, data_dir, profile.MONEY_COLUMNS))
 
 
 _MONEY_LONG_SQL = TRANSACTIONS_SQL + """,
@@ -46,7 +46,7 @@ FROM m JOIN mo USING (variable)"""
 
 def column_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum, maximum and null count of each numeric column."""
-    return profile.column_range(load_transactions(spark, data_dir))
+    return profile.column_range(load_transactions(spark, data_dir, profile.NUMERIC_COLUMNS))
 
 
 COLUMN_RANGE_SQL = "WITH " + TRANSACTIONS_SQL + """
@@ -58,7 +58,7 @@ COLUMN_RANGE_SQL = "WITH " + TRANSACTIONS_SQL + """
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten equal-width bins of Amount and Value, empty bins included."""
-    return profile.histogram(load_transactions(spark, data_dir))
+    return profile.histogram(load_transactions(spark, data_dir, profile.MONEY_COLUMNS))
 
 
 HISTOGRAM_SQL = "WITH " + _MONEY_LONG_SQL + """,
@@ -77,7 +77,7 @@ FROM g LEFT JOIN c USING (variable, bin)"""
 
 def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, fences, whiskers and outlier counts of Amount and Value."""
-    return profile.boxplot_stats(load_transactions(spark, data_dir))
+    return profile.boxplot_stats(load_transactions(spark, data_dir, profile.MONEY_COLUMNS))
 
 
 _FENCES_SQL = _MONEY_LONG_SQL + """,
@@ -95,7 +95,7 @@ FROM f JOIN long USING (variable) GROUP BY ALL"""
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions whose Amount or Value lies outside the box-plot fences."""
-    return profile.iqr_outliers(load_transactions(spark, data_dir))
+    return profile.iqr_outliers(load_transactions(spark, data_dir, profile.MONEY_COLUMNS))
 
 
 IQR_OUTLIERS_SQL = "WITH " + _FENCES_SQL + """,
@@ -107,7 +107,7 @@ FROM kl JOIN f USING (variable) WHERE value < lower_fence OR value > upper_fence
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions per level of the six categorical columns, most frequent first."""
-    return profile.category_counts(load_transactions(spark, data_dir))
+    return profile.category_counts(load_transactions(spark, data_dir, profile.CATEGORY_COLUMNS))
 
 
 CATEGORY_COUNTS_SQL = "WITH " + TRANSACTIONS_SQL + """,
@@ -122,7 +122,7 @@ FROM c"""
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column of the export, with the table total."""
-    tx = read_table(spark, data_dir, "txn_history").dropDuplicates(["TransactionId"])
+    tx = read_table(spark, data_dir, "txn_history").distinct()
     return profile.missing_values(tx, [n for n, _ in TRANSACTION_COLUMNS])
 
 
@@ -157,7 +157,7 @@ FROM txn_history t GROUP BY TransactionId HAVING count(*) > 1"""
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start-time text of each transaction, its UTC timestamp and whether it parsed."""
-    tx = load_transactions(spark, data_dir)
+    tx = load_transactions(spark, data_dir, [TIME_TEXT])
     return tx.select("TransactionId", F.col(TIME_TEXT).alias("start_text"),
                      F.col(START_TIME).alias("start_time"),
                      F.col(START_TIME).isNotNull().alias("parsed"))
@@ -171,7 +171,7 @@ def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour, day, month and year of each transaction's UTC start time."""
     from creditlens.operators.features import DATE_PARTS, date_parts as add_parts
 
-    return add_parts(load_transactions(spark, data_dir)).select("TransactionId", *DATE_PARTS)
+    return add_parts(load_transactions(spark, data_dir, [TIME_TEXT])).select("TransactionId", *DATE_PARTS)
 
 
 DATE_PARTS_SQL = "WITH " + TRANSACTIONS_SQL + """
@@ -181,7 +181,7 @@ SELECT TransactionId, CAST(hour(start_time) AS INT) AS TransactionHour, CAST(day
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, customers, money and fraud per UTC hour of day."""
-    return profile.hourly_activity(load_transactions(spark, data_dir))
+    return profile.hourly_activity(load_transactions(spark, data_dir, ["CustomerId", "Amount", "FraudResult", TIME_TEXT]))
 
 
 HOURLY_ACTIVITY_SQL = "WITH " + TRANSACTIONS_SQL + """,
@@ -198,12 +198,12 @@ FROM range(24) g(hour) LEFT JOIN h USING (hour)"""
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles 1..99 of transaction amounts."""
     probs = [round(i / 100, 2) for i in range(1, 100)]
-    return profile.approx_quantiles(load_transactions(spark, data_dir), "Amount", probs)
+    return profile.approx_quantiles(load_transactions(spark, data_dir, ["Amount"]), "Amount", probs)
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct customers per product category, with exact row counts."""
-    return profile.approx_distinct(load_transactions(spark, data_dir), "ProductCategory", "CustomerId")
+    return profile.approx_distinct(load_transactions(spark, data_dir, ["ProductCategory", "CustomerId"]), "ProductCategory", "CustomerId")
 
 
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,7 +233,7 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
               ["q1", "median", "q3", "iqr", "lower_fence", "upper_fence", "lower_whisker", "upper_whisker",
                "n_outliers"]),
         stack(profile.category_counts(tx), "categories", "variable", "level", ["n", "share", "rank"]),
-        stack(profile.missing_values(raw.dropDuplicates(["TransactionId"]), [n for n, _ in TRANSACTION_COLUMNS]),
+        stack(profile.missing_values(raw.distinct(), [n for n, _ in TRANSACTION_COLUMNS]),
               "missing", "column_name", None, ["n_missing", "missing_share", "table_total"]),
     ]
     out = parts[0]

@@ -140,15 +140,15 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trained_model_path(spark: SparkSession, data_dir: str) -> str:
-    """Fit the logistic model on the history and save it; return its path."""
-    matrix = modelling.model_matrix_with_split(spark, data_dir)
-    model = modelling._fit_logistic(matrix)
-    return models.save_model(model, modelling.models_dir(spark), modelling.LOGISTIC_PREFIX)
+    """The saved logistic model for this history (trained and saved if missing)."""
+    return modelling.saved_logistic_model(spark, data_dir)
 
 
-def score_lines(typed: DataFrame, bins: list[VariableBins], model_path: str) -> DataFrame:
-    """Saved model's class-1 probability and prediction for every valid line."""
-    model = models.load_model(model_path)
+def score_lines(typed: DataFrame, bins: list[VariableBins], model) -> DataFrame:
+    """Class-1 probability and prediction for every valid line, from a fitted
+    pipeline or the path of a saved one."""
+    if isinstance(model, str):
+        model = models.load_model(model)
     return models.predict(model, upload_matrix(typed, bins), LINE_KEYS)
 
 

@@ -67,3 +67,13 @@ def materialize(df, name: str):
     path = fresh_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of a folder on the cluster's file system (empty if absent)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(path)]

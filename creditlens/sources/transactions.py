@@ -1,13 +1,16 @@
 """The transaction export: one clean row per transaction, ingest and quarantine.
 
 Copies of a transaction (rows with the same ``TransactionId``) are identical,
-so keeping any one copy is exact. Dropping them is one shuffle hashed on the
-transaction key, which spreads evenly no matter how skewed customers are;
-Catalyst prunes the columns a downstream job does not use before that shuffle.
+so the distinct rows of any projection that keeps the key are exactly one row
+per transaction. A job therefore deduplicates only the columns it reads: one
+hash aggregation (no sort) whose shuffle spreads evenly on the key, however
+skewed customers are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +26,10 @@ START_TIME = "start_time"
 QUARANTINE_CHECKS = ("CustomerId", "Amount", "TransactionStartTime")
 
 
-def distinct_transactions(raw: DataFrame) -> DataFrame:
-    """One row per TransactionId; repeated rows are copies, so any one is kept."""
-    return raw.dropDuplicates([KEY])
+def distinct_transactions(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per TransactionId, keeping ``columns`` (all by default)."""
+    cols = list(dict.fromkeys([KEY, *columns])) if columns else raw.columns
+    return raw.select(*cols).distinct()
 
 
 def with_start_time(df: DataFrame, text_col: str = TIME_TEXT, out_col: str = START_TIME) -> DataFrame:
@@ -33,10 +37,15 @@ def with_start_time(df: DataFrame, text_col: str = TIME_TEXT, out_col: str = STA
     return df.withColumn(out_col, utc_time(F.col(text_col)))
 
 
-def transactions(raw: DataFrame) -> DataFrame:
-    """Distinct transactions with ``start_time`` parsed and float NaN read as null."""
-    return with_start_time(distinct_transactions(raw)).withColumns(
-        {"Amount": nan_to_null("Amount"), "Value": nan_to_null("Value")})
+def transactions(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Distinct transactions with ``start_time`` parsed and float NaN read as null.
+
+    ``columns`` limits the rows to what a job reads (the key is always kept).
+    """
+    tx = distinct_transactions(raw, columns)
+    if TIME_TEXT in tx.columns:
+        tx = with_start_time(tx)
+    return tx.withColumns({c: nan_to_null(c) for c in ("Amount", "Value") if c in tx.columns})
 
 
 def quarantine_reason() -> F.Column:

@@ -55,11 +55,14 @@ def _run(stream: DataFrame, writer, checkpoint_dir: str, name: str) -> Streaming
 def score_uploads(spark: SparkSession, landing_dir: str, bins: list[VariableBins], model_path: str,
                   output_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Score each landed upload with the saved model, one upload per batch."""
+    from creditlens.operators.models import load_model
     from creditlens.plans.scoring import score_lines
 
+    model = load_model(model_path)
+
     def transform(batch: DataFrame) -> DataFrame:
         typed = uploads.typed_lines(uploads.checked_lines(batch))
-        return score_lines(typed, bins, model_path)
+        return score_lines(typed, bins, model)
 
     return _run(upload_stream(spark, landing_dir), _attempt_writer(output_dir, transform),
                 checkpoint_dir, "score_uploads")
