@@ -246,3 +246,18 @@ def approx_distinct(tx: DataFrame, group: str, column: str, lg_k: int = 14) -> D
               .groupBy(group)
               .agg(F.count(F.lit(1)).alias("n_transactions"),
                    F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).alias("approx_customers")))
+
+
+def label_frequency(df: DataFrame, label: str) -> DataFrame:
+    """Rows per label value with percents and running totals, largest class first.
+
+    The running window spans the label's distinct values (two for a binary
+    label), never the rows.
+    """
+    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
+    order = Window.orderBy(F.col("n").desc(), F.col(label).asc()).rowsBetween(Window.unboundedPreceding, 0)
+    total = Window.partitionBy()
+    return counts.select(
+        label, "n", (100.0 * F.col("n") / F.sum("n").over(total)).alias("percent"),
+        F.sum("n").over(order).alias("cumulative_n"),
+        (100.0 * F.sum("n").over(order) / F.sum("n").over(total)).alias("cumulative_percent"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.operators import ordered
+from creditlens.operators import ordered, profile
 from creditlens.operators import rfms as rfms_ops
 from creditlens.plans.common import (
     RFMS_INPUT,
@@ -128,23 +128,7 @@ LABELLED_TRANSACTIONS_SQL = "WITH " + LABELLED_SQL + "\nSELECT * FROM labelled"
 
 def label_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class balance of RiskLabel over labelled transactions, with running totals."""
-    counts = (load_labelled_transactions(spark, data_dir)
-              .groupBy("RiskLabel").agg(F.count(F.lit(1)).alias("n")))
-    return rfms_ops_label_frequency(counts)
-
-
-def rfms_ops_label_frequency(counts: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
-
-    # One row per label value: the window runs over two rows.
-    order = Window.orderBy(F.col("n").desc(), F.col("RiskLabel").asc()).rowsBetween(
-        Window.unboundedPreceding, 0)
-    total = Window.partitionBy()
-    percent = 100.0 * F.col("n") / F.sum("n").over(total)
-    return counts.select(
-        "RiskLabel", "n", percent.alias("percent"),
-        F.sum("n").over(order).alias("cumulative_n"),
-        (100.0 * F.sum("n").over(order) / F.sum("n").over(total)).alias("cumulative_percent"))
+    return profile.label_frequency(load_labelled_transactions(spark, data_dir), "RiskLabel")
 
 
 LABEL_FREQUENCY_SQL = "WITH " + LABELLED_SQL + """,

@@ -75,10 +75,14 @@ def read_transactions_csv(spark: SparkSession, path: str,
     from pyspark.sql import functions as F
 
     text_schema = T.StructType([T.StructField(n, T.StringType(), True) for n, _ in TRANSACTION_COLUMNS])
-    raw = spark.read.csv(path, header=True, schema=text_schema, enforceSchema=False)
-    cleaned = [
-        F.when(F.trim(F.col(n)).isin(*null_tokens), None)
-         .otherwise(F.col(n)).cast(t).alias(n)
-        for n, t in TRANSACTION_COLUMNS
-    ]
+    raw = spark.read.csv(path, header=True, schema=text_schema, enforceSchema=False,
+                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    def typed(n, t):
+        cell = F.col(n)
+        if isinstance(t, T.StringType):
+            return F.when(cell.isin(*null_tokens), None).otherwise(cell).alias(n)
+        cell = F.trim(cell)
+        return F.when(cell.isin(*null_tokens), None).otherwise(cell).try_cast(t).alias(n)
+
+    cleaned = [typed(n, t) for n, t in TRANSACTION_COLUMNS]
     return raw.select(*cleaned)

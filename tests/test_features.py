@@ -60,3 +60,21 @@ def test_feature_engineering_export_reads_back(spark, small_dir):
     n = duck_for(small_dir).sql("SELECT count(DISTINCT TransactionId) FROM txn_history").fetchall()[0][0]
     assert df.count() == n
     assert "TransactionHour" in df.columns and "Value" not in df.columns
+
+
+def test_csv_read_round_trip(spark, tmp_path):
+    from creditlens.sources.tables import read_transactions_csv
+
+    # Made-up rows for the test: one with NA and empty cells.
+    text = ("TransactionId,BatchId,AccountId,SubscriptionId,CustomerId,CurrencyCode,CountryCode,ProviderId,"
+            "ProductId,ProductCategory,ChannelId,Amount,Value,TransactionStartTime,PricingStrategy,FraudResult\n"
+            "T1,B1,A1,S1,C1,KES,254,ProviderId_1,ProductId_1,airtime,ChannelId_3,-500.5,500.5,"
+            "2029-06-01T00:17:12Z,2,0\n"
+            "T2,B2,A2,S2,,KES,NA,ProviderId_2,ProductId_2,tv,ChannelId_2,NA,,2029-06-01 01:00:00,NA,1\n")
+    path = tmp_path / "tx.csv"
+    path.write_text(text)
+    rows = {r.TransactionId: r for r in read_transactions_csv(spark, str(path)).collect()}
+    assert rows["T1"].Amount == -500.5 and rows["T1"].CountryCode == 254 and rows["T1"].PricingStrategy == 2
+    assert rows["T2"].CustomerId is None and rows["T2"].Amount is None and rows["T2"].CountryCode is None
+    assert rows["T2"].Value is None and rows["T2"].PricingStrategy is None and rows["T2"].FraudResult == 1
+    assert rows["T2"].TransactionStartTime == "2029-06-01 01:00:00"
