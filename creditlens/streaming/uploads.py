@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditlens.functions import exact_sum
+from creditlens.session import materialize
 from creditlens.sources import uploads
 from creditlens.sources.breaks import VariableBins
 from creditlens.sources.tables import UPLOAD_ROWS_SCHEMA
@@ -54,18 +55,23 @@ def _run(stream: DataFrame, writer, checkpoint_dir: str, name: str) -> Streaming
 
 def score_uploads(spark: SparkSession, landing_dir: str, bins: list[VariableBins], model_path: str,
                   output_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Score each landed upload with the saved model, one upload per batch."""
+    """Score each landed upload with the saved model, one upload per batch.
+
+    Invalid lines go to ``output_dir/quarantine`` with their reason, written
+    the same attempt-per-batch way as the predictions.
+    """
     from creditlens.operators.models import load_model
     from creditlens.plans.scoring import score_lines
 
     model = load_model(model_path)
 
-    def transform(batch: DataFrame) -> DataFrame:
-        typed = uploads.typed_lines(uploads.checked_lines(batch))
-        return score_lines(typed, bins, model)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        attempt = f"batch-{batch_id:09d}-{uuid.uuid4().hex}"
+        checked = materialize(uploads.checked_lines(batch), "stream_checked_lines")
+        uploads.quarantine(checked).write.parquet(os.path.join(output_dir, "quarantine", attempt))
+        score_lines(uploads.typed_lines(checked), bins, model).write.parquet(os.path.join(output_dir, attempt))
 
-    return _run(upload_stream(spark, landing_dir), _attempt_writer(output_dir, transform),
-                checkpoint_dir, "score_uploads")
+    return _run(upload_stream(spark, landing_dir), write, checkpoint_dir, "score_uploads")
 
 
 def label_uploads(spark: SparkSession, landing_dir: str, output_dir: str,
