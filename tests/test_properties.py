@@ -32,8 +32,11 @@ def test_average_ranks_match_pandas(spark, values, buckets):
        p=st.sampled_from([0.0, 0.1, 0.25, 0.5, 0.9, 1.0]))
 def test_exact_quantile_matches_pandas(spark, values, p):
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = ordered.exact_quantiles(df, "x", [p], buckets=3).collect()[0].quantile
-    assert got == pytest.approx(pd.Series(values).quantile(p), rel=1e-12, abs=1e-9)
+    want = pd.Series(values).quantile(p)
+    bucketed = ordered.bucketed_quantiles(df, "x", [p], buckets=3).collect()[0].quantile
+    bracketed = ordered.bracketed_quantiles(df, "x", [p]).collect()[0].quantile
+    assert bucketed == pytest.approx(want, rel=1e-12, abs=1e-9)
+    assert bracketed == pytest.approx(want, rel=1e-12, abs=1e-9)
 
 
 def test_split_ignores_partitioning(spark):
