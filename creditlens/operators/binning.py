@@ -63,12 +63,17 @@ def pool_violators(blocks: list[list]) -> list[list]:
     return stack
 
 
-def _pool_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("value")
-    blocks = pool_violators([[v, v, int(n), int(e)] for v, n, e in zip(pdf["value"], pdf["n"], pdf["e"])])
-    return pd.DataFrame({"variable": pdf["variable"].iloc[0], "lo": [b[0] for b in blocks],
-                         "hi": [b[1] for b in blocks], "n": [b[2] for b in blocks],
-                         "e": [b[3] for b in blocks]})
+def _pool_bucket(keys: list[str]):
+    """Grouped-map function pooling one range bucket of one variable."""
+    def pool(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("value")
+        blocks = pool_violators([[v, v, int(n), int(e)] for v, n, e in zip(pdf["value"], pdf["n"], pdf["e"])])
+        out = pd.DataFrame({"lo": [b[0] for b in blocks], "hi": [b[1] for b in blocks],
+                            "n": [b[2] for b in blocks], "e": [b[3] for b in blocks]})
+        for k in reversed(keys):
+            out.insert(0, k, pdf[k].iloc[0])
+        return out
+    return pool
 
 
 def merge_p_value(lo: list, hi: list, min_rows: int = 50, min_events: int = 10) -> float:
@@ -109,27 +114,44 @@ def merge_similar(bins: list[list], p_threshold: float = 0.35, min_rows: int = 5
     return bins
 
 
-def _finish_variable(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("lo")
-    blocks = pool_violators([list(r) for r in zip(pdf["lo"], pdf["hi"], pdf["n"].astype(int), pdf["e"].astype(int))])
-    bins = merge_similar(blocks)
-    return pd.DataFrame({"variable": pdf["variable"].iloc[0], "bin_no": range(1, len(bins) + 1),
-                         "min_value": [b[0] for b in bins], "max_value": [b[1] for b in bins],
-                         "n": [b[2] for b in bins], "n_events": [b[3] for b in bins]})
+def _finish_variable(keys: list[str]):
+    """Grouped-map function pooling and merging all blocks of one variable."""
+    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("lo")
+        blocks = pool_violators([list(r) for r in zip(pdf["lo"], pdf["hi"], pdf["n"].astype(int),
+                                                      pdf["e"].astype(int))])
+        bins = merge_similar(blocks)
+        out = pd.DataFrame({"bin_no": range(1, len(bins) + 1),
+                            "min_value": [b[0] for b in bins], "max_value": [b[1] for b in bins],
+                            "n": [b[2] for b in bins], "n_events": [b[3] for b in bins]})
+        for k in reversed(keys):
+            out.insert(0, k, pdf[k].iloc[0])
+        return out
+    return finish
+
+
+def _key_fields(df: DataFrame, groups: Sequence[str]) -> str:
+    types = dict(df.dtypes)
+    return "".join(f"{g} {types[g]}, " for g in groups)
 
 
 def monotonic_breaks(df: DataFrame, variables: Sequence[str] = NUMERIC_VARIABLES,
-                     label: str = "RiskLabel", event: int = 1) -> DataFrame:
-    """Supervised bins with a strictly rising event rate, per numeric variable."""
-    long = (df.unpivot([label], [F.col(v).cast("double").alias(v) for v in variables], "variable", "value")
+                     label: str = "RiskLabel", event: int = 1, groups: Sequence[str] = ()) -> DataFrame:
+    """Supervised bins with a strictly rising event rate, per numeric variable
+    (and per group, for example per uploaded file)."""
+    groups = list(groups)
+    keys = [*groups, "variable"]
+    long = (df.unpivot([*groups, label], [F.col(v).cast("double").alias(v) for v in variables],
+                       "variable", "value")
               .where(F.col("value").isNotNull()))
-    counts = long.groupBy("variable", "value").agg(
+    counts = long.groupBy(*keys, "value").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == event).alias("e"))
     k = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = materialize(counts.repartitionByRange(k, "variable", "value")
+    ranged = materialize(counts.repartitionByRange(k, *keys, "value")
                                .withColumn("_bucket", F.spark_partition_id()), "binning_buckets")
-    blocks = ranged.groupBy("variable", "_bucket").applyInPandas(_pool_bucket, BLOCK_SCHEMA)
-    return blocks.groupBy("variable").applyInPandas(_finish_variable, BIN_SCHEMA)
+    prefix = _key_fields(df, groups)
+    blocks = ranged.groupBy(*keys, "_bucket").applyInPandas(_pool_bucket(keys), prefix + BLOCK_SCHEMA)
+    return blocks.groupBy(*keys).applyInPandas(_finish_variable(keys), prefix + BIN_SCHEMA)
 
 
 def breaks_from_bins(bins: DataFrame) -> DataFrame:
@@ -207,25 +229,35 @@ def group_levels(levels: list[tuple[str, int, int]], max_bins: int = 8, min_shar
     return [[lvl for u in units[a:b] for lvl in u[0]] for a, b in zip(bounds, bounds[1:])]
 
 
-def _group_variable(pdf: pd.DataFrame) -> pd.DataFrame:
-    levels = list(zip(pdf["level"], pdf["n"].astype(int), pdf["e"].astype(int)))
-    counts = {lvl: (n, e) for lvl, n, e in levels}
-    groups = group_levels(levels)
-    sizes = [(sum(counts[x][0] for x in g), sum(counts[x][1] for x in g)) for g in groups]
-    total_iv = _iv(sizes, sum(n for n, _ in sizes), sum(e for _, e in sizes))
-    return pd.DataFrame({"variable": pdf["variable"].iloc[0], "bin_no": range(1, len(groups) + 1),
-                         "levels": groups, "n": [s[0] for s in sizes], "n_events": [s[1] for s in sizes],
-                         "event_rate": [s[1] / s[0] for s in sizes], "total_iv": total_iv})
+def _group_variable(keys: list[str]):
+    """Grouped-map function grouping the levels of one variable."""
+    def group(pdf: pd.DataFrame) -> pd.DataFrame:
+        levels = list(zip(pdf["level"], pdf["n"].astype(int), pdf["e"].astype(int)))
+        counts = {lvl: (n, e) for lvl, n, e in levels}
+        groups = group_levels(levels)
+        sizes = [(sum(counts[x][0] for x in g), sum(counts[x][1] for x in g)) for g in groups]
+        total_iv = _iv(sizes, sum(n for n, _ in sizes), sum(e for _, e in sizes))
+        out = pd.DataFrame({"bin_no": range(1, len(groups) + 1), "levels": groups,
+                            "n": [s[0] for s in sizes], "n_events": [s[1] for s in sizes],
+                            "event_rate": [s[1] / s[0] for s in sizes], "total_iv": total_iv})
+        for k in reversed(keys):
+            out.insert(0, k, pdf[k].iloc[0])
+        return out
+    return group
 
 
 def categorical_breaks(df: DataFrame, variables: Sequence[str] = CATEGORICAL_VARIABLES,
-                       label: str = "RiskLabel", event: int = 1) -> DataFrame:
-    """Groups of levels with similar event rates, per categorical variable."""
-    long = (df.unpivot([label], [F.col(v).cast("string").alias(v) for v in variables], "variable", "level")
+                       label: str = "RiskLabel", event: int = 1, groups: Sequence[str] = ()) -> DataFrame:
+    """Groups of levels with similar event rates, per categorical variable
+    (and per group, for example per uploaded file)."""
+    groups = list(groups)
+    keys = [*groups, "variable"]
+    long = (df.unpivot([*groups, label], [F.col(v).cast("string").alias(v) for v in variables],
+                       "variable", "level")
               .where(F.col("level").isNotNull()))
-    counts = long.groupBy("variable", "level").agg(
+    counts = long.groupBy(*keys, "level").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == event).alias("e"))
-    return counts.groupBy("variable").applyInPandas(_group_variable, GROUP_SCHEMA)
+    return counts.groupBy(*keys).applyInPandas(_group_variable(keys), _key_fields(df, groups) + GROUP_SCHEMA)
 
 
 # ---------------------------------------------------------------- pre-binning

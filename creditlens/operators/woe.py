@@ -73,9 +73,17 @@ def woe_table(df: DataFrame, bins: Sequence[VariableBins], label: str = "RiskLab
     """
     groups = list(groups)
     bins = usable_bins(df, bins)
-    labelled = df.select(*groups, F.col(label).alias("_y"),
+    labelled = df.select(*groups, F.col(label),
                          *[bin_label(vb, F.col(vb.variable)).alias(vb.variable) for vb in bins])
-    long = labelled.unpivot([*groups, "_y"], [vb.variable for vb in bins], "variable", "bin")
+    return woe_table_of_labels(labelled, [vb.variable for vb in bins], label, event, groups)
+
+
+def woe_table_of_labels(labelled: DataFrame, variables: Sequence[str], label: str = "RiskLabel",
+                        event: int = 0, groups: Sequence[str] = ()) -> DataFrame:
+    """The WoE table of rows whose ``variables`` columns already hold bin labels."""
+    groups = list(groups)
+    long = labelled.select(*groups, F.col(label).alias("_y"), *variables).unpivot(
+        [*groups, "_y"], list(variables), "variable", "bin")
     counts = long.groupBy(*groups, "variable", "bin").agg(
         F.count(F.lit(1)).alias("count"),
         F.count_if(F.col("_y") != event).alias("good"),
@@ -162,13 +170,58 @@ def woe_apply_by_join(df: DataFrame, bins: Sequence[VariableBins], table: DataFr
     one row per key with a grouped aggregate."""
     keys, groups = list(keys), list(groups)
     bins = usable_bins(df, bins)
-    names = [vb.variable for vb in bins]
     labelled = df.select(*keys, *groups, *[bin_label(vb, F.col(vb.variable)).alias(vb.variable) for vb in bins])
-    long = labelled.unpivot([*keys, *groups], names, "variable", "bin")
+    return woe_apply_labels_by_join(labelled, [vb.variable for vb in bins], table, keys, groups)
+
+
+def woe_apply_labels_by_join(labelled: DataFrame, variables: Sequence[str], table: DataFrame,
+                             keys: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """``{variable}_woe`` per key from bin-label columns and a WoE table; a bin
+    without a fitted WoE gets 0."""
+    keys, groups = list(keys), list(groups)
+    long = labelled.select(*keys, *groups, *variables).unpivot([*keys, *groups], list(variables), "variable", "bin")
     joined = long.join(table.select(*groups, "variable", "bin", "woe"), [*groups, "variable", "bin"], "left")
     return joined.groupBy(*keys, *groups).agg(
         *[F.coalesce(F.max(F.when(F.col("variable") == v, F.col("woe"))), F.lit(0.0)).alias(f"{v}_woe")
-          for v in names])
+          for v in variables])
+
+
+# Separates a variable name from a level inside one lookup key.
+_KEY_SEP = "\u0001"
+
+
+def fitted_bin_labels(df: DataFrame, numeric_bins: DataFrame, level_groups: DataFrame,
+                      numeric: Sequence[str], categorical: Sequence[str],
+                      keep: Sequence[str], groups: Sequence[str]) -> DataFrame:
+    """Bin labels from breaks fitted per group (for example per uploaded file).
+
+    ``numeric_bins`` has (groups, variable, bin_no, min_value) as fitted by
+    monotone binning; a value's bin is 1 plus the bins above the first whose
+    smallest value it reaches. ``level_groups`` has (groups, variable, bin_no,
+    levels). Both are folded into one row per group (cut points and a level
+    lookup, their size bounded by the bins), joined on the group columns.
+    """
+    groups = list(groups)
+    cuts = (numeric_bins.where(F.col("bin_no") > 1)
+                        .groupBy(*groups, "variable")
+                        .agg(F.array_sort(F.collect_list("min_value")).alias("_c"))
+                        .groupBy(*groups)
+                        .agg(F.map_from_entries(F.collect_list(F.struct("variable", "_c"))).alias("_cuts")))
+    levels = (level_groups.select(*groups, "variable", "bin_no", F.explode("levels").alias("_level"))
+                          .groupBy(*groups)
+                          .agg(F.map_from_entries(F.collect_list(F.struct(
+                              F.concat("variable", F.lit(_KEY_SEP), "_level"), "bin_no"))).alias("_levels")))
+    joined = df.join(cuts, groups, "left").join(levels, groups, "left")
+    out = {}
+    for v in numeric:
+        c = F.coalesce(F.try_element_at(F.col("_cuts"), F.lit(v)), F.array().cast("array<double>"))
+        idx = F.size(F.filter(c, lambda x: x <= F.col(v).cast("double"))) + 1
+        out[v] = F.when(F.col(v).isNull(), F.lit(MISSING)).otherwise(idx.cast("string"))
+    for v in categorical:
+        hit = F.try_element_at(F.col("_levels"), F.concat(F.lit(v + _KEY_SEP), F.col(v).cast("string")))
+        out[v] = F.when(F.col(v).isNull(), F.lit(MISSING)).otherwise(
+            F.coalesce(hit.cast("string"), F.lit(UNLISTED)))
+    return joined.select(*keep, *groups, *[e.alias(n) for n, e in out.items()])
 
 
 def value_counts(df: DataFrame, variables: Sequence[str], label: str = "RiskLabel") -> DataFrame:

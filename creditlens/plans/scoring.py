@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.functions import recode_pricing
-from creditlens.operators import models, woe
+from creditlens.operators import binning, models, woe
 from creditlens.operators import rfms as rfms_ops
 from creditlens.plans import modelling
 from creditlens.plans.scorecard import MODEL_FEATURES, TARGET, _supplied_bins
@@ -115,28 +115,48 @@ SELECT c.file_id, c.CustomerId, c.Recency, c.Frequency, c.Monetary, c.Stability,
 FROM cust c JOIN ranked r USING (file_id, CustomerId) JOIN med USING (file_id)"""
 
 
-def upload_matrix(typed: DataFrame, bins: list[VariableBins]) -> DataFrame:
+# Features whose WoE enters the model, and so whose breaks a per-file refit fits.
+REFIT_NUMERIC = ["Amount", "Recency", "Frequency"]
+REFIT_CATEGORICAL = ["ProviderId", "ProductId", "PricingStrategy"]
+
+
+def upload_matrix(typed: DataFrame, bins: list[VariableBins] | None = None) -> DataFrame:
     """The twelve model features of every valid line, refitted per file.
 
     Labels come from the file's own customers; WoE values are fitted on the
-    file's lines for the supplied bins and joined back per (file, bin).
+    file's lines and joined back per (file, bin). Bins are the given break
+    list, or, without one, monotone and categorical breaks fitted on each
+    file's own lines.
     """
     tx = uploads.file_transactions(typed)
     labels = file_labels(tx)
     lines = materialize(
         typed.withColumn("PricingStrategy", recode_pricing("PricingStrategy"))
              .join(labels, ["file_id", "CustomerId"]), "upload_labelled_lines")
-    table = woe.woe_table(lines, bins, groups=["file_id"])
-    encoded = woe.woe_apply_by_join(lines, bins, table, keys=["line_no"], groups=["file_id"])
+    if bins is None:
+        numeric = materialize(binning.monotonic_breaks(lines, REFIT_NUMERIC, groups=["file_id"]),
+                              "upload_numeric_bins")
+        grouped = materialize(binning.categorical_breaks(lines, REFIT_CATEGORICAL, groups=["file_id"]),
+                              "upload_level_groups")
+        variables = [*REFIT_NUMERIC, *REFIT_CATEGORICAL]
+        labelled = materialize(woe.fitted_bin_labels(lines, numeric, grouped, REFIT_NUMERIC, REFIT_CATEGORICAL,
+                                                     keep=["line_no", "RiskLabel"], groups=["file_id"]),
+                               "upload_bin_labels")
+        table = woe.woe_table_of_labels(labelled, variables, groups=["file_id"])
+        encoded = woe.woe_apply_labels_by_join(labelled, variables, table, keys=["line_no"], groups=["file_id"])
+    else:
+        table = woe.woe_table(lines, bins, groups=["file_id"])
+        encoded = woe.woe_apply_by_join(lines, bins, table, keys=["line_no"], groups=["file_id"])
     matrix = lines.join(encoded, ["file_id", "line_no"]).select(
         *LINE_KEYS, *MODEL_FEATURES, F.col("RiskLabel").alias(TARGET))
     return models.model_input(matrix, MODEL_FEATURES)
 
 
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model features of every valid uploaded line, refitted on its own file."""
+    """Model features of every valid uploaded line, with ranks, labels, breaks
+    and weights of evidence all refitted on the line's own file."""
     typed = uploads.typed_lines(_checked(spark, data_dir))
-    return upload_matrix(typed, _supplied_bins(spark, data_dir))
+    return upload_matrix(typed)
 
 
 def trained_model_path(spark: SparkSession, data_dir: str) -> str:

@@ -103,3 +103,26 @@ def test_split_is_exact_and_stable(spark, small_dir):
         n = len(splits)
         assert splits.count("train") == round(n * 0.7)
     assert len({r.TransactionId for r in rows}) == len(rows)
+
+
+def _bin_rows(rows):
+    return sorted((r.bin_no, r.min_value, r.max_value, r.n, r.n_events) for r in rows)
+
+
+def test_grouped_binning_equals_binning_each_group(spark):
+    rows = []
+    for g in (1, 2):
+        for i in range(600):
+            x = float((i * 7 + g) % 40)
+            y = int((i * 13 + g * 5) % 100 < 20 + x * (1.5 if g == 1 else -0.3))
+            rows.append((g, x, f"L{(i + g) % 6}", y))
+    df = spark.createDataFrame(rows, "file_id long, x double, cat string, RiskLabel int")
+    grouped = binning.monotonic_breaks(df, ["x"], groups=["file_id"]).collect()
+    cats = binning.categorical_breaks(df, ["cat"], groups=["file_id"]).collect()
+    for g in (1, 2):
+        alone = binning.monotonic_breaks(df.where(f"file_id = {g}"), ["x"]).collect()
+        mine = [r for r in grouped if r.file_id == g]
+        assert _bin_rows(mine) == _bin_rows(alone)
+        alone_c = binning.categorical_breaks(df.where(f"file_id = {g}"), ["cat"]).collect()
+        assert sorted((r.bin_no, tuple(r.levels)) for r in cats if r.file_id == g) == \
+            sorted((r.bin_no, tuple(r.levels)) for r in alone_c)
