@@ -31,6 +31,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditlens.operators.ordered import range_buckets
 from creditlens.session import materialize
 
 # The grouped-map functions below run in Python workers, which need not have
@@ -146,9 +147,7 @@ def monotonic_breaks(df: DataFrame, variables: Sequence[str] = NUMERIC_VARIABLES
               .where(F.col("value").isNotNull()))
     counts = long.groupBy(*keys, "value").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == event).alias("e"))
-    k = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = materialize(counts.repartitionByRange(k, *keys, "value")
-                               .withColumn("_bucket", F.spark_partition_id()), "binning_buckets")
+    ranged = materialize(range_buckets(counts, [*keys, "value"]), "binning_buckets")
     prefix = _key_fields(df, groups)
     blocks = ranged.groupBy(*keys, "_bucket").applyInPandas(_pool_bucket(keys), prefix + BLOCK_SCHEMA)
     return blocks.groupBy(*keys).applyInPandas(_finish_variable(keys), prefix + BIN_SCHEMA)

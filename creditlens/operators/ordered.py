@@ -17,7 +17,8 @@ value*:
 The result is, for each distinct value, how many rows sort before it, which
 gives average ranks (ties share the mean of their positions) and exact
 linearly interpolated quantiles. The bucket count defaults to
-``spark.sql.shuffle.partitions``, so it grows with the cluster.
+``spark.sql.shuffle.partitions`` (merged by adaptive execution when ranges
+are small), so it grows with the cluster and the data.
 """
 
 from __future__ import annotations
@@ -32,10 +33,15 @@ from pyspark.sql import types as T
 from creditlens.session import materialize
 
 
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return buckets
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def range_buckets(df: DataFrame, cols: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """Range-partition ``df`` on ``cols`` and record each row's bucket.
+
+    Without an explicit count the shuffle uses ``spark.sql.shuffle.partitions``
+    and adaptive execution may merge small neighbouring ranges, so the number
+    of buckets follows the data; merged buckets still cover contiguous ranges.
+    """
+    ranged = df.repartitionByRange(buckets, *cols) if buckets else df.repartitionByRange(*cols)
+    return ranged.withColumn("_bucket", F.spark_partition_id())
 
 
 def cumulative_counts(counts: DataFrame, value: str, count: str | Sequence[str] = "count",
@@ -53,10 +59,7 @@ def cumulative_counts(counts: DataFrame, value: str, count: str | Sequence[str]
     """
     groups = list(groups)
     cols = [count] if isinstance(count, str) else list(count)
-    k = _bucket_count(counts, buckets)
-    ranged = materialize(
-        counts.repartitionByRange(k, *groups, value).withColumn("_bucket", F.spark_partition_id()),
-        "ordered_buckets")
+    ranged = materialize(range_buckets(counts, [*groups, value], buckets), "ordered_buckets")
 
     in_bucket = Window.partitionBy(*groups, "_bucket").orderBy(value).rowsBetween(
         Window.unboundedPreceding, -1)
