@@ -129,19 +129,21 @@ MAX_BRACKET_VALUES = 1_000_000
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     groups: Sequence[str] = (), buckets: int | None = None,
-                    few_groups: bool = True) -> DataFrame:
+                    few_groups: bool = True, bracket: bool = False) -> DataFrame:
     """Exact quantiles with linear interpolation, one row per (groups, p).
 
     The p-quantile of n sorted values sits at position p(n-1) from 0; between
     two positions it interpolates linearly, as pandas and DuckDB do. Nulls are
     ignored. Returns (groups, ``p``, ``quantile``, ``n``).
 
-    With few groups the positions are first bracketed by approximate
-    quantiles and resolved exactly from the values inside the brackets
-    (:func:`bracketed_quantiles`); otherwise, or if a bracket misses, the
-    bucketed running counts give the answer.
+    By default the bucketed running counts give the answer; they first reduce
+    the input to counts per distinct value, so a costly input plan runs once.
+    ``bracket`` suits an input that is already a written table and has few
+    groups: the positions are bracketed by approximate quantiles and resolved
+    from the values inside the brackets (:func:`bracketed_quantiles`), with
+    the bucketed method as the fallback when a bracket misses.
     """
-    if few_groups:
+    if bracket and few_groups:
         found = bracketed_quantiles(df, value, probs, groups)
         if found is not None:
             return found

@@ -92,7 +92,7 @@ def customer_labels(tx: DataFrame, customer: str = "CustomerId", groups: Sequenc
     measures = materialize(rfms(tx, customer, groups=groups).withColumn(
         "Stability", F.round("Stability", STABILITY_DECIMALS)), "customer_measures")
     scores = materialize(risk_scores(measures, customer, groups, few_groups), "customer_scores")
-    threshold = exact_quantiles(scores, "RiskScore", [quantile], groups, few_groups=few_groups)
+    threshold = exact_quantiles(scores, "RiskScore", [quantile], groups, few_groups=few_groups, bracket=True)
     scored = measures.join(scores, [*groups, customer], "left")
     return label_above(scored, threshold, groups, few_groups).select(
         *groups, customer, *RFMS_COLUMNS, "RiskScore", "RiskLabel")
@@ -100,7 +100,7 @@ def customer_labels(tx: DataFrame, customer: str = "CustomerId", groups: Sequenc
 
 def relabel_at_quantile(labels: DataFrame, quantile: float) -> DataFrame:
     """Labels from an existing RiskScore, cut at an exact quantile of the scores."""
-    threshold = exact_quantiles(labels, "RiskScore", [quantile])
+    threshold = exact_quantiles(labels, "RiskScore", [quantile], bracket=True)
     return label_above(labels.drop("RiskLabel"), threshold)
 
 
