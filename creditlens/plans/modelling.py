@@ -142,16 +142,35 @@ def _search(spark: SparkSession, data_dir: str):
 
 
 def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean five-fold accuracy of every forest setting, the best one marked."""
-    rows, best, _ = _search(spark, data_dir)
+    """Mean five-fold accuracy of every forest setting, the best one marked.
+
+    The best setting, refitted on all training rows, is saved as a
+    timestamped forest model for this data folder.
+    """
+    rows, best, model = _search(spark, data_dir)
+    models.save_model(model, models_dir(spark, data_dir), FOREST_PREFIX)
     return spark.createDataFrame(
         [(d, leaf, mf, acc, i == best) for i, (d, leaf, mf, acc) in enumerate(rows)],
         "max_depth int, min_leaf int, max_features string, mean_accuracy double, is_best boolean")
 
 
+def best_forest(spark: SparkSession, data_dir: str):
+    """The newest searched forest saved for this data folder; the search runs
+    (and saves its best forest) first when there is none."""
+    from creditlens.session import list_names
+
+    folder = models_dir(spark, data_dir)
+    name = models.newest_model(list_names(spark, folder), FOREST_PREFIX)
+    if name is not None:
+        return models.load_model(os.path.join(folder, name))
+    _, _, model = _search(spark, data_dir)
+    models.save_model(model, folder, FOREST_PREFIX)
+    return model
+
+
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance of each feature in the best forest of the search."""
-    _, _, model = _search(spark, data_dir)
+    model = best_forest(spark, data_dir)
     imp = sorted(models.importances(model, MODEL_FEATURES), key=lambda t: (-t[1], t[0]))
     return spark.createDataFrame([(f, v, i + 1) for i, (f, v) in enumerate(imp)],
                                  "feature string, importance double, rank int")
