@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions import exact_sum, recode_pricing, sample_std_or_zero
-from creditlens.operators.ordered import average_ranks, exact_quantiles
+from creditlens.operators.ordered import average_ranks, cumulative_counts, exact_quantiles
 from creditlens.session import materialize
 from creditlens.sources.transactions import START_TIME
 
@@ -165,3 +165,40 @@ def labelled_transactions(tx: DataFrame, labels: DataFrame) -> DataFrame:
     return keep.join(labels, "CustomerId", "inner").select(
         "TransactionId", "CustomerId", "ProviderId", "ProductId", "ProductCategory", "ChannelId",
         "Amount", "PricingStrategy", "FraudResult", *RFMS_COLUMNS, "RiskScore", "RiskLabel")
+
+
+def rank_reference(measures: DataFrame) -> DataFrame:
+    """Frozen rank distribution: (metric, value, n) over ranked customers.
+
+    Saved with a model, it lets new customers be ranked against the training
+    population instead of against each other.
+    """
+    ranked = measures.where(F.col("Recency").isNotNull())
+    long = ranked.unpivot([], [F.col(c).cast("double").alias(c) for c in RANK_ASCENDING], "metric", "value")
+    return long.groupBy("metric", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def frozen_risk_scores(measures: DataFrame, reference: DataFrame, customer: str = "CustomerId",
+                       groups: Sequence[str] = ()) -> DataFrame:
+    """RiskScore of each customer ranked against a frozen reference population.
+
+    A value's ascending rank is the reference rows below it plus (ties + 1)/2,
+    ties being reference rows with the same value; descending is the mirror
+    image. The new values are merged into the reference counts with zero
+    weight and ordered with the distributed running counts, so no range join
+    is needed.
+    """
+    groups = list(groups)
+    ranked = measures.where(F.col("Recency").isNotNull())
+    long = ranked.unpivot([*groups, customer], [F.col(c).cast("double").alias(c) for c in RANK_ASCENDING],
+                          "metric", "value")
+    merged = (reference.select("metric", "value", "n")
+                       .unionByName(long.select("metric", "value", F.lit(0).cast("bigint").alias("n")))
+                       .groupBy("metric", "value").agg(F.sum("n").alias("n")))
+    cum = cumulative_counts(merged, "value", "n", ["metric"])
+    rank_asc = F.col("n_before") + (F.col("n") + 1) / 2.0
+    ascending = [c for c, asc in RANK_ASCENDING.items() if asc]
+    rank = F.when(F.col("metric").isin(*ascending), rank_asc).otherwise(F.col("group_n") + 1 - rank_asc)
+    ranks = cum.select("metric", "value", rank.alias("rank"))
+    return (long.join(ranks, ["metric", "value"])
+                .groupBy(*groups, customer).agg(F.sum("rank").alias("RiskScore")))

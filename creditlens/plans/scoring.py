@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from creditlens.functions import recode_pricing
 from creditlens.operators import binning, models, woe
 from creditlens.operators import rfms as rfms_ops
-from creditlens.plans import modelling
+from creditlens.plans import modelling, scorecard
+from creditlens.plans.common import RFMS_INPUT, load_transactions
 from creditlens.plans.scorecard import MODEL_FEATURES, TARGET, _supplied_bins
 from creditlens.session import fresh_dir, materialize
 from creditlens.sources import uploads
@@ -206,3 +207,35 @@ def upload_predictions_reply(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = _checked(spark, data_dir)
     preds = score_lines(uploads.typed_lines(checked), _supplied_bins(spark, data_dir), path)
     return prediction_reply(read_table(spark, data_dir, "upload_files"), preds, uploads.quarantine(checked))
+
+
+def frozen_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score uploaded lines against the history instead of against their file.
+
+    Each customer's RFMS measures come from its own file (as of the file's
+    latest time), but ranks are taken against the history's customers, the
+    label threshold is the history's median score, and WoE values are the
+    history's, so a line's score does not depend on the other customers of
+    its upload. The saved logistic model scores the twelve features.
+    """
+    history = scorecard.staged_labelled(spark, data_dir)
+    measures_hist = rfms_ops.customer_labels(
+        load_transactions(spark, data_dir, RFMS_INPUT))
+    reference = materialize(rfms_ops.rank_reference(measures_hist), "rank_reference")
+    threshold = rfms_ops.exact_quantiles(measures_hist, "RiskScore", [0.5], bracket=True)
+    bins = _supplied_bins(spark, data_dir)
+    lookup = woe.woe_lookup(woe.woe_table(history, bins))
+
+    typed = uploads.typed_lines(_checked(spark, data_dir))
+    tx = uploads.file_transactions(typed)
+    measures = materialize(rfms_ops.rfms(tx, groups=["file_id"]).withColumn(
+        "Stability", F.round("Stability", rfms_ops.STABILITY_DECIMALS)), "upload_measures")
+    scores = rfms_ops.frozen_risk_scores(measures, reference, groups=["file_id"])
+    labels = rfms_ops.label_above(measures.join(scores, ["file_id", "CustomerId"], "left"), threshold)
+    lines = (typed.withColumn("PricingStrategy", recode_pricing("PricingStrategy"))
+                  .join(labels, ["file_id", "CustomerId"]))
+    encoded = woe.woe_apply(lines, bins, lookup, keep=["file_id", "line_no"])
+    matrix = models.model_input(lines.join(encoded, ["file_id", "line_no"]).select(
+        *LINE_KEYS, *MODEL_FEATURES, F.col("RiskLabel").alias(TARGET)), MODEL_FEATURES)
+    model = models.load_model(trained_model_path(spark, data_dir))
+    return models.predict(model, matrix, LINE_KEYS)

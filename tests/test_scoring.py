@@ -38,3 +38,37 @@ def test_reply_lengths_add_up(spark, small_dir):
     for r in reply:
         assert len(r.predictions) + r.n_rejected == lines.get(r.file_id, 0)
         assert set(r.predictions) <= {0, 1}
+
+
+def test_frozen_ranks_against_reference(spark):
+    from creditlens.operators import rfms as rfms_ops
+
+    ref_rows = [(f"R{i}", i % 5, 1 + i % 3, float(i % 4) * 10, float(i % 2)) for i in range(40)]
+    ref = spark.createDataFrame(ref_rows, "CustomerId string, Recency long, Frequency long, Monetary double, "
+                                          "Stability double")
+    reference = rfms_ops.rank_reference(ref)
+    new_rows = [("N1", 2, 3, 15.0, 0.0), ("N2", 9, 1, 30.0, 1.0), ("N3", 0, 2, -5.0, 0.5)]
+    new = spark.createDataFrame(new_rows, ref.schema)
+    got = {r.CustomerId: r.RiskScore for r in rfms_ops.frozen_risk_scores(new, reference).collect()}
+    alone = {r.CustomerId: r.RiskScore
+             for r in rfms_ops.frozen_risk_scores(new.where("CustomerId = 'N2'"), reference).collect()}
+    assert alone["N2"] == got["N2"]
+
+    def rank(values, v, ascending):
+        below = sum(1 for x in values if (x < v if ascending else x > v))
+        ties = sum(1 for x in values if x == v)
+        return below + (ties + 1) / 2
+
+    cols = {"Recency": (1, True), "Frequency": (2, False), "Monetary": (3, False), "Stability": (4, False)}
+    for row in new_rows:
+        want = sum(rank([r[i] for r in ref_rows], row[i], asc) for i, asc in cols.values())
+        assert got[row[0]] == want
+
+
+def test_frozen_batch_score_one_row_per_valid_line(spark, small_dir):
+    preds = scoring.frozen_batch_score(spark, small_dir)
+    n_valid = duck_for(small_dir).sql(
+        "WITH " + scoring._LINES_SQL + " SELECT count(*) FROM checked WHERE reason IS NULL").fetchall()[0][0]
+    rows = preds.collect()
+    assert len(rows) == n_valid
+    assert all(0.0 <= r.probability <= 1.0 and r.prediction in (0, 1) for r in rows)
