@@ -64,3 +64,16 @@ def test_quality_report_rows(preds):
     rows = metrics.quality_report(preds).collect()
     names = {(r.split, r.metric) for r in rows}
     assert names == {(s, m) for s in ("train", "test") for m in metrics.METRIC_NAMES}
+
+
+def test_auc_agrees_with_mllib_evaluator(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    rows = [(f"t{i}", "test", int((i * 7) % 10 < 4), ((i * 37) % 23) / 23.0, 0) for i in range(300)]
+    df = spark.createDataFrame(rows, "TransactionId string, split string, vd int, probability double, "
+                                     "prediction int")
+    ours = metrics.roc_auc(df).collect()[0].auc
+    theirs = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="vd",
+                                           metricName="areaUnderROC", numBins=0).evaluate(
+        df.withColumn("vd", df.vd.cast("double")))
+    assert ours == pytest.approx(theirs, rel=1e-9)
