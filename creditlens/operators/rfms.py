@@ -35,7 +35,7 @@ def rfms(tx: DataFrame, customer: str = "CustomerId", time: str = START_TIME,
     """One row per (groups, customer): Recency, Frequency, Monetary, Stability.
 
     ``tx`` has one row per transaction. ``as_of`` (default: the latest start
-    time of all rows, per group) is the reference time; Recency counts whole
+    time of all rows, per group) is the time measured from; Recency counts whole
     24-hour periods from the customer's latest start time to it. Monetary is
     the exact signed sum; Stability the sample standard deviation, 0 below two
     amounts. Rows without a customer are ignored.
@@ -167,7 +167,7 @@ def labelled_transactions(tx: DataFrame, labels: DataFrame) -> DataFrame:
         "Amount", "PricingStrategy", "FraudResult", *RFMS_COLUMNS, "RiskScore", "RiskLabel")
 
 
-def rank_reference(measures: DataFrame) -> DataFrame:
+def rank_distribution(measures: DataFrame) -> DataFrame:
     """Frozen rank distribution: (metric, value, n) over ranked customers.
 
     Saved with a model, it lets new customers be ranked against the training
@@ -178,13 +178,13 @@ def rank_reference(measures: DataFrame) -> DataFrame:
     return long.groupBy("metric", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def frozen_risk_scores(measures: DataFrame, reference: DataFrame, customer: str = "CustomerId",
+def frozen_risk_scores(measures: DataFrame, population: DataFrame, customer: str = "CustomerId",
                        groups: Sequence[str] = ()) -> DataFrame:
-    """RiskScore of each customer ranked against a frozen reference population.
+    """RiskScore of each customer ranked against a frozen population.
 
-    A value's ascending rank is the reference rows below it plus (ties + 1)/2,
-    ties being reference rows with the same value; descending is the mirror
-    image. The new values are merged into the reference counts with zero
+    A value's ascending rank is the frozen rows below it plus (ties + 1)/2,
+    ties being frozen rows with the same value; descending is the mirror
+    image. The new values are merged into the frozen counts with zero
     weight and ordered with the distributed running counts, so no range join
     is needed.
     """
@@ -192,7 +192,7 @@ def frozen_risk_scores(measures: DataFrame, reference: DataFrame, customer: str
     ranked = measures.where(F.col("Recency").isNotNull())
     long = ranked.unpivot([*groups, customer], [F.col(c).cast("double").alias(c) for c in RANK_ASCENDING],
                           "metric", "value")
-    merged = (reference.select("metric", "value", "n")
+    merged = (population.select("metric", "value", "n")
                        .unionByName(long.select("metric", "value", F.lit(0).cast("bigint").alias("n")))
                        .groupBy("metric", "value").agg(F.sum("n").alias("n")))
     cum = cumulative_counts(merged, "value", "n", ["metric"])

@@ -221,7 +221,7 @@ def frozen_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     history = scorecard.staged_labelled(spark, data_dir)
     measures_hist = rfms_ops.customer_labels(
         load_transactions(spark, data_dir, RFMS_INPUT))
-    reference = materialize(rfms_ops.rank_reference(measures_hist), "rank_reference")
+    population = materialize(rfms_ops.rank_distribution(measures_hist), "rank_distribution")
     threshold = rfms_ops.exact_quantiles(measures_hist, "RiskScore", [0.5], bracket=True)
     bins = _supplied_bins(spark, data_dir)
     lookup = woe.woe_lookup(woe.woe_table(history, bins))
@@ -230,7 +230,7 @@ def frozen_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = uploads.file_transactions(typed)
     measures = materialize(rfms_ops.rfms(tx, groups=["file_id"]).withColumn(
         "Stability", F.round("Stability", rfms_ops.STABILITY_DECIMALS)), "upload_measures")
-    scores = rfms_ops.frozen_risk_scores(measures, reference, groups=["file_id"])
+    scores = rfms_ops.frozen_risk_scores(measures, population, groups=["file_id"])
     labels = rfms_ops.label_above(measures.join(scores, ["file_id", "CustomerId"], "left"), threshold)
     lines = (typed.withColumn("PricingStrategy", recode_pricing("PricingStrategy"))
                   .join(labels, ["file_id", "CustomerId"]))

@@ -40,18 +40,18 @@ def test_reply_lengths_add_up(spark, small_dir):
         assert set(r.predictions) <= {0, 1}
 
 
-def test_frozen_ranks_against_reference(spark):
+def test_frozen_ranks_against_history(spark):
     from creditlens.operators import rfms as rfms_ops
 
     ref_rows = [(f"R{i}", i % 5, 1 + i % 3, float(i % 4) * 10, float(i % 2)) for i in range(40)]
     ref = spark.createDataFrame(ref_rows, "CustomerId string, Recency long, Frequency long, Monetary double, "
                                           "Stability double")
-    reference = rfms_ops.rank_reference(ref)
+    population = rfms_ops.rank_distribution(ref)
     new_rows = [("N1", 2, 3, 15.0, 0.0), ("N2", 9, 1, 30.0, 1.0), ("N3", 0, 2, -5.0, 0.5)]
     new = spark.createDataFrame(new_rows, ref.schema)
-    got = {r.CustomerId: r.RiskScore for r in rfms_ops.frozen_risk_scores(new, reference).collect()}
+    got = {r.CustomerId: r.RiskScore for r in rfms_ops.frozen_risk_scores(new, population).collect()}
     alone = {r.CustomerId: r.RiskScore
-             for r in rfms_ops.frozen_risk_scores(new.where("CustomerId = 'N2'"), reference).collect()}
+             for r in rfms_ops.frozen_risk_scores(new.where("CustomerId = 'N2'"), population).collect()}
     assert alone["N2"] == got["N2"]
 
     def rank(values, v, ascending):
