@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -122,10 +123,21 @@ def timestamped_name(prefix: str, when: dt.datetime | None = None) -> str:
     return f"{prefix}-{when.strftime('%d-%m-%Y-%H-%M-%S')}-00"
 
 
-def save_model(model: PipelineModel, folder: str, prefix: str) -> str:
-    """Save a fitted pipeline under a timestamped name in ``folder``; return the path."""
-    path = os.path.join(folder, timestamped_name(prefix))
-    model.write().save(path)
+def save_model(model: PipelineModel, folder: str, prefix: str, attempts: int = 5) -> str:
+    """Save a fitted pipeline under a timestamped name in ``folder``; return the path.
+
+    Names have one-second resolution; when the name is taken, the save waits
+    for the next second rather than overwrite another model.
+    """
+    for attempt in range(attempts):
+        path = os.path.join(folder, timestamped_name(prefix))
+        try:
+            model.write().save(path)
+            return path
+        except Exception:
+            if attempt == attempts - 1:
+                raise
+            time.sleep(1.0)
     return path
 
 

@@ -48,10 +48,12 @@ def _fit_logistic(matrix: DataFrame):
 
 
 def _logistic_predictions(spark: SparkSession, data_dir: str):
+    """Fit the logistic model, save it for the scoring jobs, and predict every row."""
     matrix = model_matrix_with_split(spark, data_dir)
     model = _fit_logistic(matrix)
+    path = models.save_model(model, models_dir(spark, data_dir), LOGISTIC_PREFIX)
     preds = models.predict(model, matrix, ["TransactionId", "split", F.col(TARGET).cast("int").alias(TARGET)])
-    return materialize(preds, "logistic_predictions"), model, matrix
+    return materialize(preds, "logistic_predictions"), model, path
 
 
 def logistic_l1(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +111,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic regression on train, save it under a timestamped name,
     keep per-row probabilities and report train and test quality."""
-    preds, model, _ = _logistic_predictions(spark, data_dir)
-    folder = models.save_model(model, models_dir(spark, data_dir), LOGISTIC_PREFIX)
+    preds, _, folder = _logistic_predictions(spark, data_dir)
     preds.write.parquet(os.path.join(folder + "-predictions"))
     return metrics.quality_report(preds)
 
