@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.functions.timeparse import UTC_TIME_DUCKDB
 from creditlens.operators import rfms as rfms_ops
+from creditlens.session import materialize
 from creditlens.sources.tables import read_table
 from creditlens.sources.transactions import transactions
 
@@ -31,8 +32,13 @@ def load_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_labelled_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The modelling table: transactions with their customer's label."""
-    tx = load_transactions(spark, data_dir, LABELLED_INPUT)
+    """The modelling table: transactions with their customer's label.
+
+    The deduplicated transactions are written once as a stage table: both the
+    customer measures and the final join read it, so the export is scanned
+    and deduplicated a single time.
+    """
+    tx = materialize(load_transactions(spark, data_dir, LABELLED_INPUT), "transactions")
     return rfms_ops.labelled_transactions(tx, rfms_ops.customer_labels(tx))
 
 
