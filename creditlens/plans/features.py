@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from creditlens.operators import features
 from creditlens.plans.common import RFMS_INPUT, TRANSACTIONS_SQL, load_transactions
-from creditlens.session import fresh_dir
+from creditlens.session import fresh_dir, materialize
 from creditlens.sources import exports
 from creditlens.sources.tables import TXN_HISTORY_SCHEMA, read_table
 from creditlens.sources.transactions import clean_table, quarantine_table, split_valid
@@ -83,7 +83,7 @@ SELECT TransactionId, PricingStrategy,
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions with five categoricals replaced by 0/1 level columns."""
-    tx = load_transactions(spark, data_dir).drop("start_time")
+    tx = materialize(load_transactions(spark, data_dir).drop("start_time"), "one_hot_input")
     return features.one_hot(tx, features.fit_levels(tx))
 
 
@@ -141,7 +141,7 @@ def feature_engineering_export(spark: SparkSession, data_dir: str) -> DataFrame:
     The customer aggregates are written next to the export; the returned
     DataFrame is the encoded file as written.
     """
-    tx = load_transactions(spark, data_dir)
+    tx = materialize(load_transactions(spark, data_dir), "feature_input")
     path = fresh_dir(spark, "feature_engineering")
     exports.write_parquet(features.customer_aggregates(tx), os.path.join(path, "customer_aggregates"))
     prepared = features.prepared(tx)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from creditlens.operators import profile
 from creditlens.plans.common import TRANSACTIONS_SQL, load_transactions
+from creditlens.session import materialize
 from creditlens.sources.tables import TRANSACTION_COLUMNS, read_table
 from creditlens.sources.transactions import START_TIME, TIME_TEXT, repeated_transactions as repeats
 
@@ -214,7 +215,8 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     the export.
     """
     raw = read_table(spark, data_dir, "txn_history")
-    tx = load_transactions(spark, data_dir)
+    # Every part reads the deduplicated export: stage it once.
+    tx = materialize(load_transactions(spark, data_dir), "profile_transactions")
 
     def stack(df: DataFrame, section: str, variable: str, item: str | None, values: list[str]) -> DataFrame:
         item_col = F.col(item).cast("string") if item else F.lit(None).cast("string")
@@ -233,7 +235,7 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
               ["q1", "median", "q3", "iqr", "lower_fence", "upper_fence", "lower_whisker", "upper_whisker",
                "n_outliers"]),
         stack(profile.category_counts(tx), "categories", "variable", "level", ["n", "share", "rank"]),
-        stack(profile.missing_values(raw.distinct(), [n for n, _ in TRANSACTION_COLUMNS]),
+        stack(profile.missing_values(tx.drop(START_TIME), [n for n, _ in TRANSACTION_COLUMNS]),
               "missing", "column_name", None, ["n_missing", "missing_share", "table_total"]),
     ]
     out = parts[0]
