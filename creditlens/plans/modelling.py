@@ -27,7 +27,7 @@ FOREST_PREFIX = "random_forest_model"
 def model_matrix_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the model matrix with their train/test split, written once."""
     labelled = scorecard.staged_labelled(spark, data_dir)
-    features = scorecard._woe_features(labelled, spark, data_dir)
+    features = scorecard.woe_features(labelled, spark, data_dir)
     matrix = scorecard.model_matrix(labelled, features)
     split = sampling.stratified_split(labelled, seed=SPLIT_SEED).select("TransactionId", "split")
     return materialize(models.model_input(matrix.join(split, "TransactionId"), MODEL_FEATURES), "model_matrix")
@@ -193,7 +193,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the logistic model with its fitted bins, load both in a fresh
     session, re-encode and re-score the rows there, and compare predictions."""
     labelled = scorecard.staged_labelled(spark, data_dir)
-    bins = scorecard._supplied_bins(spark, data_dir)
+    bins = scorecard.supplied_bins(spark, data_dir)
     lookup = woe.woe_lookup(woe.woe_table(labelled, bins))
     matrix = model_matrix_with_split(spark, data_dir)
     model = _fit_logistic(matrix)

@@ -63,13 +63,14 @@ SELECT variable, kind, CAST(i AS INT), NULL, NULL, string_split(level_groups[i],
 FROM bin_breaks, LATERAL (SELECT unnest(range(1, len(level_groups) + 1)) AS i) WHERE kind = 'categorical'"""
 
 
-def _supplied_bins(spark: SparkSession, data_dir: str):
+def supplied_bins(spark: SparkSession, data_dir: str):
+    """The saved break list of the data folder, as bin definitions."""
     return load_bins(read_table(spark, data_dir, "bin_breaks"))
 
 
 def woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, bad rate, WoE and IV per bin of the supplied break list."""
-    return woe.woe_table(load_labelled_transactions(spark, data_dir), _supplied_bins(spark, data_dir))
+    return woe.woe_table(load_labelled_transactions(spark, data_dir), supplied_bins(spark, data_dir))
 
 
 _WOE_VARIABLES_NUMERIC = ["Amount", "FraudResult", "Recency", "Frequency", "Monetary", "Stability"]
@@ -124,8 +125,9 @@ SELECT variable, CAST(count(*) AS INT) AS n_bins,
 FROM p GROUP BY variable"""
 
 
-def _woe_features(labelled: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
-    bins = _supplied_bins(spark, data_dir)
+def woe_features(labelled: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
+    """WoE columns of the modelling table for the supplied break list, fitted on it."""
+    bins = supplied_bins(spark, data_dir)
     lookup = woe.woe_lookup(woe.woe_table(labelled, bins))
     return woe.woe_apply(labelled, bins, lookup)
 
@@ -137,7 +139,7 @@ WOE_COLUMNS = [f"{v}_woe" for v in ["Amount", "FraudResult", "Recency", "Frequen
 def woe_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each binned feature of every labelled transaction replaced by its bin's WoE."""
     labelled = staged_labelled(spark, data_dir)
-    return _woe_features(labelled, spark, data_dir).select("TransactionId", *WOE_COLUMNS)
+    return woe_features(labelled, spark, data_dir).select("TransactionId", *WOE_COLUMNS)
 
 
 WOE_APPLY_SQL = "WITH " + _BINNED_SQL + """,
@@ -151,7 +153,7 @@ SELECT TransactionId, """ + ", ".join(f'"{c[:-4]}" AS {c}' for c in WOE_COLUMNS)
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model matrix: twelve fixed features and the label ``vd``."""
     labelled = staged_labelled(spark, data_dir)
-    return model_matrix(labelled, _woe_features(labelled, spark, data_dir))
+    return model_matrix(labelled, woe_features(labelled, spark, data_dir))
 
 
 def model_matrix(labelled: DataFrame, woe_features: DataFrame) -> DataFrame:
@@ -283,6 +285,6 @@ def train_test_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the train and test model matrices partitioned by split; read them back."""
     labelled = staged_labelled(spark, data_dir)
     split = sampling.stratified_split(labelled, seed=SPLIT_SEED).select("TransactionId", "split")
-    matrix = model_matrix(labelled, _woe_features(labelled, spark, data_dir)).join(split, "TransactionId")
+    matrix = model_matrix(labelled, woe_features(labelled, spark, data_dir)).join(split, "TransactionId")
     path = exports.write_parquet(matrix, os.path.join(fresh_dir(spark, "train_test"), "matrix"), ["split"])
     return spark.read.parquet(path)

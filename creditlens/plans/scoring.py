@@ -18,7 +18,7 @@ from creditlens.operators import binning, models, woe
 from creditlens.operators import rfms as rfms_ops
 from creditlens.plans import modelling, scorecard
 from creditlens.plans.common import RFMS_INPUT, load_transactions
-from creditlens.plans.scorecard import MODEL_FEATURES, TARGET, _supplied_bins
+from creditlens.plans.scorecard import MODEL_FEATURES, TARGET, supplied_bins
 from creditlens.session import fresh_dir, materialize
 from creditlens.sources import uploads
 from creditlens.sources.breaks import VariableBins
@@ -179,7 +179,7 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     path = trained_model_path(spark, data_dir)
     checked = _checked(spark, data_dir)
     out = fresh_dir(spark, "batch_score")
-    preds = score_lines(uploads.typed_lines(checked), _supplied_bins(spark, data_dir), path)
+    preds = score_lines(uploads.typed_lines(checked), supplied_bins(spark, data_dir), path)
     preds.write.parquet(os.path.join(out, "predictions"))
     uploads.quarantine(checked).write.parquet(os.path.join(out, "quarantine"))
     return spark.read.parquet(os.path.join(out, "predictions"))
@@ -205,7 +205,7 @@ def upload_predictions_reply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's reply per uploaded file: predictions in line order."""
     path = trained_model_path(spark, data_dir)
     checked = _checked(spark, data_dir)
-    preds = score_lines(uploads.typed_lines(checked), _supplied_bins(spark, data_dir), path)
+    preds = score_lines(uploads.typed_lines(checked), supplied_bins(spark, data_dir), path)
     return prediction_reply(read_table(spark, data_dir, "upload_files"), preds, uploads.quarantine(checked))
 
 
@@ -223,7 +223,7 @@ def frozen_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
         load_transactions(spark, data_dir, RFMS_INPUT))
     population = materialize(rfms_ops.rank_distribution(measures_hist), "rank_distribution")
     threshold = rfms_ops.exact_quantiles(measures_hist, "RiskScore", [0.5], bracket=True)
-    bins = _supplied_bins(spark, data_dir)
+    bins = supplied_bins(spark, data_dir)
     lookup = woe.woe_lookup(woe.woe_table(history, bins))
 
     typed = uploads.typed_lines(_checked(spark, data_dir))
