@@ -286,3 +286,21 @@ def level_risk_rates(df: DataFrame, variables: Sequence[str] = CATEGORICAL,
     return counts.select("variable", F.col("value").alias("level"), "n", F.col("e").alias("n_high_risk"),
                          rate.alias("high_risk_rate"),
                          F.row_number().over(order).cast("int").alias("rate_rank"))
+
+
+def segment_risk_rates(df: DataFrame, segments: Sequence[str] = ("ProductCategory", "ChannelId"),
+                       label: str = "RiskLabel") -> DataFrame:
+    """High-risk share, volume and money per segment (a combination of levels).
+
+    One grouped aggregation; the segment's share of all transactions comes
+    from a one-row total joined back.
+    """
+    segments = list(segments)
+    per = df.groupBy(*segments).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("n_high_risk"),
+        F.coalesce(F.sum(F.col("Amount").cast("decimal(38,10)")), F.lit(0).cast("decimal(38,10)"))
+         .cast("double").alias("total_amount"))
+    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    return per.crossJoin(F.broadcast(total)).select(
+        *segments, "n", "n_high_risk", (F.col("n_high_risk") / F.col("n")).alias("high_risk_rate"),
+        (F.col("n") / F.col("_total")).alias("share"), "total_amount")

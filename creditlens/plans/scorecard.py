@@ -288,3 +288,17 @@ def train_test_export(spark: SparkSession, data_dir: str) -> DataFrame:
     matrix = model_matrix(labelled, woe_features(labelled, spark, data_dir)).join(split, "TransactionId")
     path = exports.write_parquet(matrix, os.path.join(fresh_dir(spark, "train_test"), "matrix"), ["split"])
     return spark.read.parquet(path)
+
+
+def segment_risk_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-risk share and volume per (ProductCategory, ChannelId) segment of
+    the labelled transactions; null levels form their own segment."""
+    return woe.segment_risk_rates(load_labelled_transactions(spark, data_dir))
+
+
+SEGMENT_RISK_RATES_SQL = "WITH " + LABELLED_SQL + """
+SELECT ProductCategory, ChannelId, count(*) AS n, count(*) FILTER (WHERE RiskLabel = 1) AS n_high_risk,
+       count(*) FILTER (WHERE RiskLabel = 1) / count(*) AS high_risk_rate,
+       count(*) / (SELECT count(*) FROM labelled) AS share,
+       CAST(coalesce(sum(CAST(Amount AS DECIMAL(38,10))), 0) AS DOUBLE) AS total_amount
+FROM labelled GROUP BY ProductCategory, ChannelId"""

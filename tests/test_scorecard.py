@@ -19,6 +19,7 @@ CASES = [
     ("iv_strength", scorecard.IV_STRENGTH_SQL, 1e-9),
     ("variable_filter", scorecard.VARIABLE_FILTER_SQL, 1e-9),
     ("level_risk_rates", scorecard.LEVEL_RISK_RATES_SQL, 1e-9),
+    ("segment_risk_rates", scorecard.SEGMENT_RISK_RATES_SQL, 1e-9),
 ]
 
 
@@ -126,3 +127,7 @@ def test_grouped_binning_equals_binning_each_group(spark):
         alone_c = binning.categorical_breaks(df.where(f"file_id = {g}"), ["cat"]).collect()
         assert sorted((r.bin_no, tuple(r.levels)) for r in cats if r.file_id == g) == \
             sorted((r.bin_no, tuple(r.levels)) for r in alone_c)
+
+
+def test_segment_rates_on_odd_rows(spark, odd_dir):
+    assert_matches_sql(scorecard.segment_risk_rates(spark, odd_dir), scorecard.SEGMENT_RISK_RATES_SQL, odd_dir)
