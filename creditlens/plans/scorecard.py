@@ -276,8 +276,15 @@ def training_frames(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw transactions to the selected train and test matrices, with breaks
-    and weights of evidence fitted on the training rows."""
-    matrix, _ = training_frames(spark, data_dir)
+    and weights of evidence fitted on the training rows.
+
+    The fitted breaks are saved as a break list (the same layout as a
+    supplied one) so later jobs can bin with them.
+    """
+    from creditlens.sources.breaks import bins_to_breaks
+
+    matrix, fitted = training_frames(spark, data_dir)
+    bins_to_breaks(spark, fitted).write.parquet(fresh_dir(spark, "fitted_breaks"))
     return matrix
 
 

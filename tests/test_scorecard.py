@@ -131,3 +131,14 @@ def test_grouped_binning_equals_binning_each_group(spark):
 
 def test_segment_rates_on_odd_rows(spark, odd_dir):
     assert_matches_sql(scorecard.segment_risk_rates(spark, odd_dir), scorecard.SEGMENT_RISK_RATES_SQL, odd_dir)
+
+
+def test_fitted_breaks_round_trip(spark, tmp_path):
+    from creditlens.sources.breaks import VariableBins, bins_to_breaks, load_bins
+
+    fitted = [VariableBins("Amount", "numeric", cut_points=[-100.0, 0.0, 2500.0]),
+              VariableBins("ChannelId", "categorical", groups=[["ChannelId_3"], ["ChannelId_1", "ChannelId_2 "]])]
+    path = str(tmp_path / "breaks")
+    bins_to_breaks(spark, fitted).write.parquet(path)
+    loaded = load_bins(spark.read.parquet(path))
+    assert sorted(loaded, key=lambda b: b.variable) == fitted
