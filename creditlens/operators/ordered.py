@@ -166,7 +166,7 @@ def bracketed_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     groups = list(groups)
     spark = df.sparkSession
     vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
-    sizes = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).collect()
+    sizes = [r for r in vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).collect() if r["_n"] > 0]
     if not sizes:
         delta = 0.0
     else:
@@ -178,6 +178,8 @@ def bracketed_quantiles(df: DataFrame, value: str, probs: Sequence[float],
         F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", edges, BRACKET_ACCURACY).alias("_q")).collect()
     brackets = []
     for r in summary:
+        if r["_n"] == 0:
+            continue
         at = dict(zip(edges, r["_q"]))
         key = tuple(r[g] for g in groups)
         for p in probs:

@@ -73,9 +73,14 @@ def label_above(scores: DataFrame, threshold: DataFrame, groups: Sequence[str] =
                 few_groups: bool = True) -> DataFrame:
     """RiskLabel = 1 where RiskScore is strictly above the group's threshold."""
     groups = list(groups)
-    t = threshold.select(*groups, F.col("quantile").alias("_threshold"))
-    joined = (scores.crossJoin(F.broadcast(t)) if not groups
-              else scores.join(F.broadcast(t) if few_groups else t, groups, "left"))
+    if groups:
+        t = threshold.select(*groups, F.col("quantile").alias("_threshold"))
+        joined = scores.join(F.broadcast(t) if few_groups else t, groups, "left")
+    else:
+        # A global aggregate always has one row, so customers are kept (and
+        # labelled 0) even when there is no score to take a quantile of.
+        t = threshold.agg(F.max("quantile").alias("_threshold"))
+        joined = scores.crossJoin(F.broadcast(t))
     label = F.when(F.col("RiskScore") > F.col("_threshold"), 1).otherwise(0).cast("int")
     return joined.withColumn("RiskLabel", label).drop("_threshold")
 

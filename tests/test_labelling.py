@@ -93,3 +93,12 @@ def test_grouped_quantiles_independent_of_partitioning(spark):
     b = sorted(ordered.bucketed_quantiles(df.repartition(13), "x", [0.5], ["g"], buckets=5).collect())
     c = sorted(ordered.bracketed_quantiles(df.repartition(5), "x", [0.5], ["g"]).collect())
     assert a == b == c
+
+
+def test_customers_without_times_keep_a_label(spark):
+    rows = [("1", "A", 10.0, None), ("2", "B", 5.0, None)]
+    df = spark.createDataFrame(rows, "TransactionId string, CustomerId string, Amount double, "
+                                     "start_time timestamp_ntz")
+    got = {r.CustomerId: r for r in rfms_ops.customer_labels(df).collect()}
+    assert sorted(got) == ["A", "B"]
+    assert all(r.RiskScore is None and r.RiskLabel == 0 and r.Recency is None for r in got.values())
