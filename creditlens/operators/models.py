@@ -39,6 +39,13 @@ def model_input(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features})
 
 
+def require_two_classes(df: DataFrame, label: str) -> None:
+    """Fail clearly when the rows to fit on hold fewer than two label values."""
+    classes = df.where(F.col(label).isNotNull()).select(label).distinct().limit(2).count()
+    if classes < 2:
+        raise ValueError(f"cannot fit a classifier: '{label}' has {classes} distinct value(s) in the training rows")
+
+
 def logistic_pipeline(features: Sequence[str], label: str, n_rows: int, c: float = 0.9) -> Pipeline:
     """L1 logistic regression with penalty ``|w|_1 + C * sum(log loss)``.
 

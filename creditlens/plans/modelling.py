@@ -44,6 +44,7 @@ def models_dir(spark: SparkSession, data_dir: str | None = None) -> str:
 
 def _fit_logistic(matrix: DataFrame):
     train = matrix.where(F.col("split") == "train")
+    models.require_two_classes(train, TARGET)
     return models.logistic_pipeline(MODEL_FEATURES, TARGET, train.count()).fit(train)
 
 
@@ -120,6 +121,7 @@ def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 200-tree forest (depth 5, leaf size 5, sqrt features, seed 42) fitted on train."""
     matrix = model_matrix_with_split(spark, data_dir)
     train = matrix.where(F.col("split") == "train")
+    models.require_two_classes(train, TARGET)
     model = models.forest_pipeline(MODEL_FEATURES, TARGET).fit(train)
     return models.predict(model, matrix, ["TransactionId", "split", F.col(TARGET).cast("int").alias(TARGET)])
 

@@ -56,3 +56,9 @@ def test_newest_model_by_save_time():
     names = ["logistic_regression_model-02-01-2029-10-00-00-00", "logistic_regression_model-31-12-2028-23-59-59-00",
              "random_forest_model-05-05-2030-00-00-00-00", "notes"]
     assert models.newest_model(names, "logistic_regression_model") == names[0]
+
+
+def test_one_label_value_is_a_clear_error(spark):
+    df = spark.createDataFrame([(1.0, 0), (2.0, 0)], "x1 double, vd int")
+    with pytest.raises(ValueError, match="distinct value"):
+        models.require_two_classes(df, "vd")
