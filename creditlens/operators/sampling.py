@@ -47,3 +47,17 @@ def fold_assignment(df: DataFrame, key: str = "TransactionId", label: str = "vd"
     """Assign rows to ``folds`` folds whose sizes differ by at most one per class."""
     pos = class_positions(df, key, label, seed)
     return pos.select(key, label, (F.col("position") % folds).cast("int").alias("fold"))
+
+
+def grouped_split(df: DataFrame, group: str = "CustomerId", label: str = "RiskLabel",
+                  key: str = "TransactionId", train_share: float = 0.7, seed: int = 999) -> DataFrame:
+    """Split whole groups (for example customers): every row of a group lands
+    in the same split, so a customer's identical measures never sit in both.
+
+    Groups are positioned within their label class by ``md5(seed:group)``
+    and exactly ``round(train_share * groups in the class)`` go to train; the
+    assignment is joined back to the rows.
+    """
+    groups = df.select(group, label).where(F.col(group).isNotNull()).distinct()
+    assigned = stratified_split(groups, key=group, label=label, train_share=train_share, seed=seed)
+    return df.select(key, group, label).join(assigned.select(group, "split"), group)

@@ -68,3 +68,18 @@ def test_information_value_label_flip(spark):
     for k in iv:
         assert iv[k] >= 0
         assert iv[k] == pytest.approx(iv2[k])
+
+
+def test_grouped_split_keeps_customers_whole(spark):
+    rows = [(f"T{i}", f"C{i % 37}", int((i % 37) % 3 == 0)) for i in range(400)]
+    df = spark.createDataFrame(rows, "TransactionId string, CustomerId string, RiskLabel int")
+    out = sampling.grouped_split(df).collect()
+    assert len(out) == 400
+    per_customer = {}
+    for r in out:
+        per_customer.setdefault(r.CustomerId, set()).add(r.split)
+    assert all(len(s) == 1 for s in per_customer.values())
+    for label in (0, 1):
+        customers = {c for c in per_customer if int(c[1:]) % 3 == 0} if label else \
+            {c for c in per_customer if int(c[1:]) % 3 != 0}
+        assert sum("train" in per_customer[c] for c in customers) == round(len(customers) * 0.7)
