@@ -9,6 +9,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
+    # Streaming state (ids already counted) grows with the data: keep it on disk.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
