@@ -60,7 +60,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most_repeats: i
     before = full.rowsBetween(Window.unboundedPreceding, -1)
     after = full.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     sources = (sources.withColumn("rate", (F.sum("source_size").over(everything) - F.coalesce(F.sum("cap").over(before), F.lit(0))) / F.sum("weight").over(after))
-               .withColumn("rate", F.min(F.when(F.col("rate") <= F.col("room"), F.col("rate"))).over(everything)))
+               .withColumn("rate", F.max(F.when(F.col("rate") <= F.col("room"), F.col("rate"))).over(everything)))
     return sources.select("source_no", "source", "source_size", F.least(F.col("cap").cast("double"), F.col("rate") * F.col("weight")).alias("target"))
 
 

@@ -23,6 +23,9 @@ PASSAGE_WORDS, ENCODED, ATTENTION = 100, 24, 12
 #: At most so many labelled documents are used to fit; those of smallest hash.
 TRAINING_DOCS = 4000
 
+#: Documents that score less are rejected.
+ACCEPTED = 0.3
+
 #: Bytes counted one by one; all bytes of longer characters count together.
 KINDS = 129
 

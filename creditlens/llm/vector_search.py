@@ -169,11 +169,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, recall:
              .mapInArrow(visit, "query_id long, q array<double>, bins array<struct<leaf:int,blocks:int>>")
              .select("query_id", "q", F.inline("bins"))
              .select("query_id", "q", "leaf", F.explode(F.expr("if(blocks > 0, sequence(0, blocks - 1), array())")).alias("block")))
-    blocks = F.get(F.array(*[F.lit(int(-(-n // BLOCK))) for n in filled]), F.col("leaf")) if leaves <= 64 else None
-    if blocks is None:
-        counts = spark.createDataFrame([(i, int(-(-n // BLOCK))) for i, n in enumerate(filled)], "leaf int, blocks int")
-        stored, blocks = stored.join(F.broadcast(counts), "leaf"), F.col("blocks")
-    stored = stored.select("leaf", F.pmod(F.xxhash64("vec_id"), blocks).cast("int").alias("block"), "vec_id", "v")
+    # The tree bounds the number of leaves. Many queries are dealt to several copies of each block.
+    counts = spark.createDataFrame([(i, int(-(-n // BLOCK))) for i, n in enumerate(filled)], "leaf int, blocks int")
+    parts = asked.select("query_id").distinct().count() // BLOCK + 1
+    asked = asked.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)))
+    stored = (stored.join(F.broadcast(counts), "leaf").select(
+        "leaf", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int").alias("block"), F.explode(F.expr(f"sequence(0L, {parts - 1}L)")).alias("part"), "vec_id", "v"))
 
     def search(asked: pa.Table, stored: pa.Table) -> pa.Table:
         out = {"query_id": [], "vec_id": [], "score": []}
@@ -192,7 +193,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, recall:
                 out["score"] += distance[near].tolist()
         return pa.table(out, pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
 
-    found = (asked.groupBy("leaf", "block").cogroup(stored.groupBy("leaf", "block"))
+    found = (asked.groupBy("leaf", "block", "part").cogroup(stored.groupBy("leaf", "block", "part"))
              .applyInArrow(search, "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
