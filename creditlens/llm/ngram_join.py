@@ -160,17 +160,19 @@ def ngram_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     own = "n_shingles - size(tokens)"
     ahead = f"cast(n_shingles - ceil(n_shingles * {percent} / 100) + 1 - ({own}) as int)"
     rare = (sets.where(f"tokens is not null and {ahead} > 0")
-            .select("doc_id", "n_shingles", F.expr(own).alias("own"), F.expr(f"slice(tokens, 1, {ahead})").alias("tokens"))
+            .select("doc_id", "n_shingles", F.expr(own).alias("own"), F.expr(f"slice(tokens, 1, {ahead})").alias("tokens"),
+                    F.expr("aggregate(tokens, 0L, (sum, t) -> sum + shiftright(t, 56)) / n_shingles").alias("typical"))
             .join(equal.select("doc_id"), "doc_id")
-            .select(F.posexplode("tokens").alias("place", "token"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"),
+            .select(F.posexplode("tokens").alias("place", "token"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "typical",
                     F.expr("n_shingles - own - place").alias("rest")).drop("place"))
     rare = materialize(rare, "rare-ngrams")
     fits = (f"a.id <> b.id and 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)"
             f" and {100 + percent} * least(a.rest, b.rest) >= {percent} * (a.n + b.n)")
     pair = [F.expr(x) for x in ("least(a.id, b.id) a", "greatest(a.id, b.id) b", "if(a.id < b.id, a.n, b.n) n_a", "if(a.id < b.id, b.n, a.n) n_b")]
 
-    # First each n-gram's documents against the smallest of them: that joins most groups of near copies.
-    hubs = rare.groupBy("token").agg(F.min(F.struct("n", "id", "rest")).alias("hub"), F.count("*").alias("many")).where("many > 1")
+    # First each n-gram's documents against the most typical of them, the one whose n-grams are the
+    # commonest: near copies are mostly like the text that they were made from, less like each other.
+    hubs = rare.groupBy("token").agg(F.max(F.struct("typical", "id", "n", "rest")).alias("hub"), F.count("*").alias("many")).where("many > 1")
     hubs = hubs.select("token", "hub.*")
     star = rare.alias("a").join(hubs.alias("b"), "token").where(fits).select(*pair).distinct()
     links = materialize(_overlapping(star, sets, percent), "links")
