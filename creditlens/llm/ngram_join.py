@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,8 +64,8 @@ def set_digests(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
     return np.stack([s[1:] - s[:-1] for s in sums], axis=1)
 
 
-def _shared_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Per document: set size, set digest and the n-grams that others have too.
+def _shared_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Per document: set size, set digest and, if they are enough for a link, the n-grams that others have too.
 
     A shared n-gram is a number that grows with its commonness. Of equal sets
     that one task meets together, only the first names its n-grams.
@@ -80,45 +81,52 @@ def _shared_sets(docs: DataFrame, words: int) -> DataFrame:
                 _, first = np.unique(digests, axis=0, return_index=True)
                 chosen = np.zeros(len(ids), bool)
                 chosen[first] = True
-                rows = postings.pack(ids[chosen], np.concatenate([[0], np.cumsum(sizes[chosen])]),
-                                     hashes[np.repeat(chosen, sizes)], fragments, HASH_BYTES)
-                rows["fragment"].append(-1 - int(ids[0]) % fragments)  # the sets themselves
-                rows["docs"].append(postings.squeeze(ids))
-                rows["counts"].append(postings.squeeze(sizes))
-                rows["hashes"].append(digests.tobytes())
-                yield pa.RecordBatch.from_pydict(rows, pa.schema(
-                    [("fragment", pa.int32()), ("docs", pa.binary()), ("counts", pa.binary()), ("hashes", pa.binary())]))
-
-    out = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()), ("tokens", pa.list_(pa.int64()))])
+                own = hashes[np.repeat(chosen, sizes)]
+                yield postings.pack(ids[chosen], np.concatenate([[0], np.cumsum(sizes[chosen])]), own, postings.fragment_of(own, fragments), HASH_BYTES)
+                # The sets themselves go straight on to their documents, under negative numbers.
+                sets = np.column_stack([sizes.astype(np.uint64), digests]).ravel()
+                rows = postings.pack(ids, 3 * np.arange(len(ids) + 1), sets, np.repeat(postings.range_of(ids, fragments), 3), 8)
+                yield rows.set_column(0, "fragment", pa.array(-1 - rows.column(0).to_numpy(), pa.int32()))
 
     def meet(table: pa.Table) -> pa.Table:
-        docs, counts, hashes = (table.column(c).to_pylist() for c in ("docs", "counts", "hashes"))
         fragment = table.column("fragment")[0].as_py()
         if fragment < 0:
-            ids = np.concatenate([postings.unsqueeze(x) for x in docs])
-            digests = b"".join(hashes)
-            return pa.table([pa.array(ids), pa.array(np.concatenate([postings.unsqueeze(x) for x in counts])),
-                             pa.array([digests[i:i + 16] for i in range(0, len(digests), 16)], pa.binary()),
-                             pa.nulls(len(ids), pa.list_(pa.int64()))], schema=out)
-        ids, values = postings.unpack(docs, counts, hashes, HASH_BYTES)
+            return table
+        ids, values = postings.unpack(table, HASH_BYTES)
         order = np.argsort(values, kind="stable")
         values, ids = values[order], ids[order]
         many = np.diff(postings.groups(values))
         common = np.repeat(np.minimum(4 * np.log2(many), 127).astype(np.uint64), many)
         keep = common > 0
-        tokens = (common << np.uint64(56) | np.uint64(fragment & 255) << np.uint64(48) | values)[keep].astype(np.int64)
+        tokens = (common << np.uint64(56) | np.uint64(fragment & 255) << np.uint64(48) | values)[keep]
         ids = ids[keep]
         order = np.argsort(ids, kind="stable")
         starts = postings.groups(ids[order])
-        lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(tokens[order]))
-        none = len(lists)
-        return pa.table([pa.array(ids[order][starts[:-1]]), pa.nulls(none, pa.int64()), pa.nulls(none, pa.binary()), lists], schema=out)
+        return pa.Table.from_batches([postings.pack(ids[order][starts[:-1]], starts, tokens[order], postings.range_of(ids[order], fragments), 8)])
+
+    out = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()), ("tokens", pa.list_(pa.int64()))])
 
-    rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    def gather(table: pa.Table) -> pa.Table:
+        known = pc.less(table.column("fragment"), 0)
+        ids, sets = postings.unpack(table.filter(known), 8)
+        ids, first = np.unique(ids[::3], return_index=True)
+        sets = sets.reshape(-1, 3)[first]
+        owners, tokens = postings.unpack(table.filter(pc.invert(known)), 8)
+        order = np.lexsort((tokens, owners))
+        owners, tokens = owners[order], tokens[order].astype(np.int64)
+        fresh = np.ones(len(tokens), bool)
+        fresh[1:] = (tokens[1:] != tokens[:-1]) | (owners[1:] != owners[:-1])
+        owners, tokens = owners[fresh], tokens[fresh]
+        low, high = np.searchsorted(owners, ids), np.searchsorted(owners, ids, "right")
+        sizes = sets[:, 0].astype(np.int64)
+        enough = (high > low) & (100 * (high - low) >= percent * sizes)
+        lists = [tokens[a:b] if keep else None for a, b, keep in zip(low, high, enough)]
+        return pa.table([pa.array(ids), pa.array(sizes), pa.array([x.tobytes() for x in sets[:, 1:]], pa.binary()), pa.array(lists, out.field("tokens").type)], schema=out)
+
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
             .where("doc_id is not null").mapInArrow(deal, postings.SCHEMA)
-            .groupBy("fragment").applyInArrow(meet, SETS))
-    return (rows.groupBy("doc_id")
-            .agg(F.max("n_shingles").alias("n_shingles"), F.max("digest").alias("digest"), F.flatten(F.collect_list("tokens")).alias("tokens")))
+            .groupBy("fragment").applyInArrow(meet, postings.SCHEMA)
+            .groupBy(F.when(F.col("fragment") < 0, -1 - F.col("fragment")).otherwise(F.col("fragment"))).applyInArrow(gather, SETS))
 
 
 def _overlapping(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -150,9 +158,7 @@ def ngram_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     Repeated rows of one ``doc_id`` are one document. Rows without ``doc_id``
     take no part. An empty table gives an empty result.
     """
-    enough = f"100 * size(tokens) >= {percent} * n_shingles"
-    sets = materialize(_shared_sets(docs, words).select(
-        "doc_id", "n_shingles", "digest", F.expr(f"if({enough} and size(tokens) > 0, sort_array(tokens), null)").alias("tokens")), "shingle-sets")
+    sets = materialize(_shared_sets(docs, words, percent), "shingle-sets")
     equal = sets.where("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.min(F.when(F.col("tokens").isNotNull(), F.col("doc_id"))).alias("doc_id"))
 

@@ -4,21 +4,27 @@ Corpora hold far more windows than documents, and a shuffled row per window
 would cost several times the text. Here every task packs the hashes it finds
 into one byte string per *fragment* of the hash range. Spark shuffles those
 strings by fragment, and each fragment, whose size is fixed by the number of
-fragments, is sorted on its own.
+fragments, is sorted on its own. What a fragment finds out goes back the same
+way, packed by ranges of documents.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditlens.llm.words import mix
+
 #: Text bytes whose windows make up one fragment.
 FRAGMENT_BYTES = 12 << 20
 
 SCHEMA = "fragment int, docs binary, counts binary, hashes binary"
 
+ARROW = pa.schema([("fragment", pa.int32()), ("docs", pa.binary()), ("counts", pa.binary()), ("hashes", pa.binary())])
+
 
 def fragments_for(docs: DataFrame, column: str = "text") -> int:
     """How many fragments keep each at a fixed size for this corpus."""
@@ -35,14 +41,22 @@ def unsqueeze(data: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.int64))
 
 
-def pack(ids: np.ndarray, places: np.ndarray, hashes: np.ndarray, fragments: int, width: int) -> dict[str, list]:
-    """Deal the hashes of some documents to fragments.
+def fragment_of(hashes: np.ndarray, fragments: int) -> np.ndarray:
+    """The fragment of each hash, by its top bits."""
+    return ((hashes >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.uint16 if fragments <= 1 << 16 else np.uint32)
+
+
+def range_of(ids: np.ndarray, fragments: int) -> np.ndarray:
+    """The group of documents that each document belongs to."""
+    return fragment_of(mix(ids.astype(np.int64).view(np.uint64)), fragments)
 
-    ``hashes[places[i]:places[i + 1]]`` belong to document ``ids[i]``. A hash
-    keeps its lowest ``width`` bytes; its top bits choose the fragment.
+
+def pack(ids: np.ndarray, places: np.ndarray, hashes: np.ndarray, part: np.ndarray, width: int) -> pa.RecordBatch:
+    """One row per value of ``part``, with the hashes that go there.
+
+    ``hashes[places[i]:places[i + 1]]`` belong to document ``ids[i]``; each has
+    its entry in ``part`` and keeps its lowest ``width`` bytes.
     """
-    part = ((hashes >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(
-        np.uint16 if fragments <= 1 << 16 else np.uint32)
     order = np.argsort(part, kind="stable")
     part, doc = part[order], np.repeat(np.arange(len(ids)), np.diff(places))[order]
     low = hashes[order].view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
@@ -53,17 +67,18 @@ def pack(ids: np.ndarray, places: np.ndarray, hashes: np.ndarray, fragments: int
     present = np.unique(part)
     first, last = np.searchsorted(part, present), np.searchsorted(part, present, "right")
     first_run, last_run = np.searchsorted(run, first), np.searchsorted(run, last)
-    return {
-        "fragment": [int(x) for x in present],
-        "docs": [squeeze(owners[a:b]) for a, b in zip(first_run, last_run)],
-        "counts": [squeeze(sizes[a:b]) for a, b in zip(first_run, last_run)],
-        "hashes": [low[a * width:b * width] for a, b in zip(first, last)],
-    }
-
-
-def unpack(docs: list[bytes], counts: list[bytes], hashes: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The document and the low bytes of every hash of one fragment."""
-    ids = np.concatenate([np.repeat(unsqueeze(d), unsqueeze(c)) for d, c in zip(docs, counts)])
+    return pa.RecordBatch.from_arrays([
+        pa.array(present, pa.int32()),
+        pa.array([squeeze(owners[a:b]) for a, b in zip(first_run, last_run)], pa.binary()),
+        pa.array([squeeze(sizes[a:b]) for a, b in zip(first_run, last_run)], pa.binary()),
+        pa.array([low[a * width:b * width] for a, b in zip(first, last)], pa.binary()),
+    ], schema=ARROW)
+
+
+def unpack(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The document and the low bytes of every hash in these rows."""
+    docs, counts, hashes = (table.column(name).to_pylist() for name in ("docs", "counts", "hashes"))
+    ids = np.concatenate([np.zeros(0, np.int64), *[np.repeat(unsqueeze(d), unsqueeze(c)) for d, c in zip(docs, counts)]])
     wide = np.zeros((len(ids), 8), np.uint8)
     wide[:, :width] = np.frombuffer(b"".join(hashes), np.uint8).reshape(-1, width)
     return ids, wide.view("<u8").ravel()

@@ -66,12 +66,10 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             for piece in slices(batch, "text"):
                 hashes, places = rolling_hashes(words_of(piece.column(1)), width)
-                rows = postings.pack(piece.column(0).to_numpy(), places, hashes, fragments, HASH_BYTES)
-                yield pa.RecordBatch.from_pydict(rows, pa.schema(
-                    [("fragment", pa.int32()), ("docs", pa.binary()), ("counts", pa.binary()), ("hashes", pa.binary())]))
+                yield postings.pack(piece.column(0).to_numpy(), places, hashes, postings.fragment_of(hashes, fragments), HASH_BYTES)
 
     def meet(table: pa.Table) -> pa.Table:
-        ids, values = postings.unpack(*(table.column(c).to_pylist() for c in ("docs", "counts", "hashes")), HASH_BYTES)
+        ids, values = postings.unpack(table, HASH_BYTES)
         order = np.argsort(values, kind="stable")
         values, ids = values[order], ids[order]
         runs = postings.groups(values)
@@ -80,12 +78,18 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
         values, ids = values[later], ids[later]
         order = np.argsort(ids, kind="stable")
         starts = postings.groups(ids[order])
-        lists = np.split(values[order], starts[1:-1])
+        return pa.Table.from_batches([postings.pack(ids[order][starts[:-1]], starts, values[order], postings.range_of(ids[order], fragments), HASH_BYTES)])
+
+    def gather(table: pa.Table) -> pa.Table:
+        ids, values = postings.unpack(table, HASH_BYTES)
+        order = np.argsort(ids, kind="stable")
+        starts = postings.groups(ids[order])
+        low = values[order].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
         return pa.table({"doc_id": pa.array(ids[order][starts[:-1]], pa.int64()),
-                         "windows": pa.array([x.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes() for x in lists][:len(starts) - 1], pa.binary())})
+                         "windows": pa.array([low[a * HASH_BYTES:b * HASH_BYTES] for a, b in zip(starts[:-1], starts[1:])], pa.binary())})
 
-    return (docs.mapInArrow(deal, postings.SCHEMA).groupBy("fragment").applyInArrow(meet, "doc_id long, windows binary")
-            .groupBy("doc_id").agg(F.collect_list("windows").alias("windows")))
+    return (docs.mapInArrow(deal, postings.SCHEMA).groupBy("fragment").applyInArrow(meet, postings.SCHEMA)
+            .groupBy("fragment").applyInArrow(gather, "doc_id long, windows binary"))
 
 
 def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
@@ -118,8 +122,8 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
                 for i, windows in enumerate(piece.column(2).to_pylist()):
                     found = np.zeros((0, 2), np.int64)
                     if windows:
-                        wide = np.zeros((sum(map(len, windows)) // HASH_BYTES, 8), np.uint8)
-                        wide[:, :HASH_BYTES] = np.frombuffer(b"".join(windows), np.uint8).reshape(-1, HASH_BYTES)
+                        wide = np.zeros((len(windows) // HASH_BYTES, 8), np.uint8)
+                        wide[:, :HASH_BYTES] = np.frombuffer(windows, np.uint8).reshape(-1, HASH_BYTES)
                         own = hashes[places[i]:places[i + 1]] & mask
                         found = covered(np.flatnonzero(np.isin(own, wide.view("<u8").ravel())), width)
                     low, high = words.bounds[i], words.bounds[i + 1]
