@@ -262,3 +262,18 @@ def _redacted(text: str | None, spans: list[tuple[int, int, int, bool]]) -> str
             parts += [text[done:start], f"<{KINDS[kind]}>"]
         done = max(done, end)
     return "".join(parts) + text[done:] if parts else text
+
+
+def masked_documents(docs: DataFrame, field: SkipChainField) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``text`` names only the kind of personal data."""
+
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                texts = []
+                for text in part.column("text").to_pylist():
+                    base, more = find_personal_data(text or "", field)
+                    texts.append(_redacted(text, [(*span, True) for span in base + more]))
+                yield part.set_column(part.schema.get_field_index("text"), part.schema.field("text"), pa.array(texts, part.schema.field("text").type))
+
+    return docs.mapInArrow(mask, docs.schema)

@@ -169,3 +169,15 @@ def score_quality(docs: DataFrame, model: PassageModel | float) -> DataFrame:
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
             .mapInArrow(score, "doc_id long, score double"))
+
+
+def accepted_documents(docs: DataFrame, model: PassageModel | float, least: float = ACCEPTED) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``text`` scores at least ``least``."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                scores = np.full(part.num_rows, model) if isinstance(model, float) else model.score(*passages(part.column("text")))
+                yield part.filter(pa.array(scores >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
