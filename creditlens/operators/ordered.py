@@ -23,12 +23,10 @@ are small), so it grows with the cluster and the data.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from creditlens.session import materialize
 
@@ -123,112 +121,16 @@ def average_ranks(df: DataFrame, keys: Sequence[str], columns: Mapping[str, bool
     return long.join(ranks, [*groups, "metric", "value"])
 
 
-BRACKET_ACCURACY = 100_000
-MAX_BRACKET_VALUES = 1_000_000
-
-
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     groups: Sequence[str] = (), buckets: int | None = None,
-                    few_groups: bool = True, bracket: bool = False) -> DataFrame:
+                    few_groups: bool = True) -> DataFrame:
     """Exact quantiles with linear interpolation, one row per (groups, p).
 
     The p-quantile of n sorted values sits at position p(n-1) from 0; between
     two positions it interpolates linearly, as pandas and DuckDB do. Nulls are
-    ignored. Returns (groups, ``p``, ``quantile``, ``n``).
-
-    By default the bucketed running counts give the answer; they first reduce
-    the input to counts per distinct value, so a costly input plan runs once.
-    ``bracket`` suits an input that is already a written table and has few
-    groups: the positions are bracketed by approximate quantiles and resolved
-    from the values inside the brackets (:func:`bracketed_quantiles`), with
-    the bucketed method as the fallback when a bracket misses.
+    ignored. Returns (groups, ``p``, ``quantile``, ``n``). The bucketed running
+    counts give the answer, for any number of groups and values.
     """
-    if bracket and few_groups:
-        found = bracketed_quantiles(df, value, probs, groups)
-        if found is not None:
-            return found
-    return bucketed_quantiles(df, value, probs, groups, buckets, few_groups)
-
-
-def bracketed_quantiles(df: DataFrame, value: str, probs: Sequence[float],
-                        groups: Sequence[str] = ()) -> DataFrame | None:
-    """Exact quantiles from approximate brackets, or None when a bracket misses.
-
-    1. ``percentile_approx`` (rank error below 1/BRACKET_ACCURACY of the rows)
-       at p - d and p + d, with d = 2/A + 2/n, brackets each target position.
-    2. One pass counts, per (group, p), the rows below the bracket and the
-       rows of each distinct value inside it. The bracket holds about 4n/A
-       rows, so at most MAX_BRACKET_VALUES distinct values are fetched; more
-       than that falls back to the bucketed method.
-    3. Walking the bracket's values from the count below it gives the exact
-       values at positions floor(p(n-1)) and ceil(p(n-1)).
-    """
-    groups = list(groups)
-    spark = df.sparkSession
-    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
-    sizes = [r for r in vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).collect() if r["_n"] > 0]
-    if not sizes:
-        delta = 0.0
-    else:
-        # Approximate ranks can be off by n/A, and approximate quantiles count
-        # positions from 1 rather than 0: widen by both.
-        delta = 2.0 / BRACKET_ACCURACY + 2.0 / min(r["_n"] for r in sizes)
-    edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-delta, delta)})
-    summary = vals.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", edges, BRACKET_ACCURACY).alias("_q")).collect()
-    brackets = []
-    for r in summary:
-        if r["_n"] == 0:
-            continue
-        at = dict(zip(edges, r["_q"]))
-        key = tuple(r[g] for g in groups)
-        for p in probs:
-            brackets.append((*key, float(p), float(at[min(1.0, max(0.0, p - delta))]),
-                             float(at[min(1.0, max(0.0, p + delta))]), int(r["_n"])))
-    group_fields = [f for f in df.schema.fields if f.name in groups]
-    out_schema = T.StructType([*group_fields, T.StructField("p", T.DoubleType()),
-                               T.StructField("quantile", T.DoubleType()), T.StructField("n", T.LongType())])
-    if not brackets:
-        return spark.createDataFrame([], out_schema)
-    bracket_schema = T.StructType([*group_fields, T.StructField("p", T.DoubleType()),
-                                   T.StructField("_lo", T.DoubleType()), T.StructField("_hi", T.DoubleType()),
-                                   T.StructField("_n", T.LongType())])
-    # One row per (group, p): small and fixed by the caller's groups and probabilities.
-    table = F.broadcast(spark.createDataFrame(brackets, bracket_schema))
-    joined = vals.join(table, groups) if groups else vals.crossJoin(table)
-    inside = F.col("_v").between(F.col("_lo"), F.col("_hi"))
-    below = {tuple(r[c] for c in [*groups, "p"]): r["_below"] for r in
-             joined.groupBy(*groups, "p").agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below")).collect()}
-    cands = (joined.where(inside).groupBy(*groups, "p", "_v").agg(F.count(F.lit(1)).alias("_c"))
-                   .limit(MAX_BRACKET_VALUES + 1).collect())
-    if len(cands) > MAX_BRACKET_VALUES:
-        return None
-    by_key: dict[tuple, list] = {}
-    for r in cands:
-        by_key.setdefault(tuple(r[c] for c in [*groups, "p"]), []).append((r["_v"], r["_c"]))
-    rows = []
-    for b in brackets:
-        key, n = tuple(b[:len(groups) + 1]), b[-1]
-        pos = b[len(groups)] * (n - 1)
-        lo_idx, hi_idx = math.floor(pos), math.ceil(pos)
-        start = below.get(key, 0)
-        picked = {}
-        for v, c in sorted(by_key.get(key, [])):
-            for idx in (lo_idx, hi_idx):
-                if start <= idx < start + c:
-                    picked[idx] = v
-            start += c
-        if lo_idx not in picked or hi_idx not in picked:
-            return None
-        lo_v, hi_v = picked[lo_idx], picked[hi_idx]
-        rows.append((*key, lo_v + (pos - lo_idx) * (hi_v - lo_v), n))
-    return spark.createDataFrame(rows, out_schema)
-
-
-def bucketed_quantiles(df: DataFrame, value: str, probs: Sequence[float],
-                       groups: Sequence[str] = (), buckets: int | None = None,
-                       few_groups: bool = True) -> DataFrame:
-    """Exact quantiles from the bucketed running counts (any number of groups)."""
     groups = list(groups)
     counts = (df.where(F.col(value).isNotNull())
                 .groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n")))

@@ -212,8 +212,8 @@ def upload_predictions_reply(spark: SparkSession, data_dir: str) -> DataFrame:
 def frozen_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score uploaded lines against the history instead of against their file.
 
-    Each customer's RFMS measures come from its own file (as of the file's
-    latest time), but ranks are taken against the history's customers, the
+    Each customer's RFMS measures come from its own file, as of the moment the
+    file was received, but ranks are taken against the history's customers, the
     label threshold is the history's median score, and WoE values are the
     history's, so a line's score does not depend on the other customers of
     its upload. The saved logistic model scores the twelve features.
@@ -222,13 +222,15 @@ def frozen_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     measures_hist = rfms_ops.customer_labels(
         load_transactions(spark, data_dir, RFMS_INPUT))
     population = materialize(rfms_ops.rank_distribution(measures_hist), "rank_distribution")
-    threshold = rfms_ops.exact_quantiles(measures_hist, "RiskScore", [0.5], bracket=True)
+    threshold = rfms_ops.exact_quantiles(measures_hist, "RiskScore", [0.5])
     bins = supplied_bins(spark, data_dir)
     lookup = woe.woe_lookup(woe.woe_table(history, bins))
 
     typed = uploads.typed_lines(_checked(spark, data_dir))
     tx = uploads.file_transactions(typed)
-    measures = materialize(rfms_ops.rfms(tx, groups=["file_id"]).withColumn(
+    received = read_table(spark, data_dir, "upload_files").select(
+        "file_id", F.convert_timezone(None, F.lit("UTC"), F.col("received_at").cast("timestamp_ntz")).alias("as_of"))
+    measures = materialize(rfms_ops.rfms(tx, groups=["file_id"], as_of=received).withColumn(
         "Stability", F.round("Stability", rfms_ops.STABILITY_DECIMALS)), "upload_measures")
     scores = rfms_ops.frozen_risk_scores(measures, population, groups=["file_id"])
     labels = rfms_ops.label_above(measures.join(scores, ["file_id", "CustomerId"], "left"), threshold)

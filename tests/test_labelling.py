@@ -71,15 +71,14 @@ def test_ranks_sum_and_mirror(spark):
         assert r.rank_desc == n + 1 - r.rank_asc
 
 
-@pytest.mark.parametrize("method,buckets", [("bucketed", 1), ("bucketed", 2), ("bucketed", 7), ("bracketed", None)])
-def test_exact_quantiles_match_pandas(spark, method, buckets):
+@pytest.mark.parametrize("buckets", [1, 2, 7, None])
+def test_exact_quantiles_match_pandas(spark, buckets):
     import pandas as pd
 
     values = [5.0, 1.0, 1.0, 2.5, 9.0, None, 4.0, 4.0, 4.0, 7.5, -3.0]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     probs = [0.0, 0.25, 0.5, 0.9, 1.0]
-    result = (ordered.bucketed_quantiles(df, "x", probs, buckets=buckets) if method == "bucketed"
-              else ordered.bracketed_quantiles(df, "x", probs))
+    result = ordered.exact_quantiles(df, "x", probs, buckets=buckets)
     got = {r.p: r.quantile for r in result.collect()}
     assert len(got) == len(probs)
     s = pd.Series([v for v in values if v is not None])
@@ -89,9 +88,9 @@ def test_exact_quantiles_match_pandas(spark, method, buckets):
 
 def test_grouped_quantiles_independent_of_partitioning(spark):
     df = spark.range(0, 1000).select((F.col("id") % 3).alias("g"), ((F.col("id") * 37) % 101).cast("double").alias("x"))
-    a = sorted(ordered.bucketed_quantiles(df, "x", [0.5], ["g"], buckets=2).collect())
-    b = sorted(ordered.bucketed_quantiles(df.repartition(13), "x", [0.5], ["g"], buckets=5).collect())
-    c = sorted(ordered.bracketed_quantiles(df.repartition(5), "x", [0.5], ["g"]).collect())
+    a = sorted(ordered.exact_quantiles(df, "x", [0.5], ["g"], buckets=2).collect())
+    b = sorted(ordered.exact_quantiles(df.repartition(13), "x", [0.5], ["g"], buckets=5).collect())
+    c = sorted(ordered.exact_quantiles(df.repartition(5), "x", [0.5], ["g"]).collect())
     assert a == b == c
 
 

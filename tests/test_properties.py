@@ -33,10 +33,9 @@ def test_average_ranks_match_pandas(spark, values, buckets):
 def test_exact_quantile_matches_pandas(spark, values, p):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     want = pd.Series(values).quantile(p)
-    bucketed = ordered.bucketed_quantiles(df, "x", [p], buckets=3).collect()[0].quantile
-    bracketed = ordered.bracketed_quantiles(df, "x", [p]).collect()[0].quantile
-    assert bucketed == pytest.approx(want, rel=1e-12, abs=1e-9)
-    assert bracketed == pytest.approx(want, rel=1e-12, abs=1e-9)
+    for buckets in (None, 3):
+        found = ordered.exact_quantiles(df, "x", [p], buckets=buckets).collect()[0].quantile
+        assert found == pytest.approx(want, rel=1e-12, abs=1e-9)
 
 
 def test_split_ignores_partitioning(spark):
