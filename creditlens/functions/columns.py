@@ -28,9 +28,14 @@ def recode_pricing(code: Column | str) -> Column:
     return F.coalesce(F.try_element_at(mapping, code), code.cast("string"))
 
 
+def trimmed(text: Column | str) -> Column:
+    """Text without white space of any kind at either end."""
+    return F.regexp_replace(col(text), r"^\s+|\s+$", "")
+
+
 def is_plain_decimal(text: Column | str) -> Column:
     """True when the trimmed text is a plain decimal number (no commas, no NA)."""
-    return F.coalesce(F.trim(col(text)).rlike(PLAIN_DECIMAL_PATTERN), F.lit(False))
+    return F.coalesce(trimmed(text).rlike(PLAIN_DECIMAL_PATTERN), F.lit(False))
 
 
 def exact_sum(c: Column | str) -> Column:

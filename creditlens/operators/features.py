@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions import exact_sum, recode_pricing, sample_std_or_zero
@@ -146,3 +146,40 @@ def prepared(tx: DataFrame, time: str = "start_time") -> DataFrame:
     return (date_parts(tx, time)
             .withColumn("TransactionStartTime", F.col(time))
             .select(*PREPARED_COLUMNS))
+
+
+def customer_history(tx: DataFrame) -> DataFrame:
+    """What was known of each transaction's customer before it.
+
+    ``tx`` has one row per transaction, without nulls in CustomerId, Amount and
+    TransactionStartTime. Only strictly earlier transactions of the customer
+    count, so those at one instant have equal values.
+
+    One customer may hold a large part of all rows, so no window spans a
+    customer: a window covers one customer's day, and the totals of the days
+    before come from a table with one row per customer and day.
+    """
+    amount = F.col("Amount").cast("decimal(19,6)")
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("TransactionStartTime"))
+    tx = tx.select("TransactionId", "CustomerId", "TransactionStartTime", F.to_date("TransactionStartTime").alias("_day"), micros.alias("_at"),
+                   amount.alias("_x"), (amount * amount).alias("_xx"))
+    sums = {"n": F.count("_x"), "s": F.sum("_x"), "q": F.sum("_xx"), "t": F.max("TransactionStartTime")}
+    days = tx.groupBy("CustomerId", "_day").agg(*[total.alias(name) for name, total in sums.items()])
+    past = Window.partitionBy("CustomerId").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = days.select("CustomerId", "_day", F.sum("n").over(past).alias("n0"), F.sum("s").over(past).alias("s0"),
+                         F.sum("q").over(past).alias("q0"), F.max("t").over(past).alias("t0"))
+    today = Window.partitionBy("CustomerId", "_day").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    rows = tx.select("*", *[total.over(today).alias(f"{name}1") for name, total in sums.items()]).join(before, ["CustomerId", "_day"])
+
+    n, s, q = (F.coalesce(F.col(f"{name}0"), F.lit(0)) + F.coalesce(F.col(f"{name}1"), F.lit(0)) for name in "nsq")
+    rows = rows.select("TransactionId", "CustomerId", "TransactionStartTime", n.alias("n"), s.cast("decimal(38,6)").alias("s"),
+                       q.cast("decimal(38,12)").alias("q"), F.coalesce("t1", "t0").alias("last"))
+    # n times the squared deviations: exact in decimals, in doubles where those run out of digits.
+    exact = F.expr("try_subtract(try_multiply(q, cast(n as decimal(20,0))), try_multiply(s, s))").cast("double")
+    spread = F.coalesce(exact, F.greatest(F.expr("n * cast(q as double) - cast(s as double) * cast(s as double)"), F.lit(0.0)))
+    n, total = F.col("n"), F.col("s").cast("double")
+    return rows.select(
+        "TransactionId", "CustomerId", "TransactionStartTime", n.alias("prior_count"), total.alias("prior_total"),
+        F.when(n > 0, total / n).alias("prior_average"),
+        F.round(F.when(n > 1, F.sqrt(spread / n / (n - 1))).otherwise(0.0), 4).alias("prior_std"),
+        F.timestamp_diff("DAY", F.col("last"), F.col("TransactionStartTime")).alias("days_since_last"))

@@ -16,7 +16,7 @@ from creditlens.plans.common import RFMS_INPUT, TRANSACTIONS_SQL, load_transacti
 from creditlens.session import fresh_dir, materialize
 from creditlens.sources import exports
 from creditlens.sources.tables import TXN_HISTORY_SCHEMA, read_table
-from creditlens.sources.transactions import clean_table, quarantine_table, split_valid
+from creditlens.sources.transactions import checked_transactions, clean_table, distinct_transactions, quarantine_table
 
 
 def customer_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +89,15 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the export with its schema, type and validate rows, drop repeats,
-    quarantine bad rows and write the clean table (returned as written)."""
-    raw = spark.read.schema(TXN_HISTORY_SCHEMA).parquet(os.path.join(data_dir, "txn_history.parquet"))
-    valid, rejected = split_valid(raw)
+    quarantine bad rows and write the clean table (returned as written).
+
+    The checked rows are staged once, so the export is read and deduplicated
+    a single time for both outputs.
+    """
+    checked = materialize(checked_transactions(read_table(spark, data_dir, "txn_history")), "checked_transactions")
     out = fresh_dir(spark, "transactions_ingest")
-    exports.write_parquet(clean_table(valid), os.path.join(out, "clean"))
-    exports.write_parquet(quarantine_table(rejected), os.path.join(out, "quarantine"))
+    exports.write_parquet(clean_table(checked), os.path.join(out, "clean"))
+    exports.write_parquet(quarantine_table(checked), os.path.join(out, "quarantine"))
     return spark.read.parquet(os.path.join(out, "clean"))
 
 
@@ -107,8 +110,37 @@ FROM tx WHERE CustomerId IS NOT NULL AND Amount IS NOT NULL AND start_time IS NO
 
 def transaction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions that ingest rejects, with the first failing check."""
-    _, rejected = split_valid(read_table(spark, data_dir, "txn_history"))
-    return quarantine_table(rejected)
+    checked = checked_transactions(read_table(spark, data_dir, "txn_history"))
+    return quarantine_table(checked).select("TransactionId", "CustomerId", "Amount", "TransactionStartTime", "reason")
+
+
+def csv_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the transaction export as headed CSV files and read it back from
+    them with its fixed schema, without its repeats; no cell changes on the way."""
+    path = exports.write_csv(read_table(spark, data_dir, "txn_history"), fresh_dir(spark, "transactions_csv"))
+    return distinct_transactions(exports.read_csv(spark, path, TXN_HISTORY_SCHEMA))
+
+
+CSV_EXPORT_INGEST_SQL = "SELECT DISTINCT * FROM txn_history"
+
+
+def customer_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's customer as it was known just before: how many earlier
+    transactions, for how much, and how long ago the latest."""
+    checked = checked_transactions(read_table(spark, data_dir, "txn_history"))
+    return features.customer_history(materialize(clean_table(checked), "clean_transactions"))
+
+
+CUSTOMER_HISTORY_FEATURES_SQL = "WITH " + TRANSACTIONS_SQL + """,
+t AS (SELECT TransactionId, CustomerId, Amount, start_time FROM tx
+      WHERE CustomerId IS NOT NULL AND Amount IS NOT NULL AND start_time IS NOT NULL),
+h AS (SELECT TransactionId, CustomerId, start_time, count(*) OVER w AS n, sum(CAST(Amount AS DECIMAL(38,10))) OVER w AS s,
+             avg(Amount) OVER w AS a, stddev_samp(Amount) OVER w AS d, max(start_time) OVER w AS last
+      FROM t WINDOW w AS (PARTITION BY CustomerId ORDER BY start_time
+                          RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING))
+SELECT TransactionId, CustomerId, start_time AS TransactionStartTime, n AS prior_count,
+       CAST(coalesce(s, 0) AS DOUBLE) AS prior_total, a AS prior_average, round(coalesce(d, 0), 4) AS prior_std,
+       CAST(floor((epoch(start_time) - epoch(last)) / 86400) AS BIGINT) AS days_since_last FROM h"""
 
 
 TRANSACTION_QUARANTINE_SQL = "WITH " + TRANSACTIONS_SQL + """
@@ -147,5 +179,4 @@ def feature_engineering_export(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = features.prepared(tx)
     encoded = features.one_hot(prepared, features.fit_levels(prepared))
     exports.write_csv(encoded, os.path.join(path, "encoded_csv"))
-    schema = encoded.schema
-    return spark.read.schema(schema).option("header", True).csv(os.path.join(path, "encoded_csv"))
+    return exports.read_csv(spark, os.path.join(path, "encoded_csv"), encoded.schema)

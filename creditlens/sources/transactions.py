@@ -55,24 +55,22 @@ def quarantine_reason() -> F.Column:
              .when(F.col(START_TIME).isNull(), F.lit("TransactionStartTime")))
 
 
-def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct transactions split into (valid rows, rejected rows with a reason)."""
-    tx = transactions(raw).withColumn("reason", quarantine_reason())
-    valid = tx.where(F.col("reason").isNull())
-    rejected = tx.where(F.col("reason").isNotNull())
-    return valid, rejected
+def checked_transactions(raw: DataFrame) -> DataFrame:
+    """Distinct transactions as stored, with ``start_time`` and the reason to
+    hold a row back (null for a valid one)."""
+    return with_start_time(distinct_transactions(raw)).withColumn("reason", quarantine_reason())
 
 
-def clean_table(valid: DataFrame) -> DataFrame:
+def clean_table(checked: DataFrame) -> DataFrame:
     """Valid rows in the export's column order, start time typed as UTC."""
     cols = [F.col(START_TIME).alias(TIME_TEXT) if n == TIME_TEXT else F.col(n)
             for n, _ in TRANSACTION_COLUMNS]
-    return valid.select(*cols)
+    return checked.where(F.col("reason").isNull()).select(*cols)
 
 
-def quarantine_table(rejected: DataFrame) -> DataFrame:
-    """Rejected transactions: key, the checked values as stored, and the reason."""
-    return rejected.select(KEY, "CustomerId", "Amount", TIME_TEXT, "reason")
+def quarantine_table(checked: DataFrame) -> DataFrame:
+    """Rejected transactions: all columns as stored, and the reason."""
+    return checked.where(F.col("reason").isNotNull()).select(*[n for n, _ in TRANSACTION_COLUMNS], "reason")
 
 
 def repeated_transactions(raw: DataFrame) -> DataFrame:
