@@ -9,6 +9,7 @@ Only model parameters reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 import time
 from collections.abc import Sequence
@@ -19,7 +20,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FEATURES = "features"
@@ -51,11 +52,13 @@ def logistic_pipeline(features: Sequence[str], label: str, n_rows: int, c: float
 
     MLlib minimises ``mean(log loss) + regParam * |w|_1``, the same objective
     divided by ``C * n``, so ``regParam = 1 / (C * n)``; features stay unscaled.
+    The tolerance ends the fit, which takes hundreds of iterations on such
+    features; the iteration limit only guards against a fit that never settles.
     """
     assembler = VectorAssembler(inputCols=list(features), outputCol=FEATURES)
     lr = LogisticRegression(featuresCol=FEATURES, labelCol=label, elasticNetParam=1.0,
                             regParam=1.0 / (c * max(n_rows, 1)), standardization=False,
-                            maxIter=100, tol=1e-6)
+                            maxIter=5000, tol=1e-6)
     return Pipeline(stages=[assembler, lr])
 
 
@@ -87,41 +90,47 @@ def importances(model: PipelineModel, features: Sequence[str]) -> list[tuple[str
     return [(f, float(imp[i])) for i, f in enumerate(features)]
 
 
-def forest_grid(rf: RandomForestClassifier):
-    """Search settings ordered by depth, leaf size, then sqrt before log2, so
-    the first best setting is also the preferred one on ties."""
-    return (ParamGridBuilder()
-            .addGrid(rf.maxDepth, GRID_DEPTHS)
-            .addGrid(rf.minInstancesPerNode, GRID_MIN_LEAF)
-            .addGrid(rf.featureSubsetStrategy, GRID_MAX_FEATURES)
-            .build())
+def features_per_split(name: str, n_features: int) -> int:
+    """How many features MLlib tries per split under ``sqrt`` or ``log2``."""
+    return math.ceil(math.sqrt(n_features)) if name == "sqrt" else max(1, math.ceil(math.log2(n_features)))
+
+
+def sized_for_fitting(rows: DataFrame, columns: Sequence[str], rows_per_task: int = 20_000) -> DataFrame:
+    """Only the columns a fit reads, in partitions sized to the data.
+
+    An iterative fit runs at least one Spark job per step, so a few full
+    partitions cost far less than many small ones.
+    """
+    return rows.select(*columns).repartition(rows.count() // rows_per_task + 1)
 
 
 def grid_search(train: DataFrame, features: Sequence[str], label: str, fold_col: str,
                 trees: int = 200, seed: int = 42, parallelism: int = 4, folds: int = 5):
     """Cross-validate every forest setting on the given folds by accuracy.
 
-    Returns (rows of (depth, min_leaf, max_features, mean_accuracy)), the
-    index of the best setting and the best setting refitted on all rows.
+    Settings that try equally many features per split are the same forest, so
+    each is fitted once and reported under every name. Returns (rows of
+    (depth, min_leaf, max_features, mean_accuracy)), the index of the best
+    setting and the best setting refitted on all rows. Rows are ordered by
+    depth, leaf size, then sqrt before log2, so the first best one is also the
+    preferred one on ties.
     """
     assembler = VectorAssembler(inputCols=list(features), outputCol=FEATURES)
-    rf = RandomForestClassifier(featuresCol=FEATURES, labelCol=label, numTrees=trees, seed=seed)
-    grid = forest_grid(rf)
-    data = assembler.transform(train).select(FEATURES, F.col(label).cast("double").alias(label),
-                                             F.col(fold_col).cast("int").alias(fold_col))
-    data = data.persist()
-    evaluator = MulticlassClassificationEvaluator(labelCol=label, metricName="accuracy")
-    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, evaluator=evaluator, foldCol=fold_col, numFolds=folds,
-                        parallelism=parallelism, seed=seed)
+    rf = RandomForestClassifier(featuresCol=FEATURES, labelCol=label, numTrees=trees, seed=seed, maxMemoryInMB=1024)
+    tried = {name: features_per_split(name, len(features)) for name in GRID_MAX_FEATURES}
+    grid = (ParamGridBuilder().addGrid(rf.maxDepth, GRID_DEPTHS).addGrid(rf.minInstancesPerNode, GRID_MIN_LEAF)
+            .addGrid(rf.featureSubsetStrategy, [str(n) for n in sorted(set(tried.values()))]).build())
+    data = assembler.transform(sized_for_fitting(train, [*features, label, fold_col])).select(
+        FEATURES, F.col(label).cast("double").alias(label), F.col(fold_col).cast("int").alias(fold_col)).persist()
+    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, foldCol=fold_col, numFolds=folds, parallelism=parallelism, seed=seed,
+                        evaluator=MulticlassClassificationEvaluator(labelCol=label, metricName="accuracy"))
     fitted = cv.fit(data)
-    rows = []
-    for params, metric in zip(grid, fitted.avgMetrics):
-        named = {p.name: v for p, v in params.items()}
-        rows.append((named["maxDepth"], named["minInstancesPerNode"], named["featureSubsetStrategy"], float(metric)))
-    best = max(range(len(rows)), key=lambda i: (rows[i][3], -i))
     data.unpersist()
-    best_model = PipelineModel(stages=[assembler, fitted.bestModel])
-    return rows, best, best_model
+    accuracy = {tuple(params.values()): float(metric) for params, metric in zip(grid, fitted.avgMetrics)}
+    rows = [(depth, leaf, name, accuracy[depth, leaf, str(tried[name])])
+            for depth in GRID_DEPTHS for leaf in GRID_MIN_LEAF for name in GRID_MAX_FEATURES]
+    best = max(range(len(rows)), key=lambda i: (rows[i][3], -i))
+    return rows, best, PipelineModel(stages=[assembler, fitted.bestModel])
 
 
 def timestamped_name(prefix: str, when: dt.datetime | None = None) -> str:
@@ -148,8 +157,10 @@ def save_model(model: PipelineModel, folder: str, prefix: str, attempts: int = 5
     return path
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(path: str, spark: SparkSession | None = None) -> PipelineModel:
+    """Load a saved pipeline, in the given session or else the active one."""
+    reader = PipelineModel.read()
+    return (reader.session(spark) if spark else reader).load(path)
 
 
 def saved_at(name: str, prefix: str) -> dt.datetime | None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from creditlens.operators import metrics, models, sampling, woe
 from creditlens.plans import scorecard
 from creditlens.plans.scorecard import MODEL_FEATURES, SPLIT_SEED, TARGET
-from creditlens.session import materialize, work_root
+from creditlens.session import fresh_dir, list_names, materialize, work_root
 from creditlens.sources.breaks import load_saved_bins, save_bins
 
 FOLD_SEED = 42
@@ -26,11 +26,9 @@ FOREST_PREFIX = "random_forest_model"
 
 def model_matrix_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the model matrix with their train/test split, written once."""
-    labelled = scorecard.staged_labelled(spark, data_dir)
-    features = scorecard.woe_features(labelled, spark, data_dir)
-    matrix = scorecard.model_matrix(labelled, features)
-    split = sampling.stratified_split(labelled, seed=SPLIT_SEED).select("TransactionId", "split")
-    return materialize(models.model_input(matrix.join(split, "TransactionId"), MODEL_FEATURES), "model_matrix")
+    labelled = scorecard.labelled_with_split(spark, data_dir)
+    matrix = scorecard.model_matrix(labelled, *scorecard.fitted_woe(labelled, spark, data_dir), keep=("split",))
+    return materialize(models.model_input(matrix, MODEL_FEATURES), "model_matrix")
 
 
 def models_dir(spark: SparkSession, data_dir: str | None = None) -> str:
@@ -38,14 +36,15 @@ def models_dir(spark: SparkSession, data_dir: str | None = None) -> str:
     root = os.path.join(work_root(spark), "models")
     if data_dir is None:
         return root
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    name = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(name.rstrip("/").encode()).hexdigest()[:16]
     return os.path.join(root, tag)
 
 
-def _fit_logistic(matrix: DataFrame):
+def _fit_logistic(matrix: DataFrame, features: list[str] = MODEL_FEATURES):
     train = matrix.where(F.col("split") == "train")
     models.require_two_classes(train, TARGET)
-    return models.logistic_pipeline(MODEL_FEATURES, TARGET, train.count()).fit(train)
+    return models.logistic_pipeline(features, TARGET, train.count()).fit(models.sized_for_fitting(train, [*features, TARGET]))
 
 
 def _logistic_predictions(spark: SparkSession, data_dir: str):
@@ -126,8 +125,8 @@ def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.predict(model, matrix, ["TransactionId", "split", F.col(TARGET).cast("int").alias(TARGET)])
 
 
-def _train_with_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    matrix = model_matrix_with_split(spark, data_dir)
+def _with_folds(matrix: DataFrame) -> DataFrame:
+    """Training rows of a model matrix in five stratified folds."""
     train = matrix.where(F.col("split") == "train")
     folds = sampling.fold_assignment(train, label=TARGET, seed=FOLD_SEED).select("TransactionId", "fold")
     return train.join(folds, "TransactionId")
@@ -135,40 +134,44 @@ def _train_with_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows in five stratified cross-validation folds."""
-    return _train_with_folds(spark, data_dir).select("TransactionId", F.col(TARGET).cast("int").alias(TARGET),
-                                                     "fold")
+    return _with_folds(model_matrix_with_split(spark, data_dir)).select(
+        "TransactionId", F.col(TARGET).cast("int").alias(TARGET), "fold")
+
 
+def forest_dir(spark: SparkSession, data_dir: str, matrix: DataFrame) -> str:
+    """Where forests searched on exactly these training rows are saved."""
+    row = F.xxhash64("TransactionId", *MODEL_FEATURES, TARGET).cast("decimal(38,0)")
+    total, count = matrix.where(F.col("split") == "train").agg(F.sum(row), F.count(F.lit(1))).first()
+    return os.path.join(models_dir(spark, data_dir), f"rows-{hashlib.sha1(f'{total}:{count}'.encode()).hexdigest()[:16]}")
 
-def _search(spark: SparkSession, data_dir: str):
-    train = _train_with_folds(spark, data_dir)
-    return models.grid_search(train, MODEL_FEATURES, TARGET, "fold")
+
+def search_forest(spark: SparkSession, data_dir: str, matrix: DataFrame):
+    """Search the grid on the training rows and save the refitted best forest;
+    returns the accuracies, the index of the best setting and its forest."""
+    rows, best, model = models.grid_search(_with_folds(matrix), MODEL_FEATURES, TARGET, "fold")
+    models.save_model(model, forest_dir(spark, data_dir, matrix), FOREST_PREFIX)
+    return rows, best, model
 
 
 def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean five-fold accuracy of every forest setting, the best one marked.
 
     The best setting, refitted on all training rows, is saved as a
-    timestamped forest model for this data folder.
+    timestamped forest model for these rows.
     """
-    rows, best, model = _search(spark, data_dir)
-    models.save_model(model, models_dir(spark, data_dir), FOREST_PREFIX)
+    rows, best, _ = search_forest(spark, data_dir, model_matrix_with_split(spark, data_dir))
     return spark.createDataFrame(
         [(d, leaf, mf, acc, i == best) for i, (d, leaf, mf, acc) in enumerate(rows)],
         "max_depth int, min_leaf int, max_features string, mean_accuracy double, is_best boolean")
 
 
 def best_forest(spark: SparkSession, data_dir: str):
-    """The newest searched forest saved for this data folder; the search runs
-    (and saves its best forest) first when there is none."""
-    from creditlens.session import list_names
-
-    folder = models_dir(spark, data_dir)
+    """The newest forest saved for exactly the present training rows; the
+    search runs (and saves its best forest) first when there is none."""
+    matrix = model_matrix_with_split(spark, data_dir)
+    folder = forest_dir(spark, data_dir, matrix)
     name = models.newest_model(list_names(spark, folder), FOREST_PREFIX)
-    if name is not None:
-        return models.load_model(os.path.join(folder, name))
-    _, _, model = _search(spark, data_dir)
-    models.save_model(model, folder, FOREST_PREFIX)
-    return model
+    return models.load_model(os.path.join(folder, name)) if name else search_forest(spark, data_dir, matrix)[2]
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,9 +185,8 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search the forest grid by cross-validated accuracy, refit the best on
     train, save it under a timestamped name and report its quality."""
-    _, _, model = _search(spark, data_dir)
     matrix = model_matrix_with_split(spark, data_dir)
-    models.save_model(model, models_dir(spark, data_dir), FOREST_PREFIX)
+    _, _, model = search_forest(spark, data_dir, matrix)
     preds = materialize(models.predict(model, matrix, ["TransactionId", "split",
                                                        F.col(TARGET).cast("int").alias(TARGET)]),
                         "forest_predictions")
@@ -194,10 +196,11 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the logistic model with its fitted bins, load both in a fresh
     session, re-encode and re-score the rows there, and compare predictions."""
-    labelled = scorecard.staged_labelled(spark, data_dir)
-    bins = scorecard.supplied_bins(spark, data_dir)
-    lookup = woe.woe_lookup(woe.woe_table(labelled, bins))
-    matrix = model_matrix_with_split(spark, data_dir)
+    labelled = scorecard.labelled_with_split(spark, data_dir)
+    bins, lookup = scorecard.fitted_woe(labelled, spark, data_dir)
+    matrix = materialize(models.model_input(scorecard.model_matrix(labelled, bins, lookup, keep=("split",)), MODEL_FEATURES), "model_matrix")
+    staged = fresh_dir(spark, "rows_to_score")
+    labelled.write.parquet(staged)
     model = _fit_logistic(matrix)
     saved = models.predict(model, matrix, ["TransactionId"])
     path = models.save_model(model, models_dir(spark, data_dir), LOGISTIC_PREFIX)
@@ -206,10 +209,9 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     # Scoring after loading runs in a separate session that shares nothing
     # with the fitting one but the files.
     fresh = spark.newSession()
-    loaded_model = models.load_model(path)
+    loaded_model = models.load_model(path, fresh)
     loaded_bins, loaded_lookup = load_saved_bins(fresh, path + "-bins")
-    rows = fresh.read.parquet(*labelled.inputFiles())
-    encoded = scorecard.model_matrix(rows, woe.woe_apply(rows, loaded_bins, loaded_lookup))
+    encoded = scorecard.model_matrix(fresh.read.parquet(staged), loaded_bins, loaded_lookup)
     rescored = models.predict(loaded_model, models.model_input(encoded, MODEL_FEATURES), ["TransactionId"])
     rescored.write.parquet(path + "-rescored")
 
@@ -223,11 +225,41 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_logistic_model(spark: SparkSession, data_dir: str) -> str:
     """Path of the newest logistic model saved for this data folder; one is
     trained on the history and saved first when there is none."""
-    from creditlens.session import list_names
-
     folder = models_dir(spark, data_dir)
     name = models.newest_model(list_names(spark, folder), LOGISTIC_PREFIX)
     if name is not None:
         return os.path.join(folder, name)
     model = _fit_logistic(model_matrix_with_split(spark, data_dir))
     return models.save_model(model, folder, LOGISTIC_PREFIX)
+
+
+# What the risk label is not made from: nothing here follows from Recency,
+# Frequency, Monetary, Stability or RiskScore.
+LEAKAGE_FREE_FEATURES = ["Amount", "Amount_woe", "ProviderId_woe", "ProductId_woe", "PricingStrategy_woe"]
+LEAKAGE_FREE_PREFIX = "leakage_free_model"
+
+
+def leakage_free_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features that the label is not made from, split by customer, with weights
+    of evidence counted on the training rows only."""
+    labelled = scorecard.staged_labelled(spark, data_dir)
+    split = sampling.grouped_split(labelled, seed=SPLIT_SEED).select("TransactionId", "split")
+    rows = materialize(labelled.join(split, "TransactionId"), "split_by_customer")
+    bins = [b for b in scorecard.supplied_bins(spark, data_dir) if f"{b.variable}_woe" in LEAKAGE_FREE_FEATURES]
+    lookup = woe.woe_lookup(woe.woe_table(rows.where("split = 'train'"), bins))
+    encoded = woe.woe_apply(rows, bins, lookup, keep=["TransactionId", "CustomerId", "split", "Amount", F.col("RiskLabel").alias(TARGET)])
+    return materialize(models.model_input(encoded, LEAKAGE_FREE_FEATURES), "leakage_free_matrix")
+
+
+def train_leakage_free_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and judge a logistic model that sees neither the values its label
+    is made from nor any customer of the test rows.
+
+    The model and its per-row probabilities are saved apart from the scoring
+    model, so scoring jobs never pick it up.
+    """
+    matrix = leakage_free_matrix(spark, data_dir)
+    model = _fit_logistic(matrix, LEAKAGE_FREE_FEATURES)
+    path = models.save_model(model, os.path.join(models_dir(spark, data_dir), "leakage-free"), LEAKAGE_FREE_PREFIX)
+    models.predict(model, matrix, ["TransactionId", "split", F.col(TARGET).cast("int").alias(TARGET)]).write.parquet(f"{path}-predictions")
+    return metrics.quality_report(spark.read.parquet(f"{path}-predictions"))

@@ -125,11 +125,10 @@ SELECT variable, CAST(count(*) AS INT) AS n_bins,
 FROM p GROUP BY variable"""
 
 
-def woe_features(labelled: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
-    """WoE columns of the modelling table for the supplied break list, fitted on it."""
+def fitted_woe(labelled: DataFrame, spark: SparkSession, data_dir: str):
+    """The supplied break list, and the WoE of its bins fitted on the modelling table."""
     bins = supplied_bins(spark, data_dir)
-    lookup = woe.woe_lookup(woe.woe_table(labelled, bins))
-    return woe.woe_apply(labelled, bins, lookup)
+    return bins, woe.woe_lookup(woe.woe_table(labelled, bins))
 
 
 WOE_COLUMNS = [f"{v}_woe" for v in ["Amount", "FraudResult", "Recency", "Frequency", "Monetary", "Stability",
@@ -139,7 +138,7 @@ WOE_COLUMNS = [f"{v}_woe" for v in ["Amount", "FraudResult", "Recency", "Frequen
 def woe_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each binned feature of every labelled transaction replaced by its bin's WoE."""
     labelled = staged_labelled(spark, data_dir)
-    return woe_features(labelled, spark, data_dir).select("TransactionId", *WOE_COLUMNS)
+    return woe.woe_apply(labelled, *fitted_woe(labelled, spark, data_dir)).select("TransactionId", *WOE_COLUMNS)
 
 
 WOE_APPLY_SQL = "WITH " + _BINNED_SQL + """,
@@ -153,13 +152,21 @@ SELECT TransactionId, """ + ", ".join(f'"{c[:-4]}" AS {c}' for c in WOE_COLUMNS)
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model matrix: twelve fixed features and the label ``vd``."""
     labelled = staged_labelled(spark, data_dir)
-    return model_matrix(labelled, woe_features(labelled, spark, data_dir))
+    return model_matrix(labelled, *fitted_woe(labelled, spark, data_dir))
 
 
-def model_matrix(labelled: DataFrame, woe_features: DataFrame) -> DataFrame:
-    """Join raw and WoE features by transaction and keep the model columns."""
-    return labelled.join(woe_features, "TransactionId").select(
-        "TransactionId", *MODEL_FEATURES, F.col("RiskLabel").alias(TARGET))
+def model_matrix(labelled: DataFrame, bins: list, lookup: dict, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The model columns of every labelled transaction, and ``keep``: a projection, no join."""
+    raw = [f for f in MODEL_FEATURES if not f.endswith("_woe")]
+    encoded = woe.woe_apply(labelled, bins, lookup, keep=["TransactionId", *raw, "RiskLabel", *keep])
+    return encoded.select("TransactionId", *MODEL_FEATURES, F.col("RiskLabel").alias(TARGET), *keep)
+
+
+def labelled_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling table with the train/test split of every transaction, written once."""
+    labelled = staged_labelled(spark, data_dir)
+    split = sampling.stratified_split(labelled, seed=SPLIT_SEED).select("TransactionId", "split")
+    return materialize(labelled.join(split, "TransactionId"), "labelled_split")
 
 
 SELECT_FEATURES_SQL = ("WITH w AS (" + WOE_APPLY_SQL + "), " + LABELLED_SQL + """
@@ -253,9 +260,7 @@ def training_frames(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list
     """
     from creditlens.sources.breaks import VariableBins
 
-    labelled = staged_labelled(spark, data_dir)
-    split = sampling.stratified_split(labelled, seed=SPLIT_SEED).select("TransactionId", "split")
-    labelled = materialize(labelled.join(split, "TransactionId"), "labelled_split")
+    labelled = labelled_with_split(spark, data_dir)
     train = labelled.where(F.col("split") == "train")
     numeric = binning.monotonic_breaks(train).where(F.col("bin_no") > 1).collect()
     grouped = binning.categorical_breaks(train).collect()
@@ -269,9 +274,7 @@ def training_frames(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list
         groups.setdefault(r.variable, []).append(list(r.levels))
     fitted += [VariableBins(v, "categorical", groups=g) for v, g in groups.items()]
     lookup = woe.woe_lookup(woe.woe_table(train, fitted))
-    encoded = woe.woe_apply(labelled, fitted, lookup, keep=["TransactionId"])
-    matrix = model_matrix(labelled, encoded).join(split, "TransactionId")
-    return matrix, fitted
+    return model_matrix(labelled, fitted, lookup, keep=("split",)), fitted
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,13 +293,27 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the train and test model matrices partitioned by split; read them back."""
-    labelled = staged_labelled(spark, data_dir)
-    split = sampling.stratified_split(labelled, seed=SPLIT_SEED).select("TransactionId", "split")
-    matrix = model_matrix(labelled, woe_features(labelled, spark, data_dir)).join(split, "TransactionId")
+    labelled = labelled_with_split(spark, data_dir)
+    matrix = model_matrix(labelled, *fitted_woe(labelled, spark, data_dir), keep=("split",))
     path = exports.write_parquet(matrix, os.path.join(fresh_dir(spark, "train_test"), "matrix"), ["split"])
     return spark.read.parquet(path)
 
 
+def split_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train/test split in which all transactions of a customer are on one side."""
+    return sampling.grouped_split(load_labelled_transactions(spark, data_dir), seed=SPLIT_SEED).select(
+        "TransactionId", "CustomerId", "RiskLabel", "split")
+
+
+SPLIT_BY_CUSTOMER_SQL = "WITH " + LABELLED_SQL + """,
+c AS (SELECT DISTINCT CustomerId, RiskLabel FROM labelled),
+o AS (SELECT CustomerId, row_number() OVER (PARTITION BY RiskLabel ORDER BY md5('999:' || CustomerId), CustomerId) - 1 AS pos,
+             count(*) OVER (PARTITION BY RiskLabel) AS n FROM c)
+SELECT TransactionId, CustomerId, RiskLabel,
+       CASE WHEN pos < round_even(CAST(n AS DOUBLE) * CAST(0.7 AS DOUBLE), 0) THEN 'train' ELSE 'test' END AS split
+FROM labelled JOIN o USING (CustomerId)"""
+
+
 def segment_risk_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-risk share and volume per (ProductCategory, ChannelId) segment of
     the labelled transactions; null levels form their own segment."""
