@@ -1,8 +1,8 @@
 """Structured Streaming over uploaded files as they land in a folder.
 
-Each landed Parquet file holds the lines of one upload; with
-``maxFilesPerTrigger=1`` every micro-batch is one complete upload, which is
-scored (or labelled) on its own, as the service scores each upload.
+Each landed Parquet file holds the lines of one upload. A micro-batch takes
+many uploads at once; each is still scored (or labelled) on its own, because
+every step groups by file.
 
 Exactly-once output without deleting anything: each micro-batch writes its
 rows to a new attempt folder ``batch-<id>-<uuid>``. A batch that is re-run
@@ -23,26 +23,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditlens.functions import exact_sum
-from creditlens.session import materialize
+from creditlens.session import DEFAULT_CONF, materialize
 from creditlens.sources import uploads
 from creditlens.sources.breaks import VariableBins
 from creditlens.sources.tables import UPLOAD_ROWS_SCHEMA
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 PREDICTION_KEY = ["file_id", "line_no"]
 LABEL_KEY = ["file_id", "CustomerId"]
 
 
-def upload_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+#: Uploads in one micro-batch, at most.
+FILES_PER_BATCH = 500
+
+
+def upload_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Uploaded lines as a stream, oldest landed file first."""
     return (spark.readStream.schema(UPLOAD_ROWS_SCHEMA)
                  .option("maxFilesPerTrigger", files_per_batch)
+                 .option("recursiveFileLookup", True)
                  .parquet(landing_dir))
 
 
+def write_attempt(rows: DataFrame, output_dir: str, batch_id: int) -> None:
+    """Write one attempt at a batch to a folder of its own."""
+    rows.write.parquet(os.path.join(output_dir, f"batch-{batch_id:09d}-{uuid.uuid4().hex}"))
+
+
 def _attempt_writer(output_dir: str, transform: Callable[[DataFrame], DataFrame]):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.parquet(os.path.join(output_dir, f"batch-{batch_id:09d}-{uuid.uuid4().hex}"))
-    return write
+    return lambda batch, batch_id: write_attempt(transform(batch), output_dir, batch_id)
 
 
 def _run(stream: DataFrame, writer, checkpoint_dir: str, name: str) -> StreamingQuery:
@@ -54,8 +63,8 @@ def _run(stream: DataFrame, writer, checkpoint_dir: str, name: str) -> Streaming
 
 
 def score_uploads(spark: SparkSession, landing_dir: str, bins: list[VariableBins], model_path: str,
-                  output_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Score each landed upload with the saved model, one upload per batch.
+                  output_dir: str, checkpoint_dir: str, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
+    """Score each landed upload with the saved model, each upload on its own.
 
     Invalid lines go to ``output_dir/quarantine`` with their reason, written
     the same attempt-per-batch way as the predictions.
@@ -66,16 +75,15 @@ def score_uploads(spark: SparkSession, landing_dir: str, bins: list[VariableBins
     model = load_model(model_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        attempt = f"batch-{batch_id:09d}-{uuid.uuid4().hex}"
         checked = materialize(uploads.checked_lines(batch), "stream_checked_lines")
-        uploads.quarantine(checked).write.parquet(os.path.join(output_dir, "quarantine", attempt))
-        score_lines(uploads.typed_lines(checked), bins, model).write.parquet(os.path.join(output_dir, attempt))
+        write_attempt(uploads.quarantine(checked), os.path.join(output_dir, "quarantine"), batch_id)
+        write_attempt(score_lines(uploads.typed_lines(checked), bins, model), output_dir, batch_id)
 
-    return _run(upload_stream(spark, landing_dir), write, checkpoint_dir, "score_uploads")
+    return _run(upload_stream(spark, landing_dir, files_per_batch), write, checkpoint_dir, "score_uploads")
 
 
 def label_uploads(spark: SparkSession, landing_dir: str, output_dir: str,
-                  checkpoint_dir: str) -> StreamingQuery:
+                  checkpoint_dir: str, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Recompute RFMS labels of each landed upload's customers, per upload."""
     from creditlens.plans.scoring import file_labels
 
@@ -83,22 +91,23 @@ def label_uploads(spark: SparkSession, landing_dir: str, output_dir: str,
         typed = uploads.typed_lines(uploads.checked_lines(batch))
         return file_labels(uploads.file_transactions(typed))
 
-    return _run(upload_stream(spark, landing_dir), _attempt_writer(output_dir, transform),
+    return _run(upload_stream(spark, landing_dir, files_per_batch), _attempt_writer(output_dir, transform),
                 checkpoint_dir, "label_uploads")
 
 
 def customer_totals(spark: SparkSession, landing_dir: str, output_dir: str,
-                    checkpoint_dir: str) -> StreamingQuery:
+                    checkpoint_dir: str, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Running per-customer totals over all valid uploaded lines.
 
     A TransactionId counts once across all batches (re-uploads and repeated
     deliveries included): the stream drops repeated ids with state kept in
     the checkpoint, then aggregates per customer. Late lines still count, so
-    no watermark discards them; the state grows with the distinct ids, which
-    a RocksDB state store keeps on disk at scale. Every batch writes the full
-    current result (complete mode); the newest attempt is the answer.
+    no watermark discards them; the state grows with the distinct ids, so a
+    RocksDB state store keeps it on disk. Every batch writes only the customers
+    it changed (update mode); a customer's newest row is the answer.
     """
-    lines = upload_stream(spark, landing_dir)
+    spark.conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
+    lines = upload_stream(spark, landing_dir, files_per_batch)
     typed = uploads.typed_lines(lines.withColumn("reason", uploads.rejection_reason()))
     totals = (typed.dropDuplicates(["TransactionId"])
                    .groupBy("CustomerId")
@@ -106,7 +115,7 @@ def customer_totals(spark: SparkSession, landing_dir: str, output_dir: str,
                         exact_sum("Amount").alias("total_amount"),
                         F.max("start_time").alias("last_time")))
     return (totals.writeStream.queryName("customer_totals")
-                  .outputMode("complete")
+                  .outputMode("update")
                   .foreachBatch(_attempt_writer(output_dir, lambda df: df))
                   .option("checkpointLocation", checkpoint_dir)
                   .trigger(availableNow=True)
@@ -119,9 +128,9 @@ def read_once_per_key(spark: SparkSession, output_dir: str, key: list[str]) -> D
 
 
 def read_latest(spark: SparkSession, output_dir: str, key: list[str]) -> DataFrame:
-    """Rows of the newest batch (the full result of a complete-mode query),
-    one per key; the batch id is read from each file's folder name."""
-    rows = spark.read.parquet(os.path.join(output_dir, "batch-*")).withColumn(
-        "_batch", F.regexp_extract(F.input_file_name(), r"batch-([0-9]+)-", 1).cast("long"))
-    newest = rows.agg(F.max("_batch").alias("_batch"))
-    return rows.join(F.broadcast(newest), "_batch").drop("_batch").dropDuplicates(key)
+    """The newest row of every key (the result of an update-mode query); the
+    batch id is read from each file's folder name."""
+    rows = spark.read.parquet(os.path.join(output_dir, "batch-*"))
+    batch = F.regexp_extract(F.input_file_name(), r"batch-([0-9]+)-", 1).cast("long")
+    newest = rows.withColumn("_batch", batch).groupBy(*key).agg(F.max_by(F.struct(*rows.columns), "_batch").alias("_row"))
+    return newest.select("_row.*")
