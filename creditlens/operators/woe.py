@@ -163,31 +163,32 @@ def woe_apply(df: DataFrame, bins: Sequence[VariableBins], lookup: dict[str, dic
     return df.select(*keep, *[e.alias(n) for n, e in cols.items()])
 
 
-def woe_apply_by_join(df: DataFrame, bins: Sequence[VariableBins], table: DataFrame,
-                      keys: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
-    """Like :func:`woe_apply`, for WoE tables too large to hold on the driver
-    (one per uploaded file): bins are joined to the table and folded back to
-    one row per key with a grouped aggregate."""
-    keys, groups = list(keys), list(groups)
-    bins = usable_bins(df, bins)
-    labelled = df.select(*keys, *groups, *[bin_label(vb, F.col(vb.variable)).alias(vb.variable) for vb in bins])
-    return woe_apply_labels_by_join(labelled, [vb.variable for vb in bins], table, keys, groups)
+# Separates a variable name from a level inside one lookup key.
+_KEY_SEP = "\u0001"
 
 
-def woe_apply_labels_by_join(labelled: DataFrame, variables: Sequence[str], table: DataFrame,
-                             keys: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
-    """``{variable}_woe`` per key from bin-label columns and a WoE table; a bin
-    without a fitted WoE gets 0."""
-    keys, groups = list(keys), list(groups)
-    long = labelled.select(*keys, *groups, *variables).unpivot([*keys, *groups], list(variables), "variable", "bin")
-    joined = long.join(table.select(*groups, "variable", "bin", "woe"), [*groups, "variable", "bin"], "left")
-    return joined.groupBy(*keys, *groups).agg(
-        *[F.coalesce(F.max(F.when(F.col("variable") == v, F.col("woe"))), F.lit(0.0)).alias(f"{v}_woe")
-          for v in variables])
+def woe_apply_by_join(df: DataFrame, bins: Sequence[VariableBins], table: DataFrame,
+                      keep: Sequence[str], groups: Sequence[str]) -> DataFrame:
+    """Like :func:`woe_apply`, for one WoE table per group (for example per
+    uploaded file), too many to hold on the driver."""
+    labels = {vb.variable: bin_label(vb, F.col(vb.variable)) for vb in usable_bins(df, bins)}
+    return _woe_of_labels(df, labels, table, keep, groups)
 
 
-# Separates a variable name from a level inside one lookup key.
-_KEY_SEP = "\u0001"
+def woe_apply_labels_by_join(labelled: DataFrame, variables: Sequence[str], table: DataFrame,
+                             keep: Sequence[str], groups: Sequence[str]) -> DataFrame:
+    """``{variable}_woe`` from bin-label columns and one WoE table per group."""
+    return _woe_of_labels(labelled, {v: F.col(v) for v in variables}, table, keep, groups)
+
+
+def _woe_of_labels(df: DataFrame, labels: dict[str, Column], table: DataFrame,
+                   keep: Sequence[str], groups: Sequence[str]) -> DataFrame:
+    """Fold each group's WoE table into one map, join it once and look every
+    bin up; a bin without a fitted WoE gets 0. The bins bound a map's size."""
+    entry = F.struct(F.concat("variable", F.lit(_KEY_SEP), "bin"), "woe")
+    maps = table.groupBy(*groups).agg(F.map_from_entries(F.collect_list(entry)).alias("_woe"))
+    value = lambda v, label: F.coalesce(F.try_element_at(F.col("_woe"), F.concat(F.lit(v + _KEY_SEP), label)), F.lit(0.0))
+    return df.join(maps, list(groups), "left").select(*groups, *keep, *[value(v, label).alias(f"{v}_woe") for v, label in labels.items()])
 
 
 def fitted_bin_labels(df: DataFrame, numeric_bins: DataFrame, level_groups: DataFrame,

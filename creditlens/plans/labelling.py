@@ -21,6 +21,7 @@ from creditlens.plans.common import (
     load_labels,
     load_transactions,
 )
+from creditlens.session import materialize
 
 
 def customer_risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +49,9 @@ FROM tx, latest WHERE CustomerId IS NOT NULL GROUP BY CustomerId"""
 
 def average_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all customers by Monetary in both directions; ties share the mean rank."""
-    measures = rfms_ops.rfms(load_transactions(spark, data_dir, RFMS_INPUT))
+    measures = materialize(rfms_ops.rfms(load_transactions(spark, data_dir, RFMS_INPUT)).select("CustomerId", "Monetary"), "customer_money")
     ranks = ordered.value_ranks(measures, "Monetary")
-    return measures.select("CustomerId", "Monetary").join(
+    return measures.join(
         ranks.select("Monetary", "rank_asc", "rank_desc"), "Monetary").select(
         "CustomerId", "Monetary", "rank_asc", "rank_desc")
 

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from creditlens.operators import profile
 from creditlens.plans.common import TRANSACTIONS_SQL, load_transactions
 from creditlens.session import materialize
-from creditlens.sources.tables import TRANSACTION_COLUMNS, read_table
+from creditlens.sources.tables import TRANSACTION_COLUMNS, read_table, table_path
 from creditlens.sources.transactions import START_TIME, TIME_TEXT, repeated_transactions as repeats
 
 
 def data_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shape of the raw export: each column's position and type, with row counts."""
-    return profile.data_overview(spark, read_table(spark, data_dir, "txn_history"))
+    """Shape of the raw export as stored: each column's position and type, with row counts."""
+    return profile.data_overview(spark, spark.read.parquet(table_path(data_dir, "txn_history")))
 
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:

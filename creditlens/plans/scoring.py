@@ -144,12 +144,13 @@ def upload_matrix(typed: DataFrame, bins: list[VariableBins] | None = None) -> D
                                                      keep=["line_no", "RiskLabel"], groups=["file_id"]),
                                "upload_bin_labels")
         table = woe.woe_table_of_labels(labelled, variables, groups=["file_id"])
-        encoded = woe.woe_apply_labels_by_join(labelled, variables, table, keys=["line_no"], groups=["file_id"])
+        encoded = lines.join(woe.woe_apply_labels_by_join(labelled, variables, table, keep=["line_no"], groups=["file_id"]),
+                             ["file_id", "line_no"])
     else:
+        bins = [b for b in bins if f"{b.variable}_woe" in MODEL_FEATURES]
         table = woe.woe_table(lines, bins, groups=["file_id"])
-        encoded = woe.woe_apply_by_join(lines, bins, table, keys=["line_no"], groups=["file_id"])
-    matrix = lines.join(encoded, ["file_id", "line_no"]).select(
-        *LINE_KEYS, *MODEL_FEATURES, F.col("RiskLabel").alias(TARGET))
+        encoded = woe.woe_apply_by_join(lines, bins, table, keep=[c for c in lines.columns if c != "file_id"], groups=["file_id"])
+    matrix = encoded.select(*LINE_KEYS, *MODEL_FEATURES, F.col("RiskLabel").alias(TARGET))
     return models.model_input(matrix, MODEL_FEATURES)
 
 
@@ -236,8 +237,8 @@ def frozen_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = rfms_ops.label_above(measures.join(scores, ["file_id", "CustomerId"], "left"), threshold)
     lines = (typed.withColumn("PricingStrategy", recode_pricing("PricingStrategy"))
                   .join(labels, ["file_id", "CustomerId"]))
-    encoded = woe.woe_apply(lines, bins, lookup, keep=["file_id", "line_no"])
-    matrix = models.model_input(lines.join(encoded, ["file_id", "line_no"]).select(
+    encoded = woe.woe_apply(lines, bins, lookup, keep=lines.columns)
+    matrix = models.model_input(encoded.select(
         *LINE_KEYS, *MODEL_FEATURES, F.col("RiskLabel").alias(TARGET)), MODEL_FEATURES)
     model = models.load_model(trained_model_path(spark, data_dir))
     return models.predict(model, matrix, LINE_KEYS)
