@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ PRIME, BASE = (1 << 31) - 1, 1_000_003_351 % ((1 << 31) - 1)
 SPAN, KEPT = 16, 64
 
 #: Text bytes that one bucket of neighbouring documents holds, and most buckets there may be.
-BUCKET_BYTES, MOST_BUCKETS = 16 << 20, 10_000
+BUCKET_BYTES, MOST_BUCKETS = 2 << 20, 10_000
 
 
 def reduced(x: np.ndarray) -> np.ndarray:
@@ -153,14 +154,19 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
     cuts = docs.agg(F.percentile_approx(key, [i / buckets for i in range(1, buckets)] or [0.5], 100 * buckets)).first()[0] if buckets > 1 else []
     cuts = sorted({c for c in cuts or [] if c > (lowest or 0)})
 
-    # Every bucket also gets a guest: the first document of the next bucket.
-    bounds = F.array(*[F.lit(c).cast("long") for c in cuts]) if cuts else F.array().cast("array<long>")
-    own = F.size(F.filter(bounds, lambda c: c <= F.col("key")))
-    seat = lambda bucket, guest: F.struct(bucket.cast("int").alias("bucket"), F.lit(guest).alias("guest"))
-    seats = F.array(seat(F.col("own"), False),
-                    F.when(F.array_contains(bounds, F.col("key")), seat(F.col("own") - 1, True)),
+    starts = np.array(cuts, np.int64)
+
+    @F.pandas_udf("int")
+    def bucket_of(keys: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(starts, keys.to_numpy(), "right").astype(np.int32))
+
+    # Every bucket also gets a guest: the first document of the next one, and the last bucket the first of all.
+    seat = lambda bucket, guest: F.struct(bucket.alias("bucket"), F.lit(guest).alias("guest"))
+    own, before = F.col("own"), F.col("before")
+    seats = F.array(seat(own, False), F.when(own > before, seat(before, True)),
                     F.when(F.col("key") == F.lit(lowest), seat(F.lit(len(cuts)), True)))
-    seated = (docs.withColumn("key", key).withColumn("own", own).select("doc_id", "key", "text", F.explode(F.array_compact(seats)).alias("seat"))
+    keyed = docs.withColumn("key", key).withColumns({"own": bucket_of("key"), "before": bucket_of(F.greatest(F.col("key"), F.lit(-(1 << 63) + 1)) - 1)})
+    seated = (keyed.select("doc_id", "key", "text", F.explode(F.array_compact(seats)).alias("seat"))
               .select("seat.*", "key", "doc_id", "text").repartition("bucket").sortWithinPartitions("bucket", "guest", "key", "text"))
 
     names = ["doc_id", "n_chars", "edited_text", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "common_prefix"]
