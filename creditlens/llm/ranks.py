@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows of one key that one task orders together, on average.
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 5_000
 
 
 def running_total(rows: DataFrame, keys: list[str], value: Column, order: list[str], name: str) -> DataFrame:

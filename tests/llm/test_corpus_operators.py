@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 import tokenizers
 
-from creditlens.llm import license_scan, pii, quality, vector_search
+from creditlens.llm import license_scan, pii, quality, ranks, vector_search
 from creditlens.llm.mixing import mix_sources, mixed_texts, permuted, source_targets
 from creditlens.llm.packing import pack_documents, shortest_pack_first
 from creditlens.llm.ranks import running_total
@@ -102,7 +102,8 @@ def test_packing_of_repeats_and_of_nothing(spark, no_docs):
 
 # Mixing
 
-def test_permutations_and_running_totals(spark):
+def test_permutations_and_running_totals(spark, monkeypatch):
+    monkeypatch.setattr(ranks, "BUCKET_ROWS", 30)
     for size in (1, 2, 3, 64, 1000):
         assert sorted(permuted(np.arange(size), size, 3).tolist()) == list(range(size))
     rows = spark.createDataFrame([(i % 2, i, i % 7) for i in range(500)], "k int, i int, v int")
