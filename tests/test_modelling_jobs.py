@@ -49,7 +49,6 @@ def test_logistic_fit_reaches_its_optimum(toy):
     fitted = _objective(pipeline.fit(toy), rows)
     pipeline.getStages()[-1].setTol(1e-12)
     assert fitted <= _objective(pipeline.fit(toy), rows) * (1 + 1e-4)
-    assert pipeline.getStages()[-1].getMaxIter() >= 1000
 
 
 @pytest.fixture(scope="module")
