@@ -52,13 +52,13 @@ def logistic_pipeline(features: Sequence[str], label: str, n_rows: int, c: float
 
     MLlib minimises ``mean(log loss) + regParam * |w|_1``, the same objective
     divided by ``C * n``, so ``regParam = 1 / (C * n)``; features stay unscaled.
-    A fit takes some hundreds of iterations on such features before the
-    tolerance ends it; the iteration limit bounds those that hardly settle.
+    The tolerance ends a fit on well-separated scales; where classes hardly
+    overlap the iteration limit may end it before the weights settle.
     """
     assembler = VectorAssembler(inputCols=list(features), outputCol=FEATURES)
     lr = LogisticRegression(featuresCol=FEATURES, labelCol=label, elasticNetParam=1.0,
                             regParam=1.0 / (c * max(n_rows, 1)), standardization=False,
-                            maxIter=500, tol=1e-6)
+                            maxIter=200, tol=1e-6)
     return Pipeline(stages=[assembler, lr])
 
 
