@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,6 +30,9 @@ from creditlens.session import materialize
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space that ``SPLIT`` keeps in one part, where that is too long for its backtracking: all of a run but what the next word may take.
+LONG_SPACE = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}(?=[^\S\x1c-\x1f]|\Z)")
+
 #: The id after each document.
 END = 0
 
@@ -36,11 +40,25 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 
 
 @lru_cache(maxsize=2)
-def vocabulary(path: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary of a rank file; special tokens in a text are ordinary text."""
+def vocabulary(path: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
+    """The byte-level vocabulary of a rank file: for texts, and for strings to merge without splitting them first.
+
+    Special tokens in a text are ordinary text.
+    """
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    name = os.path.basename(path)
+    return tuple(tiktoken.Encoding(name, pat_str=split, mergeable_ranks=ranks, special_tokens={}) for split in (SPLIT, r"[\s\S]+"))
+
+
+def token_ids(text: str, path: str) -> list[int]:
+    """The ids of a whole text, however long its runs of white space are."""
+    words, whole = vocabulary(path)
+    ids, done = [], 0
+    for space in LONG_SPACE.finditer(text):
+        ids += words.encode_ordinary(text[done:space.start()]) + whole.encode_ordinary(space[0])
+        done = space.end()
+    return ids + words.encode_ordinary(text[done:])
 
 
 def shortest_pack_first(histogram: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
@@ -91,12 +109,11 @@ def cut_documents(docs: DataFrame, capacity: int, vocabulary_file: str, with_ids
                         ("doc_tokens", pa.int64()), ("ids", pa.list_(pa.int32()))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = vocabulary(vocabulary_file).encode_ordinary
         for batch in batches:
             for part in slices(batch, "text"):
                 rows: dict[str, list] = {name: [] for name in schema.names}
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = np.array([*encode(text or ""), END], "<u4")
+                    ids = np.array([*token_ids(text or "", vocabulary_file), END], "<u4")
                     for start in range(0, len(ids), capacity):
                         piece = ids[start:start + capacity]
                         for name, value in zip(schema.names, (doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids),

@@ -15,7 +15,7 @@ import tokenizers
 
 from creditlens.llm import license_scan, pii, quality, ranks, vector_search
 from creditlens.llm.mixing import mix_sources, mixed_texts, permuted, source_targets
-from creditlens.llm.packing import pack_documents, shortest_pack_first
+from creditlens.llm.packing import pack_documents, shortest_pack_first, token_ids
 from creditlens.llm.ranks import running_total
 from creditlens.llm.url_filter import judge_urls
 from tests.llm.conftest import odd_texts, prose
@@ -78,6 +78,15 @@ def test_every_token_lands_once_in_a_gapless_sequence(odd_docs):
     assert max(ends.values()) <= 1024 and sorted(ends) == list(range(len(ends)))
 
 
+def test_long_white_space_gets_the_ids_of_the_tokenizer():
+    folder = os.environ["TOKENIZER_DIR"]
+    reader = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    reader.encode_special_tokens = True
+    spaces = " " * 2_000_000
+    for text in (f"one{spaces}two", spaces, "x\x1c" + " \n\t\u3000\x85" * 30_000 + "\x1d!", f"{spaces[:100_000]}<|endoftext|>{spaces[:100_001]}\n1"):
+        assert token_ids(text, os.path.join(folder, "byte_bpe_50k.tiktoken")) == reader.encode(text, add_special_tokens=False).ids
+
+
 def test_many_pieces_pack_tightly():
     rng = random.Random(5)
     histogram = defaultdict(int)
