@@ -38,9 +38,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document's share in a mix of the sources to their target weights, repeats included."""
-    mixed = mixing.mixed_texts(docs)
-    rest = docs.drop("text", "n_chars").dropDuplicates(["doc_id"])
-    return rest.join(mixed, "doc_id").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return mixing.mixed_texts(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

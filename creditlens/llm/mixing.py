@@ -64,10 +64,10 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most_repeats: i
     return sources.select("source_no", "source", "source_size", F.least(F.col("cap").cast("double"), F.col("rate") * F.col("weight")).alias("target"))
 
 
-def _taken_blocks(docs: DataFrame, weights: tuple[float, ...], most_repeats: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Documents with their source's figures, and which of their words the mix takes how often."""
+def _taken_blocks(docs: DataFrame, weights: tuple[float, ...], most_repeats: int, seed: int, keys: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Documents with their source's figures, and which of their words the mix takes how often; both with the columns ``keys``."""
     spark = docs.sparkSession
-    sizes = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
+    sizes = materialize(docs.select(*keys, F.xxhash64(F.col("text").cast("string")).alias("digest"), F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
                                     F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
     targets = source_targets(sizes, weights, most_repeats)
     rows = sorted(targets.where("source_size > 0").collect())  # one row per source
@@ -92,11 +92,11 @@ def _taken_blocks(docs: DataFrame, weights: tuple[float, ...], most_repeats: int
     drawn = (spark.range(total).mapInArrow(draw, "shard long, slot long, source_no int, block long")
              .groupBy("source_no", "block").agg(F.count("*").alias("copies")))
     known = materialize(sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"]), "sized-documents")
-    placed = running_total(known, ["source_no"], F.col("size"), ["doc_id", "size"], "at").withColumn("end", F.expr("at + size"))
-    spans = (placed.where("size > 0").select("doc_id", "size", "source_no", "at", "end", F.explode(
+    placed = running_total(known, ["source_no"], F.col("size"), ["doc_id", "size", "digest"], "at").withColumn("end", F.expr("at + size"))
+    spans = (placed.where("size > 0").select(*keys, "source_no", "at", "end", F.explode(
         F.expr(f"sequence(at div {BLOCK_WORDS}, (end - 1) div {BLOCK_WORDS})")).alias("block"))
         .join(drawn, ["source_no", "block"])
-        .select("doc_id", "size", "source_no", "at", "copies", F.expr(f"greatest(block * {BLOCK_WORDS} - at, 0)").alias("first"),
+        .select(*keys, "source_no", "at", "copies", F.expr(f"greatest(block * {BLOCK_WORDS} - at, 0)").alias("first"),
                 F.expr(f"least((block + 1) * {BLOCK_WORDS}, end) - at").alias("last")))
     return placed, spans
 
@@ -120,22 +120,24 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_re
 
 
 def mixed_texts(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repeats: int = 3, seed: int = 0) -> DataFrame:
-    """``doc_id, text``: what the mix takes of each document, one row per document it takes anything of.
+    """The rows of ``docs``, with all their columns, whose ``text`` is what the mix takes of it; rows it takes nothing of are left out.
 
     The passages keep their own white space; second and third helpings follow
-    the first, each on a new line. Repeated rows of one document each get what
-    the first of them got. Rows without ``doc_id`` are left out.
+    the first, each on a new line. Repeated rows and rows without ``doc_id`` each
+    have a share of their own, as in ``mix_sources``.
     """
-    _, spans = _taken_blocks(docs.where("doc_id is not null"), weights, most_repeats, seed)
-    wanted = (spans.groupBy("doc_id", "size", "at").agg(F.array_sort(F.collect_list(F.struct("first", "last", "copies"))).alias("spans"))
-              .groupBy("doc_id", "size").agg(F.min_by("spans", "at").alias("spans")))
+    columns = docs.columns
+    # Written once, so that a row keeps its number: neither ids nor texts tell all rows apart.
+    numbered = materialize(docs.withColumn("row_", F.monotonically_increasing_id()), "numbered-documents")
+    _, spans = _taken_blocks(numbered, weights, most_repeats, seed, ("row_",))
+    wanted = spans.groupBy("row_").agg(F.array_sort(F.collect_list(F.struct("first", "last", "copies"))).alias("spans_"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                words, texts = words_of(part.column(1)), []
+                words, texts = words_of(part.column("text")), []
                 data = words.data.tobytes()
-                for low, spans in zip(words.bounds, part.column(2).to_pylist()):
+                for low, spans in zip(words.bounds, part.column("spans_").to_pylist()):
                     passages = []
                     for helping in range(most_repeats):
                         last = None
@@ -148,8 +150,7 @@ def mixed_texts(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_re
                                 passages.append((first, end))
                             last = span["last"]
                     texts.append(b"\n".join(data[a:b] for a, b in passages).decode())
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
+                field = part.schema.field("text")
+                yield part.select(columns).set_column(columns.index("text"), field, pa.array(texts, field.type))
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .withColumn("size", F.regexp_count("text", F.lit(WORD)).cast("long")).join(wanted, ["doc_id", "size"])
-            .select("doc_id", "text", "spans").mapInArrow(cut, "doc_id long, text string"))
+    return numbered.join(wanted, "row_").select(*columns, "spans_").mapInArrow(cut, docs.schema)

@@ -163,6 +163,15 @@ def test_mix_meets_targets_and_repeats_itself(odd_docs, no_docs):
     assert mix_sources(no_docs).collect() == [] == mixed_texts(no_docs).collect()
 
 
+def test_repeated_rows_and_rows_without_id_have_their_share_of_the_mix(spark):
+    texts = [" ".join(f"w{i}.{k}" for k in range(57)) for i in range(60)]
+    rows = [(None if i % 3 == 0 else 7 if i % 3 == 1 else i, text, str(i), "ab"[i % 2]) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = mixed_texts(docs).collect()
+    assert sorted(len(r["text"].split()) for r in mixed) == sorted(r["taken"] for r in mix_sources(docs).collect() if r["taken"])
+    assert all(set(r["text"].split()) <= set(texts[int(r["lang"])].split()) for r in mixed) and any(r["doc_id"] is None for r in mixed)
+
+
 # Personal data. All numbers and addresses are made up for the tests.
 
 SAMPLE = "Call +1 (743) 555-3824 or write to bob.x@mail.example.com. Card 4337 1665 9846 4399, host 10.2.3.4, not 10.2.3.400."
