@@ -163,8 +163,6 @@ def candidates(text: str, base: list[Span]) -> Candidates:
 def find_personal_data(text: str, field: SkipChainField) -> tuple[list[Span], list[Span]]:
     """The pattern matches, and what the field adds to them."""
     base = base_spans(text)
-    if not base:
-        return base, []  # nothing in this text can vouch for another form
     found = candidates(text, base)
     if (found.known >= 0).all():
         return base, []

@@ -204,6 +204,13 @@ def test_field_finds_other_forms_and_leaves_other_numbers(spark):
         assert [found[i]["spans"] for i in (2, 3, 4)] == [[], [], []] and found[3]["text"] is None
 
 
+def test_a_form_is_judged_alike_with_and_without_a_match_in_the_text():
+    shapes = pii.SHAPE_PRIOR.copy()
+    shapes[3, 4] = 5  # a field that has learned to take this form for a phone number
+    alone, beside = "Ask 7435553824 now.", "Ask 7435553824 now." + " word" * 50 + " bob.x@mail.example.com"
+    assert [pii.find_personal_data(text, pii.SkipChainField(shapes))[1] for text in (alone, beside)] == [[(3, 4, 14)]] * 2
+
+
 def test_empty_tables_have_no_personal_data(no_docs):
     assert pii.personal_data(no_docs, pii.train_field(no_docs)).collect() == []
 
