@@ -196,7 +196,7 @@ def train_field(docs: DataFrame, most: int = TRAINING_DOCS, steps: int = 200, ra
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("shape", pa.int32()), ("label", pa.int32()), ("votes", pa.list_(pa.int32()))]))
 
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    chosen = (docs.where("doc_id is not null and text rlike '@|[0-9]{3}' and length(text) < 20000").select("doc_id").distinct()
+    chosen = (docs.where("doc_id is not null and text rlike '@|[0-9]{3}'").select("doc_id").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))  # ids alone meet in one place
     some = docs.join(F.broadcast(chosen), "doc_id").select("text")
     rows = some.mapInArrow(observe, "shape int, label int, votes array<int>").groupBy("shape", "label", "votes").count().collect()

@@ -211,6 +211,11 @@ def test_a_form_is_judged_alike_with_and_without_a_match_in_the_text():
     assert [pii.find_personal_data(text, pii.SkipChainField(shapes))[1] for text in (alone, beside)] == [[(3, 4, 14)]] * 2
 
 
+def test_long_texts_take_part_in_fitting(spark):
+    docs = spark.createDataFrame([(1, f"{SAMPLE} {prose(1, 6000)} Again: (743) 555-3824.")], "doc_id long, text string")
+    assert len(docs.first()["text"]) > 20_000 and not np.array_equal(pii.train_field(docs).shapes, pii.SHAPE_PRIOR)
+
+
 def test_empty_tables_have_no_personal_data(no_docs):
     assert pii.personal_data(no_docs, pii.train_field(no_docs)).collect() == []
 
