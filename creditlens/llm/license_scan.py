@@ -2,8 +2,8 @@
 
 A passage that repeats a known notice compresses far better when the compressor
 already knows that notice. Every candidate passage is compressed with each
-template as raw dictionary; the templates that save most are then compared word
-by word, and the differences decide.
+template as raw dictionary; every template that saves anything is then compared
+word by word, and the differences decide.
 """
 
 from __future__ import annotations
@@ -51,8 +51,8 @@ NEUTRAL = frozenset("a an and any are as at by code document documents file file
 
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
-#: Templates compared word by word per candidate, those that save most; least share of a template's words a notice holds.
-FINALISTS, LEAST_SHARED = 3, 0.75
+#: Least share of a template's words that a notice holds.
+LEAST_SHARED = 0.75
 
 LEVEL = 3
 
@@ -109,10 +109,10 @@ def find_notices(text: str, templates: tuple[tuple[str, str], ...] = TEMPLATES)
         best = None
         for start, end in sorted(_stretches(text, hint, done, reach)):
             saved = savings(text[start:end], templates)
-            for i in sorted(range(len(saved)), key=lambda i: (-saved[i], i))[:FINALISTS]:
+            for i in (i for i, share in enumerate(saved) if share > 0):
                 shared, apart, first, last = wording_difference(text[start:end], templates[i][1])
                 around = start + first <= hint.start() < start + last
-                if around and saved[i] > 0 and shared >= LEAST_SHARED and NEUTRAL.issuperset(apart):
+                if around and shared >= LEAST_SHARED and NEUTRAL.issuperset(apart):
                     notice = {"license": templates[i][0], "start": start + first, "end": start + last, "saving": saved[i], "shared": shared, "differences": apart}
                     best = max(best or ((),), ((shared * (last - first), saved[i], -i), notice), key=lambda found: found[0])
         if best:

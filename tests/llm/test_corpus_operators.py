@@ -292,6 +292,12 @@ def test_search_with_few_or_no_vectors(spark):
 
 # Licenses
 
+def test_notices_with_a_common_opening_are_found():
+    notices = {"the MIT License.": "MIT", "CC BY 4.0.": "CC-BY-4.0", "the Apache License, Version 2.0.": "Apache-2.0"}
+    for rest, name in notices.items():
+        assert [n["license"] for n in license_scan.find_notices(f"This work is licensed under {rest}")] == [name]
+
+
 def test_notices_are_told_apart_by_their_wording(spark, no_docs):
     notices = {"Released under the MIT License.": "MIT", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under CC BY 4.0": "CC-BY-4.0",
                "this document is licensed under the\nGNU General Public License, version 2.": "GPL-2.0", "LICENSED UNDER THE APACHE LICENSE, VERSION 2.0.": "Apache-2.0",
