@@ -91,12 +91,17 @@ def wording_difference(passage: str, wording: str) -> tuple[float, list[str], in
 
 
 def _stretches(text: str, hint: re.Match, done: int, reach: int) -> set[tuple[int, int]]:
-    """What to compare around a hint word: its sentence, its line, and as much as the longest template needs."""
+    """What to compare around a hint word: its sentence, its line, and as much as the longest template needs.
+
+    A notice may be wrapped before its first hint word, so some stretches begin on an earlier line.
+    """
     low, high = max(hint.start() - reach, done), hint.end() + reach
     ends = [text.find(mark, hint.end(), high) for mark in (". ", "\n")]
     starts = [text.rfind(mark, low, hint.start()) + len(mark) for mark in (". ", "\n")]
     line = max(low, starts[1]), high if ends[1] < 0 else ends[1]
-    return {line, (line[0], min(high, len(text))), (max(line[0], starts[0]), line[1] if ends[0] < 0 else min(ends[0], line[1]))}
+    high = min(high, len(text))
+    opening = max(low, starts[0], text.rfind("\n\n", low, hint.start()) + 2)
+    return {line, (low, high), (opening, high), (line[0], high), (max(line[0], starts[0]), line[1] if ends[0] < 0 else min(ends[0], line[1]))}
 
 
 def find_notices(text: str, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> list[dict]:

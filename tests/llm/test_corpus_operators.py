@@ -298,6 +298,13 @@ def test_notices_with_a_common_opening_are_found():
         assert [n["license"] for n in license_scan.find_notices(f"This work is licensed under {rest}")] == [name]
 
 
+def test_a_notice_may_be_wrapped_before_its_first_hint():
+    header = ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+              " * file, You can obtain one at https://mozilla.org/MPL/2.0/. */\n")
+    for text in (header, "import os\n\n" + header + prose(1, 50)):
+        assert [(n["license"], text[n["start"]:n["start"] + 11]) for n in license_scan.find_notices(text)] == [("MPL-2.0", "This Source")]
+
+
 def test_notices_are_told_apart_by_their_wording(spark, no_docs):
     notices = {"Released under the MIT License.": "MIT", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under CC BY 4.0": "CC-BY-4.0",
                "this document is licensed under the\nGNU General Public License, version 2.": "GPL-2.0", "LICENSED UNDER THE APACHE LICENSE, VERSION 2.0.": "Apache-2.0",
