@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm import fingerprints, license_scan, mixing, ngram_join, packing, pii, quality, substring_dedup, url_filter, vector_search
+from creditlens.llm import (
+    bpe, fingerprints, license_scan, mixing, ngram_join, packing, pii, prefix_trie, quality, substring_dedup, url_filter, vector_search, whitening)
 
 #: Host (with its subdomains), path start and verdict of the pages to allow or block.
 URL_RULES = [
@@ -85,3 +90,50 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices in all documents."""
     return license_scan.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the eight leading components of all, each scaled to unit variance.
+
+    ``deviation`` is null where it does not fit a long.
+    """
+    found = whitening.whiten(_table(spark, data_dir, "embeddings"), steps=1024, origin=100_000)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    encoded = bpe.encode_documents(_table(spark, data_dir, "documents")).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), "ids")
+    return bpe.decode_documents(encoded).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def _digest_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One digest per node of its ids, which come in parts and in order; a part is all that is held at a time."""
+    node, digest = None, None
+    for batch in batches:
+        done: dict[str, list] = {"node": [], "ends_sha256": []}
+        for next_node, ids in zip(*(column.to_pylist() for column in batch.columns)):
+            if next_node != node:
+                if digest:
+                    done["node"].append(node)
+                    done["ends_sha256"].append(digest.hexdigest())
+                node, digest = next_node, hashlib.sha256()
+            else:
+                digest.update(b",")
+            digest.update(",".join(map(str, ids)).encode())
+        yield pa.RecordBatch.from_pydict(done, pa.schema([("node", pa.binary()), ("ends_sha256", pa.string())]))
+    if digest:
+        yield pa.RecordBatch.from_pydict({"node": [node], "ends_sha256": [digest.hexdigest()]})
+
+
+def conversation_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every beginning that conversations share, with what sharing it saves and a digest of the conversations that end there."""
+    nodes, ends = prefix_trie.prefix_trie(turns, conversations)
+    digests = (ends.repartition("node").sortWithinPartitions("node", F.col("conv_ids")[0])
+               .mapInArrow(_digest_ends, "node binary, ends_sha256 string"))
+    return nodes.join(digests, "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(b""), 256)).alias("ends_sha256"))
