@@ -28,6 +28,9 @@ from creditlens.llm.words import slices, utf8
 #: Text bytes that share one list of distinct words.
 SLICE_BYTES = 24 << 20
 
+#: Words encoded, and ids put in place, at a time.
+BLOCK = 1 << 18
+
 #: White space beyond ASCII, and characters that some tables count as such. A text is not cut after these.
 WIDE_SPACES = [chr(c) for c in (*range(0x1C, 0x20), 0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200C), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 
@@ -73,6 +76,15 @@ def pieces(path: str) -> pa.Array:
     return pa.array([known.get(i, b"") for i in range(max(known) + 2)], pa.large_binary())
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Small whole numbers, byte by byte of all of them, compressed."""
+    return zstandard.ZstdCompressor(3).compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
 def word_bounds(data: np.ndarray, offsets: np.ndarray, special_tokens: bool = False) -> np.ndarray:
     """Where the words of UTF-8 texts begin, and the end of the last.
 
@@ -110,11 +122,10 @@ def split_words(batches: Iterator[pa.RecordBatch], special_tokens: bool) -> Iter
             places = words.indices.to_numpy().astype(np.uint32)
             # Words are listed as they first occur, so a first occurrence needs no place.
             new = np.diff(np.maximum.accumulate(places.astype(np.int64)), prepend=-1) > 0
-            planes = np.where(new, 0, places + 1).astype("<u4").view(np.uint8).reshape(-1, 4).T
             yield pa.RecordBatch.from_arrays([
                 pa.array([xxhash.xxh64_intdigest(data, made) >> 1]), pa.array([part.column(0)], pa.list_(pa.int64())),
                 pa.array([np.diff(np.searchsorted(bounds, offsets))], pa.list_(pa.int64())),
-                pa.array([zstandard.ZstdCompressor(3).compress(planes.tobytes())], pa.binary()),
+                pa.array([packed(np.where(new, 0, places + 1))], pa.binary()),
                 pa.array([words.dictionary.cast(pa.string())], pa.list_(pa.string())),
             ], ["slice", "doc_ids", "sizes", "places", "words"])
             made += 1
@@ -122,23 +133,24 @@ def split_words(batches: Iterator[pa.RecordBatch], special_tokens: bool) -> Iter
 
 def join_ids(texts: pa.Table, words: pa.Table) -> pa.Table:
     """The ids of every document of one slice, from those of its distinct words."""
-    if texts.num_rows != 1:
-        raise RuntimeError("the documents changed while they were read: write them as a table first")
-    row = {name: texts[name][0].as_py() for name in ("sizes", "places")}
-    places = np.frombuffer(zstandard.ZstdDecompressor().decompress(row["places"]), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+    places = unpacked(texts["places"][0].as_py()) if texts.num_rows == 1 else np.zeros(0, np.int32)
     new = places == 0
-    places = np.where(new, np.cumsum(new), places) - 1
-    if words.num_rows != new.sum():
+    places = np.where(new, np.cumsum(new, dtype=np.int32), places) - 1
+    empty = np.zeros(0, np.int32)
+    found, sizes, ids = (np.concatenate([empty, *map(unpacked, words[name].to_pylist())]) for name in ("places", "sizes", "ids"))
+    if texts.num_rows != 1 or len(found) != new.sum():
         raise RuntimeError("the documents changed while they were read: write them as a table first")
-    packed = words.sort_by("place")["ids"].combine_chunks()
-    starts = packed.buffers()[1]
-    starts = np.frombuffer(starts, np.int32)[packed.offset:packed.offset + len(packed) + 1].astype(np.int64) // 4 if starts else np.zeros(1, np.int64)
-    ids = np.frombuffer(packed.buffers()[2] or b"", "<i4")
-    sizes = np.diff(starts)[places]
-    ends = np.concatenate([[0], np.cumsum(sizes)])
-    ids = ids[np.repeat(starts[:-1][places] - ends[:-1], sizes) + np.arange(ends[-1])]
-    documents = ends[np.concatenate([[0], np.cumsum(row["sizes"])]).astype(np.int64)]
-    return pa.table({"doc_id": texts["doc_ids"].combine_chunks().flatten(), "ids": pa.ListArray.from_arrays(pa.array(documents, pa.int32()), pa.array(ids, pa.int32()))})
+    size, start = np.zeros(len(found), np.int32), np.zeros(len(found), np.int64)
+    size[found], start[found] = sizes, np.cumsum(sizes) - sizes
+    parts, ends = [], [np.zeros(1, np.int64)]
+    for first in range(0, len(places), BLOCK):
+        block = places[first:first + BLOCK]
+        after = np.cumsum(size[block], dtype=np.int64)
+        parts.append(ids[np.repeat(start[block] - after + size[block], size[block]) + np.arange(after[-1])])
+        ends.append(after + ends[-1][-1])
+    documents = np.concatenate(ends)[np.concatenate([[0], np.cumsum(texts["sizes"][0].as_py())]).astype(np.int64)]
+    lists = pa.ListArray.from_arrays(pa.array(documents, pa.int32()), pa.array(np.concatenate([empty, *parts])))
+    return pa.table({"doc_id": texts["doc_ids"].combine_chunks().flatten(), "ids": lists})
 
 
 def encode_documents(docs: DataFrame, vocabulary_file: str | None = None, special_tokens: bool = False) -> DataFrame:
@@ -159,25 +171,49 @@ def encode_documents(docs: DataFrame, vocabulary_file: str | None = None, specia
     """
     path = vocabulary_path(vocabulary_file)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, last_ids = None, b""
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        waiting: list[pa.RecordBatch] = []
         for batch in batches:
-            words = batch.column(2).dictionary_encode()
-            distinct = words.dictionary.to_pylist()
-            known = [last_ids] if distinct and distinct[0] == last else []
-            found = tokenizer(path, special_tokens).encode_batch_fast(distinct[len(known):], add_special_tokens=False)
-            ids = known + [np.array(word.ids, "<i4").tobytes() for word in found]
-            if ids:
-                last, last_ids = distinct[-1], ids[-1]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.binary()).take(words.indices)], ["found_in", "place", "ids"])
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= BLOCK:
+                yield pa.Table.from_batches(waiting)
+                waiting = []
+        if waiting:
+            yield pa.Table.from_batches(waiting)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in gathered(batches):
+            words = rows["word"].combine_chunks().dictionary_encode()
+            found = [word.ids for word in tokenizer(path, special_tokens).encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
+            ids = pa.array(found, pa.list_(pa.int32())).take(words.indices)
+            # What goes back to one slice goes in one row.
+            order = rows.select(["found_in"]).append_column("row", pa.array(np.arange(len(rows)))).sort_by("found_in")["row"].to_numpy()
+            slice_of, places = rows["found_in"].to_numpy()[order], rows["place"].to_numpy()[order]
+            starts = np.concatenate([[0], np.flatnonzero(np.diff(slice_of)) + 1]) if len(order) else order
+            parts = [(slice_of[a], places[a:b], ids.take(pa.array(order[a:b]))) for a, b in zip(starts, [*starts[1:], len(order)])]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([number for number, _, _ in parts], pa.int64()), pa.array([packed(part) for _, part, _ in parts], pa.binary()),
+                pa.array([packed(pc.list_value_length(part).to_numpy()) for _, _, part in parts], pa.binary()),
+                pa.array([packed(part.flatten().to_numpy()) for _, _, part in parts], pa.binary())], ["found_in", "places", "sizes", "ids"])
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = docs.mapInArrow(lambda batches: split_words(batches, special_tokens), "slice long, doc_ids array<long>, sizes array<long>, places binary, words array<string>")
     words = texts.select(F.col("slice").alias("found_in"), F.posexplode("words").alias("place", "word"))
-    found = words.repartition("word").sortWithinPartitions("word").mapInArrow(encode, "found_in long, place int, ids binary")
+    found = words.repartition("word").sortWithinPartitions("word").mapInArrow(encode, "found_in long, places binary, sizes binary, ids binary")
     return texts.drop("words").groupBy("slice").cogroup(found.groupBy("found_in")).applyInArrow(join_ids, "doc_id long, ids array<int>")
 
 
+def with_text(batch: pa.RecordBatch, table: pa.Array) -> pa.RecordBatch:
+    """Join the ids in the last column to their pieces, and replace them by the text that these make."""
+    lists = batch.column(batch.num_columns - 1)
+    ids = lists.flatten().to_numpy(zero_copy_only=False)
+    found = table.take(pa.array(np.where((ids >= 0) & (ids < len(table)), ids, len(table) - 1).astype(np.int32)))
+    ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())])
+    places, data = np.frombuffer(found.buffers()[1], np.int64)[ends], found.buffers()[2].to_pybytes()
+    texts = [data[a:b].decode("utf-8", "replace") if valid else None for a, b, valid in zip(places, places[1:], lists.is_valid().to_pylist())]
+    return pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], [*batch.schema.names[:-1], "text"])
+
+
 def decode_documents(encoded: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
     """Replace the column ``ids`` by ``text``, what the ids stand for.
 
@@ -192,16 +228,11 @@ def decode_documents(encoded: DataFrame, vocabulary_file: str | None = None) ->
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pieces(path)
         for batch in batches:
-            lists = batch.column(batch.num_columns - 1)
-            ids = lists.flatten().to_numpy(zero_copy_only=False)
-            known = np.where((ids >= 0) & (ids < len(table)), ids, len(table) - 1).astype(np.int64)
-            ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())])
-            found = table.take(pa.array(known))
-            places = np.frombuffer(found.buffers()[1], np.int64)[ends]
-            joined = found.buffers()[2].to_pybytes()
-            texts = [joined[a:b].decode("utf-8", "replace") if valid else None
-                     for a, b, valid in zip(places, places[1:], lists.is_valid().to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], [*batch.schema.names[:-1], "text"])
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(batch.column(batch.num_columns - 1)), 0).to_numpy())
+            cuts = np.searchsorted(ends, np.arange(4 * BLOCK, ends.max(initial=0), 4 * BLOCK)) + 1
+            cuts = np.unique([0, *cuts, batch.num_rows])
+            for first, last in zip(cuts, cuts[1:]):
+                yield with_text(batch.slice(first, last - first), table)
 
     fields = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in kept)
     return encoded.select(*[F.col(f"`{field.name}`") for field in kept], "ids").mapInArrow(decode, f"{fields}{', ' * bool(kept)}text string")
