@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from creditlens.llm.words import slices, utf8
 
 #: Text bytes that share one list of distinct words.
-SLICE_BYTES = 24 << 20
+SLICE_BYTES = 16 << 20
 
 #: Words encoded, and ids put in place, at a time.
 BLOCK = 1 << 18
@@ -118,15 +118,15 @@ def split_words(batches: Iterator[pa.RecordBatch], special_tokens: bool) -> Iter
         for part in slices(batch, "text", SLICE_BYTES):
             data, offsets = utf8(part.column(1))
             bounds = word_bounds(data, offsets, special_tokens)
-            words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
-            places = words.indices.to_numpy().astype(np.uint32)
+            words = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)).dictionary_encode()
+            places = words.indices.to_numpy()
             # Words are listed as they first occur, so a first occurrence needs no place.
-            new = np.diff(np.maximum.accumulate(places.astype(np.int64)), prepend=-1) > 0
+            new = np.diff(np.maximum.accumulate(places), prepend=np.int32(-1)) > 0
             yield pa.RecordBatch.from_arrays([
                 pa.array([xxhash.xxh64_intdigest(data, made) >> 1]), pa.array([part.column(0)], pa.list_(pa.int64())),
                 pa.array([np.diff(np.searchsorted(bounds, offsets))], pa.list_(pa.int64())),
                 pa.array([packed(np.where(new, 0, places + 1))], pa.binary()),
-                pa.array([words.dictionary.cast(pa.string())], pa.list_(pa.string())),
+                pa.array([words.dictionary], pa.list_(pa.string())),
             ], ["slice", "doc_ids", "sizes", "places", "words"])
             made += 1
 
@@ -173,7 +173,7 @@ def encode_documents(docs: DataFrame, vocabulary_file: str | None = None, specia
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         waiting: list[pa.RecordBatch] = []
-        for batch in batches:
+        for batch in filter(len, batches):
             waiting.append(batch)
             if sum(map(len, waiting)) >= BLOCK:
                 yield pa.Table.from_batches(waiting)
@@ -182,10 +182,12 @@ def encode_documents(docs: DataFrame, vocabulary_file: str | None = None, specia
             yield pa.Table.from_batches(waiting)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode_words = tokenizer(path, special_tokens).encode_batch_fast
         for rows in gathered(batches):
             words = rows["word"].combine_chunks().dictionary_encode()
-            found = [word.ids for word in tokenizer(path, special_tokens).encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
-            ids = pa.array(found, pa.list_(pa.int32())).take(words.indices)
+            encoded = [pa.array([word.ids for word in encode_words(words.dictionary.slice(first, 4096).to_pylist(), add_special_tokens=False)], pa.list_(pa.int32()))
+                       for first in range(0, len(words.dictionary), 4096)]
+            ids = pa.concat_arrays(encoded).take(words.indices)
             # What goes back to one slice goes in one row.
             order = rows.select(["found_in"]).append_column("row", pa.array(np.arange(len(rows)))).sort_by("found_in")["row"].to_numpy()
             slice_of, places = rows["found_in"].to_numpy()[order], rows["place"].to_numpy()[order]
