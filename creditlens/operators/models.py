@@ -1,9 +1,9 @@
-"""Model fitting, prediction, search and persistence with Spark MLlib.
+"""Model fitting, prediction, search and persistence as Spark ML pipelines.
 
-Fitting is distributed by MLlib itself: logistic regression aggregates
-gradients over the partitions (OWL-QN for the L1 penalty), and random
-forests grow all trees level by level from per-partition split statistics.
-Only model parameters reach the driver.
+Fitting is distributed: logistic regression adds up derivatives over the
+partitions (:mod:`creditlens.operators.logistic`), and random forests grow all
+trees level by level from per-partition split statistics. Only model parameters
+reach the driver.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import time
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -23,6 +23,8 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditlens.operators.logistic import SparseLogisticRegression
+
 FEATURES = "features"
 
 # The forest search grid: depth, minimum leaf size and features per split.
@@ -47,19 +49,10 @@ def require_two_classes(df: DataFrame, label: str) -> None:
         raise ValueError(f"cannot fit a classifier: '{label}' has {classes} distinct value(s) in the training rows")
 
 
-def logistic_pipeline(features: Sequence[str], label: str, n_rows: int, c: float = 0.9) -> Pipeline:
-    """L1 logistic regression with penalty ``|w|_1 + C * sum(log loss)``.
-
-    MLlib minimises ``mean(log loss) + regParam * |w|_1``, the same objective
-    divided by ``C * n``, so ``regParam = 1 / (C * n)``; features stay unscaled.
-    The tolerance ends a fit on well-separated scales; where classes hardly
-    overlap the iteration limit may end it before the weights settle.
-    """
+def logistic_pipeline(features: Sequence[str], label: str, c: float = 0.9) -> Pipeline:
+    """L1 logistic regression: least ``|w|_1 + C * sum(log loss)``, features unscaled."""
     assembler = VectorAssembler(inputCols=list(features), outputCol=FEATURES)
-    lr = LogisticRegression(featuresCol=FEATURES, labelCol=label, elasticNetParam=1.0,
-                            regParam=1.0 / (c * max(n_rows, 1)), standardization=False,
-                            maxIter=200, tol=1e-6)
-    return Pipeline(stages=[assembler, lr])
+    return Pipeline(stages=[assembler, SparseLogisticRegression(featuresCol=FEATURES, labelCol=label, c=c)])
 
 
 def forest_pipeline(features: Sequence[str], label: str, trees: int = 200, depth: int = 5, min_leaf: int = 5,

@@ -18,6 +18,7 @@ from creditlens.plans import scorecard
 from creditlens.plans.scorecard import MODEL_FEATURES, SPLIT_SEED, TARGET
 from creditlens.session import fresh_dir, list_names, materialize, work_root
 from creditlens.sources.breaks import load_saved_bins, save_bins
+from creditlens.sources.tables import read_table
 
 FOLD_SEED = 42
 LOGISTIC_PREFIX = "logistic_regression_model"
@@ -44,53 +45,78 @@ def models_dir(spark: SparkSession, data_dir: str | None = None) -> str:
 def _fit_logistic(matrix: DataFrame, features: list[str] = MODEL_FEATURES):
     train = matrix.where(F.col("split") == "train")
     models.require_two_classes(train, TARGET)
-    return models.logistic_pipeline(features, TARGET, train.count()).fit(models.sized_for_fitting(train, [*features, TARGET]))
+    return models.logistic_pipeline(features, TARGET).fit(models.sized_for_fitting(train, [*features, TARGET]))
 
 
-def _logistic_predictions(spark: SparkSession, data_dir: str):
-    """Fit the logistic model, save it for the scoring jobs, and predict every row."""
+def inputs_key(spark: SparkSession, data_dir: str) -> str:
+    """A fingerprint of all rows that the model matrix is made from, in any order."""
+    sums = []
+    for name in ("txn_history", "bin_breaks"):
+        rows = read_table(spark, data_dir, name)
+        sums += rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    return hashlib.sha1(":".join(map(str, sums)).encode()).hexdigest()[:16]
+
+
+def predictions_dir(spark: SparkSession, data_dir: str, key: str) -> str:
+    """Where the predictions of models fitted on exactly these inputs are kept."""
+    return os.path.join(models_dir(spark, data_dir), "predictions", key)
+
+
+def fit_and_predict(spark: SparkSession, data_dir: str) -> str:
+    """Fit the logistic model, save it for the scoring jobs and keep its
+    probability for every row; returns the name they share."""
+    key = inputs_key(spark, data_dir)
     matrix = model_matrix_with_split(spark, data_dir)
     model = _fit_logistic(matrix)
-    path = models.save_model(model, models_dir(spark, data_dir), LOGISTIC_PREFIX)
+    name = os.path.basename(models.save_model(model, models_dir(spark, data_dir), LOGISTIC_PREFIX))
     preds = models.predict(model, matrix, ["TransactionId", "split", F.col(TARGET).cast("int").alias(TARGET)])
-    return materialize(preds, "logistic_predictions"), model, path
+    preds.write.parquet(os.path.join(predictions_dir(spark, data_dir, key), name))
+    return name
+
+
+def fitted_once(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """Predictions and path of the newest logistic model fitted on exactly the
+    present inputs; one is fitted first when there is none."""
+    folder = predictions_dir(spark, data_dir, inputs_key(spark, data_dir))
+    written = [name for name in list_names(spark, folder) if "_SUCCESS" in list_names(spark, os.path.join(folder, name))]
+    name = models.newest_model(written, LOGISTIC_PREFIX) or fit_and_predict(spark, data_dir)
+    return spark.read.parquet(os.path.join(folder, name)), os.path.join(models_dir(spark, data_dir), name)
+
+
+def _fresh_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    fit_and_predict(spark, data_dir)
+    return fitted_once(spark, data_dir)[0]
 
 
 def logistic_l1(spark: SparkSession, data_dir: str) -> DataFrame:
     """L1 logistic regression fitted on train; class-1 probability for every row."""
-    preds, _, _ = _logistic_predictions(spark, data_dir)
-    return preds.select("TransactionId", "split", TARGET, "probability", "prediction")
+    return _fresh_predictions(spark, data_dir).select("TransactionId", "split", TARGET, "probability", "prediction")
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight of each feature in the fitted logistic regression, and its intercept."""
-    model = _fit_logistic(model_matrix_with_split(spark, data_dir))
-    rows = models.coefficients(model, MODEL_FEATURES)
+    rows = models.coefficients(models.load_model(fitted_once(spark, data_dir)[1]), MODEL_FEATURES)
     return spark.createDataFrame([(f, w, w == 0.0) for f, w in rows],
                                  "feature string, weight double, is_zero boolean")
 
 
 def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    preds, _, _ = _logistic_predictions(spark, data_dir)
-    return preds.where(F.col("split") == "test")
+    return fitted_once(spark, data_dir)[0].where(F.col("split") == "test")
 
 
 def ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kolmogorov-Smirnov separation of the logistic probabilities, per split."""
-    preds, _, _ = _logistic_predictions(spark, data_dir)
-    return metrics.ks_statistic(preds)
+    return metrics.ks_statistic(fitted_once(spark, data_dir)[0])
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC points of the logistic probabilities, one per distinct probability and split."""
-    preds, _, _ = _logistic_predictions(spark, data_dir)
-    return metrics.roc_curve(preds)
+    return metrics.roc_curve(fitted_once(spark, data_dir)[0])
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC and Gini of the logistic probabilities, per split."""
-    preds, _, _ = _logistic_predictions(spark, data_dir)
-    return metrics.roc_auc(preds)
+    return metrics.roc_auc(fitted_once(spark, data_dir)[0])
 
 
 def accuracy_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +137,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic regression on train, save it under a timestamped name,
     keep per-row probabilities and report train and test quality."""
-    preds, _, folder = _logistic_predictions(spark, data_dir)
-    preds.write.parquet(os.path.join(folder + "-predictions"))
-    return metrics.quality_report(preds)
+    return metrics.quality_report(_fresh_predictions(spark, data_dir))
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,19 +36,21 @@ def test_names_for_features_per_split():
     assert [models.features_per_split(n, 100) for n in ("sqrt", "log2")] == [10, 7]
 
 
-def _objective(model, rows, c=0.9):
-    lr = model.stages[-1]
-    x = np.array([[r.a, r.b, r.c, r.d] for r in rows]) @ lr.coefficients.toArray() + lr.intercept
-    sign = np.array([2 * r.vd - 1 for r in rows])
-    return np.abs(lr.coefficients.toArray()).sum() + c * np.logaddexp(0, -sign * x).sum()
-
-
-def test_logistic_fit_reaches_its_optimum(toy):
-    names, rows = ["a", "b", "c", "d"], toy.collect()
-    pipeline = models.logistic_pipeline(names, "vd", len(rows))
-    fitted = _objective(pipeline.fit(toy), rows)
-    pipeline.getStages()[-1].setTol(1e-12)
-    assert fitted <= _objective(pipeline.fit(toy), rows) * (1 + 1e-4)
+def test_logistic_fit_reaches_its_optimum(spark, small_dir):
+    preds, path = modelling.fitted_once(spark, small_dir)
+    lr = models.load_model(path).stages[-1]
+    loss = preds.where("split = 'train'").selectExpr("sum(-ln(if(vd = 1, probability, 1 - probability)))").first()[0]
+    assert sum(map(abs, lr.coefficients)) + 0.9 * loss <= 0.945
+
+
+def test_reports_on_the_same_inputs_fit_one_model(spark, small_dir, monkeypatch):
+    modelling.fitted_once(spark, small_dir)
+    monkeypatch.setattr(modelling, "_fit_logistic", None)
+    matrix = {(r.actual, r.predicted): r.n for r in modelling.confusion_matrix(spark, small_dir).collect()}
+    right = (matrix[0, 0] + matrix[1, 1]) / sum(matrix.values())
+    assert modelling.accuracy_auc(spark, small_dir).first().accuracy == pytest.approx(right)
+    weights = {r.feature: (r.weight, r.is_zero) for r in modelling.logistic_coefficients(spark, small_dir).collect()}
+    assert set(weights) == {*scorecard.MODEL_FEATURES, "(intercept)"} and all(zero == (weight == 0) for weight, zero in weights.values())
 
 
 @pytest.fixture(scope="module")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 
+import numpy as np
 import pytest
 
 from creditlens.operators import models
@@ -24,7 +25,7 @@ def matrix(spark):
 
 
 def test_coefficients_reproduce_probabilities(matrix):
-    model = models.logistic_pipeline(FEATURES, "vd", matrix.count()).fit(matrix)
+    model = models.logistic_pipeline(FEATURES, "vd").fit(matrix)
     coefs = dict(models.coefficients(model, FEATURES))
     preds = models.predict(model, matrix, ["x1", "x2"]).collect()
     for r in preds[:50]:
@@ -41,7 +42,7 @@ def test_forest_importances_sum_to_one(matrix):
 
 
 def test_save_and_load_keep_predictions(spark, matrix, tmp_path):
-    model = models.logistic_pipeline(FEATURES, "vd", matrix.count()).fit(matrix)
+    model = models.logistic_pipeline(FEATURES, "vd").fit(matrix)
     path = models.save_model(model, str(tmp_path), "logistic_regression_model")
     name = os.path.basename(path)
     assert models.saved_at(name, "logistic_regression_model") is not None
@@ -62,3 +63,20 @@ def test_one_label_value_is_a_clear_error(spark):
     df = spark.createDataFrame([(1.0, 0), (2.0, 0)], "x1 double, vd int")
     with pytest.raises(ValueError, match="distinct value"):
         models.require_two_classes(df, "vd")
+
+
+def test_fit_reaches_the_optimum_where_scales_differ_and_classes_hardly_overlap(spark):
+    rng = np.random.default_rng(5)
+    latent = rng.standard_normal(3000)
+    x = np.column_stack([1e6 * latent, 1e6 * latent + 1e3 * rng.standard_normal(3000), np.exp(4 * rng.standard_normal(3000)), np.full(3000, 7.0), np.round(latent, 1)])
+    y = (latent + 0.01 * rng.standard_normal(3000) > 0.3).astype(float)
+    names = ["a", "b", "c", "d", "e"]
+    rows = spark.createDataFrame([(*map(float, row), int(label)) for row, label in zip(x, y)], ", ".join(f"{n} double" for n in names) + ", vd int")
+    fitted = models.logistic_pipeline(names, "vd").fit(rows.repartition(3)).stages[-1]
+    weights = np.array(fitted.coefficients)
+    high = 1 / (1 + np.exp(-(x @ weights + fitted.intercept)))
+    # At the optimum each slope balances the penalty, or stays below it where the weight is 0.
+    slopes, size = 0.9 * x.T @ (high - y), np.abs(x).max(axis=0)
+    assert abs((high - y).sum()) < 1e-2
+    for slope, weight, top in zip(slopes, weights, size):
+        assert abs(slope + np.sign(weight)) < 1e-2 * max(1, top / 1e3) if weight else abs(slope) < 1 + 1e-2 * max(1, top)
