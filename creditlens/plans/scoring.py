@@ -10,16 +10,17 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.functions import recode_pricing
-from creditlens.operators import binning, models, woe
+from creditlens.operators import binning, frozen, models, woe
 from creditlens.operators import rfms as rfms_ops
-from creditlens.plans import modelling, scorecard
-from creditlens.plans.common import RFMS_INPUT, load_transactions
+from creditlens.plans import modelling
+from creditlens.plans.common import LABELLED_INPUT, load_transactions
 from creditlens.plans.scorecard import MODEL_FEATURES, TARGET, supplied_bins
-from creditlens.session import fresh_dir, materialize
+from creditlens.session import fresh_dir, list_names, materialize
 from creditlens.sources import uploads
 from creditlens.sources.breaks import VariableBins
 from creditlens.sources.tables import read_table
@@ -210,35 +211,41 @@ def upload_predictions_reply(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction_reply(read_table(spark, data_dir, "upload_files"), preds, uploads.quarantine(checked))
 
 
+FROZEN_PREFIX = "frozen_scoring_model"
+
+
+def train_frozen_pipeline(spark: SparkSession, data_dir: str) -> str:
+    """Save all that scoring needs from the history as one pipeline: how its
+    customers were ranked, its weights of evidence and the logistic model."""
+    tx = materialize(load_transactions(spark, data_dir, LABELLED_INPUT), "transactions")
+    labeller = frozen.RiskLabeller().fit(tx)
+    labelled = rfms_ops.labelled_transactions(tx, labeller.labels)
+    encoder = frozen.ScorecardEncoder(supplied_bins(spark, data_dir), MODEL_FEATURES).fit(labelled)
+    model = models.load_model(trained_model_path(spark, data_dir))
+    return models.save_model(PipelineModel([labeller, encoder, model]), os.path.join(modelling.models_dir(spark, data_dir), "frozen"), FROZEN_PREFIX)
+
+
+def frozen_pipeline_path(spark: SparkSession, data_dir: str) -> str:
+    """The newest frozen scoring pipeline of this data folder (trained and saved if missing)."""
+    folder = os.path.join(modelling.models_dir(spark, data_dir), "frozen")
+    name = models.newest_model(list_names(spark, folder), FROZEN_PREFIX)
+    return os.path.join(folder, name) if name else train_frozen_pipeline(spark, data_dir)
+
+
+def score_with_frozen_pipeline(path: str, lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Score typed lines with a saved pipeline alone, as of the time their files were received."""
+    received = files.select("file_id", F.convert_timezone(None, F.lit("UTC"), F.col("received_at").cast("timestamp_ntz")).alias("as_of"))
+    return models.predict(models.load_model(path, lines.sparkSession), lines.join(received, "file_id"), LINE_KEYS)
+
+
 def frozen_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score uploaded lines against the history instead of against their file.
 
     Each customer's RFMS measures come from its own file, as of the moment the
-    file was received, but ranks are taken against the history's customers, the
-    label threshold is the history's median score, and WoE values are the
-    history's, so a line's score does not depend on the other customers of
-    its upload. The saved logistic model scores the twelve features.
+    file was received, but ranks, the label threshold and weights of evidence are
+    the history's, so a line's score does not depend on the other customers of
+    its upload. All of that comes from one saved pipeline, so the cost follows
+    the uploads, not the history.
     """
-    history = scorecard.staged_labelled(spark, data_dir)
-    measures_hist = rfms_ops.customer_labels(
-        load_transactions(spark, data_dir, RFMS_INPUT))
-    population = materialize(rfms_ops.rank_distribution(measures_hist), "rank_distribution")
-    threshold = rfms_ops.exact_quantiles(measures_hist, "RiskScore", [0.5])
-    bins = supplied_bins(spark, data_dir)
-    lookup = woe.woe_lookup(woe.woe_table(history, bins))
-
-    typed = uploads.typed_lines(_checked(spark, data_dir))
-    tx = uploads.file_transactions(typed)
-    received = read_table(spark, data_dir, "upload_files").select(
-        "file_id", F.convert_timezone(None, F.lit("UTC"), F.col("received_at").cast("timestamp_ntz")).alias("as_of"))
-    measures = materialize(rfms_ops.rfms(tx, groups=["file_id"], as_of=received).withColumn(
-        "Stability", F.round("Stability", rfms_ops.STABILITY_DECIMALS)), "upload_measures")
-    scores = rfms_ops.frozen_risk_scores(measures, population, groups=["file_id"])
-    labels = rfms_ops.label_above(measures.join(scores, ["file_id", "CustomerId"], "left"), threshold)
-    lines = (typed.withColumn("PricingStrategy", recode_pricing("PricingStrategy"))
-                  .join(labels, ["file_id", "CustomerId"]))
-    encoded = woe.woe_apply(lines, bins, lookup, keep=lines.columns)
-    matrix = models.model_input(encoded.select(
-        *LINE_KEYS, *MODEL_FEATURES, F.col("RiskLabel").alias(TARGET)), MODEL_FEATURES)
-    model = models.load_model(trained_model_path(spark, data_dir))
-    return models.predict(model, matrix, LINE_KEYS)
+    path = frozen_pipeline_path(spark, data_dir)
+    return score_with_frozen_pipeline(path, uploads.typed_lines(_checked(spark, data_dir)), read_table(spark, data_dir, "upload_files"))

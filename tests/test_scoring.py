@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
 from creditlens.plans import scoring
+from creditlens.sources import uploads
 from tests.conftest import assert_matches_sql, duck_for
 
 CASES = [
@@ -72,3 +75,14 @@ def test_frozen_batch_score_one_row_per_valid_line(spark, small_dir):
     rows = preds.collect()
     assert len(rows) == n_valid
     assert all(0.0 <= r.probability <= 1.0 and r.prediction in (0, 1) for r in rows)
+
+
+def test_a_saved_pipeline_scores_without_the_history(spark, small_dir, tmp_path):
+    """A fresh session that sees the saved folder and the upload, but no history, gives the same scores."""
+    expected = {(r.file_id, r.line_no): r.probability for r in scoring.frozen_batch_score(spark, small_dir).collect()}
+    shutil.copytree(scoring.frozen_pipeline_path(spark, small_dir), tmp_path / "pipeline")
+    fresh = spark.newSession()
+    read = lambda name: fresh.read.parquet(f"{small_dir}/{name}.parquet")
+    lines = uploads.typed_lines(uploads.checked_lines(read("upload_rows")))
+    found = scoring.score_with_frozen_pipeline(str(tmp_path / "pipeline"), lines, read("upload_files"))
+    assert {(r.file_id, r.line_no): r.probability for r in found.collect()} == expected
