@@ -5,8 +5,9 @@ Monotone breaks (numeric variables)
     2. Adjacent values are pooled until the rate ``e/n`` strictly rises with
        the value (pool-adjacent-violators). Pooling each range bucket of
        values and then pooling the surviving blocks gives the same blocks as
-       one pass, so buckets are pooled in parallel (``applyInPandas``) and
-       only their blocks reach the per-variable step.
+       one pass, so buckets are pooled in parallel (``applyInPandas``), then
+       neighbouring buckets together, and only the blocks that are left in the
+       end reach the per-variable step.
     3. Per variable, adjacent bins are merged while the most similar pair is
        not significantly different: ``p = 1 - Phi(z)`` of a two-sample test of
        their rates, plus 1 when either bin has under 50 rows or under 10
@@ -22,16 +23,19 @@ Categorical grouping
 
 from __future__ import annotations
 
+import heapq
 import math
 import sys
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.operators.ordered import range_buckets
+from creditlens.operators.woe import woe_from_counts
 from creditlens.session import materialize
 
 # The grouped-map functions below run in Python workers, which need not have
@@ -41,9 +45,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NUMERIC_VARIABLES = ["Amount", "FraudResult", "Recency", "Frequency", "Monetary", "Stability", "RiskScore"]
 CATEGORICAL_VARIABLES = ["ProviderId", "ProductId", "ProductCategory", "ChannelId", "PricingStrategy"]
 
-BLOCK_SCHEMA = "variable string, lo double, hi double, n long, e long"
-BIN_SCHEMA = "variable string, bin_no int, min_value double, max_value double, n long, n_events long"
-GROUP_SCHEMA = ("variable string, bin_no int, levels array<string>, n long, n_events long, "
+# Neighbouring buckets whose blocks one task pools.
+POOLED_TOGETHER = 16
+
+BLOCK_SCHEMA = "lo double, hi double, n long, e long"
+BIN_SCHEMA = "bin_no int, min_value double, max_value double, n long, n_events long"
+GROUP_SCHEMA = ("bin_no int, levels array<string>, n long, n_events long, "
                 "event_rate double, total_iv double")
 
 
@@ -64,16 +71,17 @@ def pool_violators(blocks: list[list]) -> list[list]:
     return stack
 
 
+def _as_frame(pdf: pd.DataFrame, keys: list[str], columns: dict) -> pd.DataFrame:
+    """A result for one group: its keys, then ``columns``."""
+    return pd.DataFrame({**{k: pdf[k].iloc[0] for k in keys}, **columns}, index=range(len(next(iter(columns.values())))))
+
+
 def _pool_bucket(keys: list[str]):
-    """Grouped-map function pooling one range bucket of one variable."""
+    """Grouped-map function pooling neighbouring blocks of one variable."""
     def pool(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("value")
-        blocks = pool_violators([[v, v, int(n), int(e)] for v, n, e in zip(pdf["value"], pdf["n"], pdf["e"])])
-        out = pd.DataFrame({"lo": [b[0] for b in blocks], "hi": [b[1] for b in blocks],
-                            "n": [b[2] for b in blocks], "e": [b[3] for b in blocks]})
-        for k in reversed(keys):
-            out.insert(0, k, pdf[k].iloc[0])
-        return out
+        pdf = pdf.sort_values("lo")
+        blocks = pool_violators(list(zip(pdf["lo"], pdf["hi"], pdf["n"].tolist(), pdf["e"].tolist())))
+        return _as_frame(pdf, keys, {name: [b[i] for b in blocks] for i, name in enumerate(["lo", "hi", "n", "e"])} | {"_bucket": [pdf["_bucket"].iloc[0]] * len(blocks)})
     return pool
 
 
@@ -98,36 +106,48 @@ def merge_p_value(lo: list, hi: list, min_rows: int = 50, min_events: int = 10)
 def merge_similar(bins: list[list], p_threshold: float = 0.35, min_rows: int = 50,
                   min_events: int = 10) -> list[list]:
     """Merge the most alike adjacent pair while its p exceeds ``p_threshold``
-    (the lowest pair on ties), recomputing only the merged bin's neighbours."""
+    (the lowest pair on ties).
+
+    The pairs wait in a priority queue. A merged bin keeps its lower place, and
+    pairs whose bins have changed since they were queued are passed over.
+    """
     bins = [list(b) for b in bins]
-    ps = [merge_p_value(bins[i], bins[i + 1], min_rows, min_events) for i in range(len(bins) - 1)]
-    while ps:
-        j = max(range(len(ps)), key=lambda i: (ps[i], -i))
-        if ps[j] <= p_threshold:
+    end = len(bins)
+    after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+    changes, queue = [0] * end, []
+
+    def ask(i: int) -> None:
+        changes[i] += 1
+        if after[i] < end:
+            heapq.heappush(queue, (-merge_p_value(bins[i], bins[after[i]], min_rows, min_events), i, changes[i]))
+
+    for i in range(end):
+        ask(i)
+    while queue:
+        p, i, change = heapq.heappop(queue)
+        if change != changes[i]:
+            continue
+        if -p <= p_threshold:
             break
-        a, b = bins[j], bins[j + 1]
-        bins[j:j + 2] = [[a[0], b[1], a[2] + b[2], a[3] + b[3]]]
-        del ps[j]
-        if j > 0:
-            ps[j - 1] = merge_p_value(bins[j - 1], bins[j], min_rows, min_events)
-        if j < len(bins) - 1:
-            ps[j] = merge_p_value(bins[j], bins[j + 1], min_rows, min_events)
-    return bins
+        gone = after[i]
+        a, b = bins[i], bins[gone]
+        bins[i], bins[gone] = [a[0], b[1], a[2] + b[2], a[3] + b[3]], None
+        changes[gone] = -1
+        after[i] = after[gone]
+        if after[i] < end:
+            before[after[i]] = i
+        ask(i)
+        if before[i] >= 0:
+            ask(before[i])
+    return [b for b in bins if b]
 
 
 def _finish_variable(keys: list[str]):
     """Grouped-map function pooling and merging all blocks of one variable."""
     def finish(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("lo")
-        blocks = pool_violators([list(r) for r in zip(pdf["lo"], pdf["hi"], pdf["n"].astype(int),
-                                                      pdf["e"].astype(int))])
-        bins = merge_similar(blocks)
-        out = pd.DataFrame({"bin_no": range(1, len(bins) + 1),
-                            "min_value": [b[0] for b in bins], "max_value": [b[1] for b in bins],
-                            "n": [b[2] for b in bins], "n_events": [b[3] for b in bins]})
-        for k in reversed(keys):
-            out.insert(0, k, pdf[k].iloc[0])
-        return out
+        bins = merge_similar(pool_violators(list(zip(pdf["lo"], pdf["hi"], pdf["n"].tolist(), pdf["e"].tolist()))))
+        return _as_frame(pdf, keys, {"bin_no": range(1, len(bins) + 1), **{name: [b[i] for b in bins] for i, name in enumerate(["min_value", "max_value", "n", "n_events"])}})
     return finish
 
 
@@ -136,21 +156,56 @@ def _key_fields(df: DataFrame, groups: Sequence[str]) -> str:
     return "".join(f"{g} {types[g]}, " for g in groups)
 
 
-def monotonic_breaks(df: DataFrame, variables: Sequence[str] = NUMERIC_VARIABLES,
-                     label: str = "RiskLabel", event: int = 1, groups: Sequence[str] = ()) -> DataFrame:
-    """Supervised bins with a strictly rising event rate, per numeric variable
-    (and per group, for example per uploaded file)."""
-    groups = list(groups)
-    keys = [*groups, "variable"]
+def _value_counts(df: DataFrame, variables: Sequence[str], label: str, event: int, groups: list[str]) -> DataFrame:
     long = (df.unpivot([*groups, label], [F.col(v).cast("double").alias(v) for v in variables],
                        "variable", "value")
               .where(F.col("value").isNotNull()))
-    counts = long.groupBy(*keys, "value").agg(
+    return long.groupBy(*groups, "variable", "value").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == event).alias("e"))
+
+
+def _rising_bins(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Bins with a strictly rising event rate for each combination of ``keys``."""
     ranged = materialize(range_buckets(counts, [*keys, "value"]), "binning_buckets")
-    prefix = _key_fields(df, groups)
-    blocks = ranged.groupBy(*keys, "_bucket").applyInPandas(_pool_bucket(keys), prefix + BLOCK_SCHEMA)
-    return blocks.groupBy(*keys).applyInPandas(_finish_variable(keys), prefix + BIN_SCHEMA)
+    prefix = _key_fields(counts, keys)
+    blocks = ranged.select(*keys, F.col("value").alias("lo"), F.col("value").alias("hi"), "n", "e", F.col("_bucket").cast("int").alias("_bucket"))
+    buckets = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while True:
+        blocks = blocks.groupBy(*keys, "_bucket").applyInPandas(_pool_bucket(keys), f"{prefix}{BLOCK_SCHEMA}, _bucket int")
+        if buckets <= POOLED_TOGETHER:
+            return blocks.groupBy(*keys).applyInPandas(_finish_variable(keys), prefix + BIN_SCHEMA)
+        buckets = -(-buckets // POOLED_TOGETHER)
+        blocks = blocks.withColumn("_bucket", F.floor(F.col("_bucket") / POOLED_TOGETHER).cast("int"))
+
+
+def monotonic_breaks(df: DataFrame, variables: Sequence[str] = NUMERIC_VARIABLES,
+                     label: str = "RiskLabel", event: int = 1, groups: Sequence[str] = ()) -> DataFrame:
+    """Supervised bins with a strictly rising event rate, per numeric variable
+    (and per group, for example per uploaded file)."""
+    groups = list(groups)
+    return _rising_bins(_value_counts(df, variables, label, event, groups), [*groups, "variable"])
+
+
+def directional_breaks(df: DataFrame, variables: Sequence[str] = NUMERIC_VARIABLES, label: str = "RiskLabel") -> DataFrame:
+    """Monotone bins of each variable in the direction that tells more.
+
+    Bins are also found on the values with their sign turned, so that the rate
+    falls as the value rises. The direction with the higher information value
+    stays; equal ones count as increasing.
+    """
+    counts = _value_counts(df, variables, label, 1, [])
+    ways = F.explode(F.array(F.struct(F.lit("increasing").alias("direction"), F.lit(1.0).alias("sign")), F.struct(F.lit("decreasing").alias("direction"), F.lit(-1.0).alias("sign"))))
+    both = counts.select("*", ways.alias("way")).select("variable", "way.direction", (F.col("value") * F.col("way.sign")).alias("value"), "n", "e")
+    keys = ["variable", "direction"]
+    bins = materialize(_rising_bins(both, keys), "directed_bins")
+    told = woe_from_counts(bins.select(*keys, F.col("bin_no").alias("bin"), F.col("n").alias("count"), (F.col("n") - F.col("n_events")).alias("good"), F.col("n_events").alias("bad")),
+                           "bad", "good", keys).groupBy("variable").pivot("direction", ["increasing", "decreasing"]).agg(F.first("total_iv"))
+    kept = told.select("variable", F.when(F.col("decreasing") > F.col("increasing") + 1e-9, "decreasing").otherwise("increasing").alias("direction"))
+    falling, last = F.col("direction") == "decreasing", F.max("bin_no").over(Window.partitionBy(*keys))
+    turned = lambda own, other: F.when(falling, -F.col(other)).otherwise(F.col(own))
+    return bins.join(kept, keys).select(
+        "variable", F.when(falling, last + 1 - F.col("bin_no")).otherwise(F.col("bin_no")).cast("int").alias("bin_no"), "direction",
+        turned("min_value", "max_value").alias("min_value"), turned("max_value", "min_value").alias("max_value"), "n", "n_events")
 
 
 def breaks_from_bins(bins: DataFrame) -> DataFrame:
@@ -182,50 +237,50 @@ def group_levels(levels: list[tuple[str, int, int]], max_bins: int = 8, min_shar
                  min_gain: float = 0.1) -> list[list[str]]:
     """Group (level, n, e) into bins of similar event rate by greedy IV splits."""
     ordered = sorted(levels, key=lambda t: (t[2] / t[1], t[0]))
-    # Fold a level that lacks one class into its neighbour (the next, or the
-    # previous for the last level), until every unit has both classes.
-    units: list[list] = [[[lvl], n, e] for lvl, n, e in ordered]
-    folding = True
-    while folding and len(units) > 1:
-        folding = False
-        for i, (_, n, e) in enumerate(units):
-            if e == 0 or e == n:
-                j = i + 1 if i + 1 < len(units) else i - 1
-                a, b = min(i, j), max(i, j)
-                units[a:b + 1] = [[units[a][0] + units[b][0], units[a][1] + units[b][1],
-                                   units[a][2] + units[b][2]]]
-                folding = True
-                break
-    total_n = sum(u[1] for u in units)
-    total_e = sum(u[2] for u in units)
+    # A run of levels that lacks one class joins the next level, or the previous one at the end.
+    units: list[list] = []
+    waiting = None
+    for level, n, e in ordered:
+        unit = waiting or [[], 0, 0]
+        unit[0].append(level)
+        unit[1:] = unit[1] + n, unit[2] + e
+        waiting = unit if unit[2] in (0, unit[1]) else None
+        if not waiting:
+            units.append(unit)
+    if waiting and units:
+        units[-1] = [units[-1][0] + waiting[0], units[-1][1] + waiting[1], units[-1][2] + waiting[2]]
+    elif waiting:
+        units.append(waiting)
+
+    # Counts up to each unit give those of any bin; every bin has both classes now.
+    rows = np.concatenate([[0], np.cumsum([u[1] for u in units])])
+    events = np.concatenate([[0], np.cumsum([u[2] for u in units])])
+    total_n, total_e = int(rows[-1]), int(events[-1])
     cuts: list[int] = []
 
-    def groups_for(cs):
-        bounds = [0, *sorted(cs), len(units)]
-        return [(sum(u[1] for u in units[a:b]), sum(u[2] for u in units[a:b]))
-                for a, b in zip(bounds, bounds[1:])]
-
-    current = _iv(groups_for(cuts), total_n, total_e)
-    while len(cuts) + 1 < max_bins:
-        best = None
-        for c in range(1, len(units)):
-            if c in cuts:
-                continue
-            gs = groups_for(cuts + [c])
-            if min(n for n, _ in gs) < min_share * total_n:
-                continue
-            iv = _iv(gs, total_n, total_e)
-            if best is None or iv > best[0]:
-                best = (iv, c)
-        if best is None:
+    def values(first, last):
+        e = events[last] - events[first]
+        pe, pg = e / total_e, (rows[last] - rows[first] - e) / (total_n - total_e)
+        return (pe - pg) * np.log(pe / pg)
+
+    current = 0.0
+    while len(cuts) + 1 < max_bins and len(units) > 1:
+        bounds = np.array([0, *cuts, len(units)])
+        places = np.setdiff1d(np.arange(1, len(units)), cuts)
+        first = np.searchsorted(bounds, places, "right") - 1
+        low, high = bounds[first], bounds[first + 1]
+        fits = (np.minimum(rows[places] - rows[low], rows[high] - rows[places]) >= min_share * total_n)
+        places, low, high = places[fits], low[fits], high[fits]
+        if not len(places):
             break
-        gain = (best[0] - current) / current if current > 0 else math.inf
-        if cuts and gain < min_gain:
+        gains = values(low, places) + values(places, high) - values(low, high)
+        best = int(np.argmax(gains > gains.max() - 1e-12))
+        if cuts and gains[best] < min_gain * current:
             break
-        cuts.append(best[1])
-        current = best[0]
-    bounds = [0, *sorted(cuts), len(units)]
-    return [[lvl for u in units[a:b] for lvl in u[0]] for a, b in zip(bounds, bounds[1:])]
+        current += float(gains[best])
+        cuts = sorted([*cuts, int(places[best])])
+    bounds = [0, *cuts, len(units)]
+    return [[level for u in units[a:b] for level in u[0]] for a, b in zip(bounds, bounds[1:])]
 
 
 def _group_variable(keys: list[str]):
@@ -236,12 +291,8 @@ def _group_variable(keys: list[str]):
         groups = group_levels(levels)
         sizes = [(sum(counts[x][0] for x in g), sum(counts[x][1] for x in g)) for g in groups]
         total_iv = _iv(sizes, sum(n for n, _ in sizes), sum(e for _, e in sizes))
-        out = pd.DataFrame({"bin_no": range(1, len(groups) + 1), "levels": groups,
-                            "n": [s[0] for s in sizes], "n_events": [s[1] for s in sizes],
-                            "event_rate": [s[1] / s[0] for s in sizes], "total_iv": total_iv})
-        for k in reversed(keys):
-            out.insert(0, k, pdf[k].iloc[0])
-        return out
+        return _as_frame(pdf, keys, {"bin_no": range(1, len(groups) + 1), "levels": groups, "n": [x[0] for x in sizes], "n_events": [x[1] for x in sizes],
+                                     "event_rate": [x[1] / x[0] for x in sizes], "total_iv": [total_iv] * len(groups)})
     return group
 
 
@@ -256,7 +307,7 @@ def categorical_breaks(df: DataFrame, variables: Sequence[str] = CATEGORICAL_VAR
               .where(F.col("level").isNotNull()))
     counts = long.groupBy(*keys, "level").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == event).alias("e"))
-    return counts.groupBy(*keys).applyInPandas(_group_variable(keys), _key_fields(df, groups) + GROUP_SCHEMA)
+    return counts.groupBy(*keys).applyInPandas(_group_variable(keys), _key_fields(counts, keys) + GROUP_SCHEMA)
 
 
 # ---------------------------------------------------------------- pre-binning

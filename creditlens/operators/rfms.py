@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions import exact_sum, recode_pricing, sample_std_or_zero
+from creditlens.functions.columns import MONEY
 from creditlens.operators.ordered import average_ranks, cumulative_counts, exact_quantiles
 from creditlens.session import materialize
 from creditlens.sources.transactions import START_TIME
@@ -85,17 +86,16 @@ def label_above(scores: DataFrame, threshold: DataFrame, groups: Sequence[str] =
     return joined.withColumn("RiskLabel", label).drop("_threshold")
 
 
-def customer_labels(tx: DataFrame, customer: str = "CustomerId", groups: Sequence[str] = (),
-                    quantile: float = 0.5, few_groups: bool = True) -> DataFrame:
-    """RFMS measures, RiskScore and RiskLabel for every customer of ``tx``.
+def label_measures(measures: DataFrame, customer: str = "CustomerId", groups: Sequence[str] = (),
+                   quantile: float = 0.5, few_groups: bool = True) -> DataFrame:
+    """RiskScore and RiskLabel of customers whose measures are known.
 
     Stability is rounded to four decimals before ranking, so that summation
     order can never split a tie. The label threshold is the exact
     ``quantile`` (the median by default) of the customers' scores.
     """
     groups = list(groups)
-    measures = materialize(rfms(tx, customer, groups=groups).withColumn(
-        "Stability", F.round("Stability", STABILITY_DECIMALS)), "customer_measures")
+    measures = materialize(measures.withColumn("Stability", F.round("Stability", STABILITY_DECIMALS)), "customer_measures")
     scores = materialize(risk_scores(measures, customer, groups, few_groups), "customer_scores")
     threshold = exact_quantiles(scores, "RiskScore", [quantile], groups, few_groups=few_groups)
     scored = measures.join(scores, [*groups, customer], "left")
@@ -103,6 +103,60 @@ def customer_labels(tx: DataFrame, customer: str = "CustomerId", groups: Sequenc
         *groups, customer, *RFMS_COLUMNS, "RiskScore", "RiskLabel")
 
 
+def customer_labels(tx: DataFrame, customer: str = "CustomerId", groups: Sequence[str] = (),
+                    quantile: float = 0.5, few_groups: bool = True) -> DataFrame:
+    """RFMS measures, RiskScore and RiskLabel for every customer of ``tx``."""
+    return label_measures(rfms(tx, customer, groups=groups), customer, groups, quantile, few_groups)
+
+
+def customer_state(tx: DataFrame, customer: str = "CustomerId", time: str = START_TIME, amount: str = "Amount") -> DataFrame:
+    """What later transactions can be merged into: one row per customer, and one for rows without.
+
+    Holds the latest time, the numbers of rows and of amounts, the exact sum of
+    the amounts, and the sum of their squared distances from their mean.
+    """
+    return tx.groupBy(customer).agg(
+        F.max(time).alias("last_time"), F.count(F.lit(1)).alias("n_rows"), F.count(amount).alias("n_amounts"),
+        F.coalesce(F.sum(F.col(amount).cast(MONEY)), F.lit(0).cast(MONEY)).alias("total"),
+        F.coalesce(F.var_pop(amount) * F.count(amount), F.lit(0.0)).alias("spread"))
+
+
+def merge_states(one: DataFrame, other: DataFrame, customer: str = "CustomerId") -> DataFrame:
+    """The state of both states' transactions together; they must not share any."""
+    a, b = one.alias("a"), other.alias("b")
+    both = a.join(b, F.col(f"a.{customer}").eqNullSafe(F.col(f"b.{customer}")), "full")
+    n, m = (F.coalesce(f"{side}.n_amounts", F.lit(0)) for side in "ab")
+    added = lambda c: F.coalesce(f"a.{c}", F.lit(0)) + F.coalesce(f"b.{c}", F.lit(0))
+    mean = lambda side: F.col(f"{side}.total").cast("double") / F.col(f"{side}.n_amounts")
+    between = F.when((n > 0) & (m > 0), F.pow(mean("a") - mean("b"), 2) * n * m / (n + m)).otherwise(0.0)
+    return both.select(
+        F.coalesce(f"a.{customer}", f"b.{customer}").alias(customer), F.greatest("a.last_time", "b.last_time").alias("last_time"),
+        added("n_rows").alias("n_rows"), (n + m).alias("n_amounts"), added("total").cast(MONEY).alias("total"), (added("spread") + between).alias("spread"))
+
+
+def state_measures(state: DataFrame, customer: str = "CustomerId") -> DataFrame:
+    """The measures of :func:`rfms` from a state, as of its latest time."""
+    as_of = state.agg(F.max("last_time").alias("as_of"))
+    return state.where(F.col(customer).isNotNull()).crossJoin(F.broadcast(as_of)).select(
+        customer, F.timestamp_diff("DAY", F.col("last_time"), F.col("as_of")).alias("Recency"), F.col("n_rows").alias("Frequency"),
+        F.col("total").cast("double").alias("Monetary"),
+        F.when(F.col("n_amounts") > 1, F.sqrt(F.col("spread") / (F.col("n_amounts") - 1))).otherwise(0.0).alias("Stability"))
+
+
+def label_changes(old: DataFrame, new: DataFrame, added: DataFrame, customer: str = "CustomerId") -> DataFrame:
+    """Each customer's label before and after, and whether it is new, raised, lowered or the same.
+
+    ``added`` has a customer's number of new transactions, ``n_rows``.
+    """
+    before = old.select(customer, F.col("RiskScore").alias("old_score"), F.col("RiskLabel").alias("old_label"))
+    after = new.select(customer, F.col("RiskScore").alias("new_score"), F.col("RiskLabel").alias("new_label"))
+    change = (F.when(F.col("old_label").isNull(), "new").when(F.col("old_label") < F.col("new_label"), "raised")
+              .when(F.col("old_label") > F.col("new_label"), "lowered").otherwise("same"))
+    return (after.join(before, customer, "left").join(added.select(customer, F.col("n_rows").alias("n_added")), customer, "left")
+            .select(customer, F.coalesce("n_added", F.lit(0)).cast("bigint").alias("n_added"), "old_score", "old_label", "new_score", "new_label",
+                    change.alias("change")))
+
+
 def relabel_at_quantile(labels: DataFrame, quantile: float) -> DataFrame:
     """Labels from an existing RiskScore, cut at an exact quantile of the scores."""
     threshold = exact_quantiles(labels, "RiskScore", [quantile])

@@ -15,6 +15,7 @@ collected.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ ZERO_COUNT = 0.9
 IV_VARIABLES = ["ProviderId", "ProductId", "ProductCategory", "ChannelId", "Amount", "PricingStrategy",
                 "FraudResult", "Recency", "Frequency", "Monetary", "Stability", "RiskScore"]
 CATEGORICAL = ["ProviderId", "ProductId", "ProductCategory", "ChannelId", "PricingStrategy"]
+# Variables of one grain: codes of few values, and what all transactions of a customer share.
+CODES = [*CATEGORICAL, "FraudResult"]
+CUSTOMER_VALUES = ["Recency", "Frequency", "Monetary", "Stability", "RiskScore"]
 # Information value bands: lower bound and name.
 IV_BANDS = [(0.5, "very strong"), (0.3, "strong"), (0.1, "medium"), (0.02, "weak")]
 
@@ -226,20 +230,35 @@ def fitted_bin_labels(df: DataFrame, numeric_bins: DataFrame, level_groups: Data
 
 
 def value_counts(df: DataFrame, variables: Sequence[str], label: str = "RiskLabel") -> DataFrame:
-    """Rows and label-1 rows per (variable, exact value text), null a value too."""
-    long = df.unpivot([label], [F.col(v).cast("string").alias(v) for v in variables], "variable", "value")
-    return long.groupBy("variable", "value").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("e"))
+    """Rows and label-1 rows per (variable, exact value text), null a value too.
+
+    Rows are first counted per combination of the variables of one grain: codes
+    have few combinations, and what belongs to a customer has one per customer.
+    Only these counts are then turned into a row per variable.
+    """
+    grains = [[v for v in grain if v in variables] for grain in (CODES, CUSTOMER_VALUES)]
+    grains += [[v] for v in variables if v not in CODES + CUSTOMER_VALUES]
+    parts = []
+    for grain in filter(None, grains):
+        counts = df.groupBy(*grain, F.col(label).alias("_y")).agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(counts.unpivot(["_y", "_n"], [F.col(v).cast("string").alias(v) for v in grain], "variable", "value"))
+    long = reduce(DataFrame.unionByName, parts)
+    return long.groupBy("variable", "value").agg(F.sum("_n").alias("n"), F.sum(F.when(F.col("_y") == 1, F.col("_n")).otherwise(0)).alias("e"))
 
 
 def information_value(df: DataFrame, variables: Sequence[str] = IV_VARIABLES,
                       label: str = "RiskLabel") -> DataFrame:
-    """IV of each variable with one bin per distinct value, strongest first.
+    """IV of each variable with one bin per distinct value, strongest first."""
+    return information_value_of(value_counts(df, variables, label))
+
+
+def information_value_of(counts: DataFrame) -> DataFrame:
+    """IV of each variable from its value counts.
 
     Totals per variable come from a grouped aggregate and join back broadcast
     (one row per variable); no window ever holds a variable's values.
     """
-    counts = value_counts(df, variables, label).withColumn("g", F.col("n") - F.col("e"))
+    counts = counts.withColumn("g", F.col("n") - F.col("e"))
     adj = _smoothed
     adjusted = counts.select("variable", adj("e").alias("e"), adj("g").alias("g"))
     totals = adjusted.groupBy("variable").agg(F.sum("e").alias("te"), F.sum("g").alias("tg"))
@@ -257,11 +276,10 @@ def iv_strength(iv: DataFrame) -> DataFrame:
     return iv.select("variable", "info_value", band.alias("strength"))
 
 
-def variable_filter(df: DataFrame, iv: DataFrame, variables: Sequence[str] = IV_VARIABLES,
-                    min_iv: float = 0.02, max_missing: float = 0.95, max_top: float = 0.95,
-                    label: str = "RiskLabel") -> DataFrame:
-    """Screen variables by IV, missing rate and the share of their commonest value."""
-    counts = value_counts(df, variables, label)
+def variable_filter(counts: DataFrame, min_iv: float = 0.02, max_missing: float = 0.95, max_top: float = 0.95) -> DataFrame:
+    """Screen variables by IV, missing rate and the share of their commonest
+    value; ``counts`` are their value counts, read twice."""
+    iv = information_value_of(counts)
     shares = counts.groupBy("variable").agg(
         F.sum("n").alias("_total"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("_missing"),

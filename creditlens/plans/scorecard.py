@@ -177,7 +177,7 @@ FROM labelled l JOIN w USING (TransactionId)""")
 
 def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Information value of every feature, one bin per distinct value."""
-    return woe.information_value(load_labelled_transactions(spark, data_dir))
+    return woe.information_value(staged_labelled(spark, data_dir))
 
 
 _VALUE_COUNTS_SQL = LABELLED_SQL + """,
@@ -211,8 +211,7 @@ FROM ivs"""
 
 def variable_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features screened by IV, missing rate and dominance of one value."""
-    labelled = load_labelled_transactions(spark, data_dir)
-    return woe.variable_filter(labelled, woe.information_value(labelled))
+    return woe.variable_filter(materialize(woe.value_counts(staged_labelled(spark, data_dir), woe.IV_VARIABLES), "value_counts"))
 
 
 VARIABLE_FILTER_SQL = "WITH " + _VALUE_COUNTS_SQL + """,
@@ -240,6 +239,11 @@ def monotonic_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return binning.monotonic_breaks(load_labelled_transactions(spark, data_dir))
 
 
+def directional_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monotone bins of each numeric feature, rising or falling, whichever tells more."""
+    return binning.directional_breaks(load_labelled_transactions(spark, data_dir))
+
+
 def categorical_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Levels of the five categorical features grouped by similar risk."""
     return binning.categorical_breaks(load_labelled_transactions(spark, data_dir))

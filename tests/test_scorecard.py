@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+import random
+
 import pytest
 
-from creditlens.operators import binning
+from creditlens.operators import binning, woe
 from creditlens.plans import scorecard
 from tests.conftest import assert_matches_sql, duck_for
 
@@ -142,3 +145,59 @@ def test_fitted_breaks_round_trip(spark, tmp_path):
     bins_to_breaks(spark, fitted).write.parquet(path)
     loaded = load_bins(spark.read.parquet(path))
     assert sorted(loaded, key=lambda b: b.variable) == fitted
+
+
+def _plain_bins(rows, sign=1):
+    counts = {}
+    for value, label in rows:
+        if value is not None:
+            n, e = counts.get(value * sign, (0, 0))
+            counts[value * sign] = (n + 1, e + label)
+    bins = binning.merge_similar(binning.pool_violators([[v, v, n, e] for v, (n, e) in sorted(counts.items())]))
+    shares = [(e or 0.9, n - e or 0.9) for _, _, n, e in bins]
+    events, others = map(sum, zip(*shares))
+    value = sum((e / events - g / others) * math.log(e / events / (g / others)) for e, g in shares)
+    return value, bins if sign > 0 else [[-hi, -lo, n, e] for lo, hi, n, e in reversed(bins)]
+
+
+def test_directional_breaks_take_the_way_that_tells_more(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(3000):
+        x = rng.randint(0, 60)
+        rows.append((float(x) if i % 50 else None, float(-x), float(rng.randint(0, 9)), 5.0, int(rng.random() < 0.1 + x / 90)))
+    df = spark.createDataFrame(rows, "up double, down double, noise double, flat double, RiskLabel int").repartition(5)
+    found = {}
+    for r in binning.directional_breaks(df, ["up", "down", "noise", "flat"]).orderBy("variable", "bin_no").collect():
+        found.setdefault((r.variable, r.direction), []).append([r.min_value, r.max_value, r.n, r.n_events])
+    expected = {}
+    for i, name in enumerate(["up", "down", "noise", "flat"]):
+        rising, falling = (_plain_bins([(r[i], r[4]) for r in rows], sign) for sign in (1, -1))
+        way = "decreasing" if falling[0] > rising[0] + 1e-9 else "increasing"
+        expected[name, way] = (falling if way == "decreasing" else rising)[1]
+    assert found == expected
+    assert {way for name, way in found if name in ("up", "down", "flat")} == {"increasing", "decreasing"} and ("down", "decreasing") in found
+
+
+def test_pooling_in_rounds_equals_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(binning, "POOLED_TOGETHER", 2)
+    rng = random.Random(2)
+    rows = [(float(x), int(rng.random() < x / 800)) for x in range(800) for _ in range(4)]
+    df = spark.createDataFrame(rows, "x double, RiskLabel int")
+    found = [[r.min_value, r.max_value, r.n, r.n_events] for r in binning.monotonic_breaks(df, ["x"]).orderBy("bin_no").collect()]
+    assert found == _plain_bins(rows)[1]
+
+
+def test_many_blocks_and_levels_finish():
+    assert binning.merge_similar([[i, i, 1_000_000 + i % 7, i + 1] for i in range(50_000)])
+    levels = [(f"L{i}", 100, i % 100) for i in range(100_000)]
+    groups = binning.group_levels(levels)
+    assert sum(map(len, groups)) == len(levels) and 2 <= len(groups) <= 8
+
+
+def test_value_counts_do_not_turn_every_transaction_into_many_rows(spark):
+    rows = [("P1", float(i % 3), 1.0 if i % 2 else None, int(i % 3 == 0)) for i in range(60)]
+    df = spark.createDataFrame(rows, "ProviderId string, Recency double, Amount double, RiskLabel int")
+    counts = {(r.variable, r.value): (r.n, r.e) for r in woe.value_counts(df, ["ProviderId", "Recency", "Amount"]).collect()}
+    assert counts == {("ProviderId", "P1"): (60, 20), ("Recency", "0.0"): (20, 20), ("Recency", "1.0"): (20, 0), ("Recency", "2.0"): (20, 0),
+                      ("Amount", "1.0"): (30, 10), ("Amount", None): (30, 10)}
