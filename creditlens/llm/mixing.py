@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditlens.llm.names import unused_name
 from creditlens.llm.ranks import running_total
 from creditlens.llm.words import MIX_A, mix, slices, words_of
 from creditlens.session import materialize
@@ -127,17 +128,18 @@ def mixed_texts(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_re
     have a share of their own, as in ``mix_sources``.
     """
     columns = docs.columns
+    row, pieces = unused_name("row_", columns), unused_name("spans_", columns)
     # Written once, so that a row keeps its number: neither ids nor texts tell all rows apart.
-    numbered = materialize(docs.withColumn("row_", F.monotonically_increasing_id()), "numbered-documents")
-    _, spans = _taken_blocks(numbered, weights, most_repeats, seed, ("row_",))
-    wanted = spans.groupBy("row_").agg(F.array_sort(F.collect_list(F.struct("first", "last", "copies"))).alias("spans_"))
+    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    _, spans = _taken_blocks(numbered, weights, most_repeats, seed, (row,))
+    wanted = spans.groupBy(row).agg(F.array_sort(F.collect_list(F.struct("first", "last", "copies"))).alias(pieces))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 words, texts = words_of(part.column("text")), []
                 data = words.data.tobytes()
-                for low, spans in zip(words.bounds, part.column("spans_").to_pylist()):
+                for low, spans in zip(words.bounds, part.column(pieces).to_pylist()):
                     passages = []
                     for helping in range(most_repeats):
                         last = None
@@ -153,4 +155,4 @@ def mixed_texts(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_re
                 field = part.schema.field("text")
                 yield part.select(columns).set_column(columns.index("text"), field, pa.array(texts, field.type))
 
-    return numbered.join(wanted, "row_").select(*columns, "spans_").mapInArrow(cut, docs.schema)
+    return numbered.join(wanted, row).select(*columns, pieces).mapInArrow(cut, docs.schema)

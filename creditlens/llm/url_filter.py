@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditlens.llm.names import unused_name
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: Hex digits of a digest that rules and URLs are joined on.
@@ -67,8 +69,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
              .withColumn("asked", _digest(F.col("suffix"), F.col("prefix"))))
     fits = (asked.withColumn("short", F.substring("asked", 1, PREFIX_DIGITS))
             .join(rules.withColumn("short", F.substring("digest", 1, PREFIX_DIGITS)), "short").where("asked = digest"))
+    found = unused_name("best", pages.columns)
     order = F.struct(F.length("rule_host") + F.length("rule_path"), F.length("rule_host"))
     best = (fits.groupBy("host", "path", F.concat("rule_host", "rule_path").alias("rule"), order.alias("length")).agg(F.min("rule_verdict").alias("verdict"))
-            .groupBy("host", "path").agg(F.max_by(F.struct("rule", "verdict"), F.col("length")).alias("best")))
+            .groupBy("host", "path").agg(F.max_by(F.struct("rule", "verdict"), F.col("length")).alias(found)))
     return (pages.join(best, ["host", "path"], "left")
-            .select(*[c for c in pages.columns], F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict")))
+            .select(*[c for c in pages.columns], F.col(found)["rule"].alias("rule"), F.coalesce(F.col(found)["verdict"], F.lit(default)).alias("verdict")))
