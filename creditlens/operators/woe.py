@@ -120,8 +120,8 @@ def woe_trend(table: DataFrame) -> DataFrame:
     """Whether each variable's bad rate rises or falls at every step across bins.
 
     Bins are ordered by number (``missing`` and ``unlisted`` left out). A
-    reversal is a step whose direction differs from the previous step's, a
-    step between equal rates counting as a change.
+    reversal is a step whose direction differs from the previous step's; one
+    between equal rates always is, also the first.
     """
     ordered = table.where(~F.col("bin").isin(MISSING, UNLISTED)).withColumn(
         "_id", F.col("bin").cast("int"))
@@ -129,7 +129,7 @@ def woe_trend(table: DataFrame) -> DataFrame:
     step = F.signum(F.col("badprob") - F.lag("badprob").over(w))
     dirs = ordered.withColumn("_dir", step)
     dirs = dirs.withColumn("_prev", F.lag("_dir").over(w))
-    change = F.when(F.col("_prev").isNotNull() & ((F.col("_dir") != F.col("_prev")) | (F.col("_dir") == 0)), 1)
+    change = F.when((F.col("_dir") == 0) | (F.col("_dir") != F.col("_prev")), 1)
     per = dirs.groupBy("variable").agg(
         F.count(F.lit(1)).cast("int").alias("n_bins"),
         F.count(change).cast("int").alias("n_reversals"),

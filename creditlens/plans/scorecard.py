@@ -121,7 +121,7 @@ SELECT variable, CAST(count(*) AS INT) AS n_bins,
        CASE WHEN count(*) = 1 THEN 'flat'
             WHEN count(*) FILTER (WHERE dir > 0) = count(*) - 1 THEN 'increasing'
             WHEN count(*) FILTER (WHERE dir < 0) = count(*) - 1 THEN 'decreasing' ELSE 'mixed' END AS trend,
-       CAST(count(*) FILTER (WHERE prev IS NOT NULL AND (dir <> prev OR dir = 0)) AS INT) AS n_reversals
+       CAST(count(*) FILTER (WHERE dir = 0 OR dir <> prev) AS INT) AS n_reversals
 FROM p GROUP BY variable"""
 
 

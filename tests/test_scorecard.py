@@ -201,3 +201,10 @@ def test_value_counts_do_not_turn_every_transaction_into_many_rows(spark):
     counts = {(r.variable, r.value): (r.n, r.e) for r in woe.value_counts(df, ["ProviderId", "Recency", "Amount"]).collect()}
     assert counts == {("ProviderId", "P1"): (60, 20), ("Recency", "0.0"): (20, 20), ("Recency", "1.0"): (20, 0), ("Recency", "2.0"): (20, 0),
                       ("Amount", "1.0"): (30, 10), ("Amount", None): (30, 10)}
+
+
+def test_steps_between_equal_rates_are_reversals(spark):
+    rates = {"a": [0.1, 0.1, 0.1, 0.2], "b": [0.1, 0.2, 0.1], "c": [0.3, 0.2], "d": [0.5]}
+    table = spark.createDataFrame([(v, str(i), r) for v, column in rates.items() for i, r in enumerate(column, 1)], "variable string, bin string, badprob double")
+    found = {r.variable: (r.n_bins, r.trend, r.n_reversals) for r in woe.woe_trend(table).collect()}
+    assert found == {"a": (4, "mixed", 3), "b": (3, "mixed", 1), "c": (2, "decreasing", 0), "d": (1, "flat", 0)}
