@@ -9,11 +9,12 @@ features differ in scale by many powers of ten.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import keyword_only
+from pyspark import cloudpickle, keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -24,6 +25,9 @@ from pyspark.sql import functions as F
 
 from creditlens.session import materialize
 
+# Workers need not have this package installed: ship this module's code with its functions.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: The fit ends when a step would lower the objective by less than this share.
 TOLERANCE = 1e-7
 MOST_PASSES = 200
