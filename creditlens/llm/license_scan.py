@@ -1,17 +1,21 @@
 """License notices in documents, recognised by conditional compression.
 
-A passage that repeats a known notice compresses far better when the compressor
-already knows that notice. Every candidate passage is compressed with each
-template as raw dictionary; every template that saves anything is then compared
-word by word, and the differences decide.
+A passage that repeats a known notice compresses better when the compressor
+already knows that notice. Every candidate block is compressed with each
+license's usual wordings as raw dictionary. The licenses that save anything are
+compared word by word, the largest saving first, and the first whose differences
+do not matter wins.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
@@ -20,120 +24,242 @@ from pyspark.sql import functions as F
 
 from creditlens.llm.words import slices
 
-#: Usual wordings of license notices, as (license, wording).
-TEMPLATES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work under CC0 1.0."),
+
+class License(NamedTuple):
+    """Wordings of one license; ``#`` in its name and wordings stands for one of its ``versions``.
+
+    ``notices`` count anywhere. ``titles`` count where they fill a line or go on
+    from another notice ("... or the Apache License"), ``name`` only in the latter case.
+    """
+
+    name: str
+    notices: tuple[str, ...]
+    titles: tuple[str, ...] = ()
+    versions: tuple[str, ...] = ()
+
+
+def usual_license(name: str, titles: tuple[str, ...], versions: tuple[str, ...] = (), texts: tuple[str, ...] = ()) -> License:
+    """A license with the notices that name it by title or identifier, and its own ``texts``."""
+    named = [f"{opening} under the {title}" for title in (*titles, name) for opening in ("This work is licensed", "Licensed")]
+    return License(name, (*texts, *named, f"SPDX-License-Identifier: {name}"), titles, versions)
+
+
+#: Conditions of the Creative Commons licenses, as (identifier, title).
+CC_CONDITIONS = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+                 ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+
+LICENSES = (
+    usual_license("MIT", ("MIT License",), texts=(
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",)),
+    usual_license("Apache-#", ("Apache License, Version #",), ("2.0",), (
+        "Licensed under the Apache License, Version # (the \"License\"); you may not use this file except in compliance with the License.",)),
+    usual_license("GPL-#", ("GNU General Public License, version #", "GNU GPL version #"), ("1.0", "2.0", "3.0"), (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"
+        " as published by the Free Software Foundation, either version # of the License")),
+    usual_license("LGPL-#", ("GNU Lesser General Public License, version #", "GNU LGPL version #"), ("2.1", "3.0")),
+    usual_license("AGPL-#", ("GNU Affero General Public License, version #", "GNU AGPL version #"), ("3.0",)),
+    usual_license("MPL-#", ("Mozilla Public License, version #",), ("1.1", "2.0"), (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. #.",)),
+    usual_license("EPL-#", ("Eclipse Public License, version #",), ("1.0", "2.0")),
+    usual_license("BSD", ("BSD License",), texts=("Redistribution and use in source and binary forms, with or without modification, are permitted",)),
+    usual_license("BSD-2-Clause", ("BSD 2-Clause License",)),
+    usual_license("BSD-3-Clause", ("BSD 3-Clause License",)),
+    usual_license("ISC", ("ISC License",), texts=(
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",)),
+    usual_license("BSL-#", ("Boost Software License, Version #",), ("1.0",)),
+    usual_license("CC0-1.0", ("CC0 1.0 Universal License",), texts=(
+        "To the extent possible under law, the author has waived all copyright and related rights to this work",)),
+    *(usual_license(f"CC-{short}-#", (f"Creative Commons {title} # International License",), ("2.0", "2.5", "3.0", "4.0")) for short, title in CC_CONDITIONS),
 )
 
-#: Words that any notice holds; only passages around them are candidates.
-HINT = re.compile(r"licen[cs]ed?|permission|redistribut|waived", re.IGNORECASE | re.ASCII)
+#: Every notice holds one of these; only blocks around them are candidates.
+HINT = re.compile(r"licen[cs]e|permission|redistribut|waived|GPL|\b(?:MIT|BSD|Apache|CC.BY)\b", re.IGNORECASE | re.ASCII)
+
+#: Words that may differ between a notice and its wording without changing the license.
+NEUTRAL = frozenset("a an and any are as at by code document documents file files for free generic in international is it its material of on or page program"
+                    " project public software source terms text the these this to universal unported using v version with work works license #".split())
 
-#: Words that may differ between a notice and its template without changing the license.
-NEUTRAL = frozenset("a an and any are as at by code document documents file files for free in is it its material of on or page program project released"
-                    " software source terms text the these this to under using version with work works license licence licensed licenced v".split())
+#: Words that say the same in a notice.
+SAME = {"licence": "license", "licenced": "licensed", "noncommercial": "nc", "noderivatives": "nd", "noderivs": "nd", "sharealike": "sa"} | dict.fromkeys(
+    "available distributed offered provided published released shared".split(), "licensed")
 
-WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+#: Numbers, the word before a version as in GPLv3, and other words.
+WORD = re.compile(r"\d+(?:\.\d+)*|#|[^\W\d_]+?(?=[vV]\d)|[^\W\d_]+")
 
-#: Least share of a template's words that a notice holds.
-LEAST_SHARED = 0.75
+#: What may stand before a title on its line, or between two notices.
+BEFORE_TITLE, BETWEEN = re.compile(r"[\W_]*(?:the\b[\W_]*)?", re.I), re.compile(r"[\W_]*\b(?:and|or)\b[\W_]*(?:the\b[\W_]*)?", re.I)
+
+#: Least share of a wording's words that a notice holds, and words that it may have more.
+LEAST_SHARED, SLACK = 0.6, 8
 
 LEVEL = 3
 
 
+def _words(text: str) -> list[str]:
+    return [SAME.get(w, w) for w in WORD.findall(text.lower())]
+
+
 @lru_cache(maxsize=8)
-def _compressors(templates: tuple[tuple[str, str], ...]) -> tuple:
-    plain = zstandard.ZstdCompressor(LEVEL, write_content_size=False)
-    return plain, [zstandard.ZstdCompressor(LEVEL, dict_data=zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT),
-                                            write_content_size=False) for _, wording in templates]
+def _known(licenses: tuple[License, ...]) -> tuple:
+    """A compressor that knows nothing, and for each license one that knows it and its wordings as (kind, words)."""
+    kinds = [[("notice", _words(w)) for w in x.notices] + [("title", _words(w)) for w in x.titles] + [("name", _words(x.name))] for x in licenses]
+    knowing = [zstandard.ZstdCompressor(LEVEL, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
+        " ".join(w for _, words in wordings for w in words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for wordings in kinds]
+    return zstandard.ZstdCompressor(LEVEL, write_content_size=False), knowing, kinds
 
 
-def savings(passage: str, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> list[float]:
-    """For each template, the share of the compressed size that knowing it saves."""
-    plain, given = _compressors(templates)
-    data = passage.lower().encode("utf-8", "replace")
+def savings(words: list[str], licenses: tuple[License, ...] = LICENSES) -> list[float]:
+    """For each license, the share of the words' compressed size that knowing its wordings saves."""
+    plain, knowing, _ = _known(licenses)
+    data = " ".join(words).encode("utf-8", "replace")
     size = len(plain.compress(data))
-    return [1 - len(known.compress(data)) / size for known in given]
+    return [1 - len(known.compress(data)) / size for known in knowing]
 
 
-def wording_difference(passage: str, wording: str) -> tuple[float, list[str], int, int]:
-    """How much of a template a passage holds, in order, and where they differ.
+class Match(NamedTuple):
+    """Words ``first`` to ``last`` (exclusive) of a block hold ``same`` of a wording's ``size`` words; ``apart`` are in only one of them."""
 
-    Returns the share of the template's words found, the words that only one of
-    them has within the matched stretch, and the stretch's place in the passage.
-    """
-    found = list(WORD.finditer(passage))
-    own, wanted = [m[0].lower() for m in found], [w.lower() for w in WORD.findall(wording)]
-    blocks = [b for b in SequenceMatcher(None, own, wanted, autojunk=False).get_matching_blocks() if b.size]
-    if not blocks:
-        return 0.0, wanted, 0, 0
-    first, last = blocks[0].a, blocks[-1].a + blocks[-1].size
-    same = {i for b in blocks for i in range(b.b, b.b + b.size)}
-    kept = {i for b in blocks for i in range(b.a, b.a + b.size)}
-    apart = [w for i, w in enumerate(wanted) if i not in same] + [own[i] for i in range(first, last) if i not in kept]
-    return len(same) / len(wanted), apart, found[first].start(), found[last - 1].end()
-
-
-def _stretches(text: str, hint: re.Match, done: int, reach: int) -> set[tuple[int, int]]:
-    """What to compare around a hint word: its sentence, its line, and as much as the longest template needs.
-
-    A notice may be wrapped before its first hint word, so some stretches begin on an earlier line.
+    same: int
+    size: int
+    first: int
+    last: int
+    apart: list[str]
+    version: str | None
+
+
+def _compare(own: list[str], first: int, last: int, at: int, wanted: list[str], key: int) -> Match | None:
+    """Align a wording with the words around place ``at``, which holds the wording's word ``key``; all from ``first`` to ``last``."""
+    if own[at - key:at - key + len(wanted)] == wanted and first <= at - key <= last - len(wanted):
+        return Match(len(wanted), len(wanted), at - key, at - key + len(wanted), [], None)
+    low = max(at - key - SLACK, first)
+    near = own[low:min(at + len(wanted) - key + SLACK, last)]
+    if "#" in wanted:
+        near = ["#" if w[0].isdigit() and w not in wanted else w for w in near]
+    blocks = [b for b in SequenceMatcher(None, near, wanted, autojunk=False).get_matching_blocks() if b.size]
+    first = last = next((i for i, b in enumerate(blocks) if b.a <= at - low < b.a + b.size), None)
+    if first is None:
+        return None
+    gap = lambda i: near[blocks[i].a + blocks[i].size:blocks[i + 1].a]
+    while first > 0 and NEUTRAL.issuperset(gap(first - 1)):
+        first -= 1
+    while last + 1 < len(blocks) and NEUTRAL.issuperset(gap(last)):
+        last += 1
+    held = {b.b + i: b.a + i for b in blocks[first:last + 1] for i in range(b.size)}
+    apart = [w for i, w in enumerate(wanted) if i not in held] + [w for i in range(first, last) for w in gap(i)]
+    if len(held) < LEAST_SHARED * len(wanted) or not NEUTRAL.issuperset(apart):
+        return None
+    slot = held.get(wanted.index("#")) if "#" in wanted else None
+    return Match(len(held), len(wanted), low + min(held.values()), low + max(held.values()) + 1, apart, None if slot is None else own[low + slot])
+
+
+class _Block:
+    """A stretch of text by words, in which notices are searched."""
+
+    def __init__(self, text: str, start: int, end: int, licenses: tuple[License, ...]):
+        self.text, self.licenses = text, licenses
+        found = list(WORD.finditer(text, start, end))
+        self.starts, self.ends = [m.start() for m in found], [m.end() for m in found]
+        self.words = [SAME.get(w, w) for w in (m[0].lower() for m in found)]
+        self.places = defaultdict(list)
+        for i, word in enumerate(self.words):
+            self.places[word].append(i)
+
+    def _stands(self, kind: str, match: Match, after: int | None) -> bool:
+        """Whether a wording of this kind counts at its place; ``after`` is where the notice before it ends."""
+        if kind == "notice":
+            return True
+        start, end = self.starts[match.first], self.ends[match.last - 1]
+        if after is not None and BETWEEN.fullmatch(self.text, after, start):
+            return True
+        line = self.text.rfind("\n", 0, start) + 1 if start - self.starts[0] < 200 else self.text.rfind("\n", start - 200, start) + 1
+        stop = self.text.find("\n", end, end + 200)
+        rest = self.text[end:end + 200 if stop < 0 else stop]
+        return kind == "title" and bool(BEFORE_TITLE.fullmatch(self.text, line, start)) and not re.search(r"\w", rest)
+
+    def _confirm(self, which: int, first: int, last: int, after: int | None) -> list[tuple[str, Match]]:
+        """Where the words ``first`` to ``last`` hold a wording of one license up to differences that do not matter; the fullest first, without overlap."""
+        license, found, whole = self.licenses[which], [], set()
+        for kind, wanted in sorted(_known(self.licenses)[2][which], key=lambda x: -len(x[1])):
+            telling = [w for w in wanted if w not in NEUTRAL]
+            if not telling or any(w not in self.places for w in telling):
+                continue
+            rarest = min(telling, key=lambda w: len(self.places[w]))
+            at = self.places[rarest]
+            for place in at[bisect_left(at, first):bisect_left(at, last)]:
+                if place in whole:
+                    continue
+                match = _compare(self.words, first, last, place, wanted, wanted.index(rarest))
+                if match:
+                    version = match.version and (match.version if "." in match.version else f"{match.version}.0")
+                    if (version is None or version in license.versions) and self._stands(kind, match, after):
+                        found.append((license.name.replace("-#", f"-{version}" if version else ""), match))
+                        if not match.apart:
+                            whole.update(range(match.first, match.last))
+        chosen, taken = [], set()
+        for name, match in sorted(found, key=lambda x: (-x[1].same, x[1].first)):
+            if taken.isdisjoint(range(match.first, match.last)):
+                taken.update(range(match.first, match.last))
+                chosen.append((name, match))
+        return sorted(chosen, key=lambda x: x[1].first)
+
+    def notices(self, first: int, last: int, after: int | None) -> list[dict]:
+        """Notices among the words ``first`` to ``last``; ``after`` is where the notice before them ends.
+
+        The first license confirmed takes its places; what lies between them is searched in the same way.
+        """
+        found, parts = [], [(first, last, after)]
+        while parts:
+            first, last, after = parts.pop()
+            if first >= last:
+                continue
+            goes_on = after is not None and BETWEEN.match(self.text, after, self.ends[last - 1])
+            if not goes_on and not HINT.search(self.text, self.starts[first], self.ends[last - 1]):
+                continue
+            saved = savings(self.words[first:last], self.licenses)
+            # A name that goes on from another notice may be too short to save anything.
+            for which in sorted((i for i, share in enumerate(saved) if share > 0 or goes_on), key=lambda i: (-saved[i], i)):
+                confirmed = self._confirm(which, first, last, after)
+                for name, match in confirmed:
+                    parts.append((first, match.first, after))
+                    first, after = match.last, self.ends[match.last - 1]
+                    found.append({"license": name, "start": self.starts[match.first], "end": after, "saving": saved[which],
+                                  "shared": match.same / match.size, "differences": match.apart})
+                if confirmed:
+                    parts.append((first, last, after))
+                    break
+        return sorted(found, key=lambda notice: notice["start"])
+
+
+def find_notices(text: str, licenses: tuple[License, ...] = LICENSES) -> list[dict]:
+    """All license notices of a text, from left to right without overlap.
+
+    Blocks follow the hint words. Each settles the notices that begin in its own
+    stretch and reads on far enough to hold them whole.
     """
-    low, high = max(hint.start() - reach, done), hint.end() + reach
-    ends = [text.find(mark, hint.end(), high) for mark in (". ", "\n")]
-    starts = [text.rfind(mark, low, hint.start()) + len(mark) for mark in (". ", "\n")]
-    line = max(low, starts[1]), high if ends[1] < 0 else ends[1]
-    high = min(high, len(text))
-    opening = max(low, starts[0], text.rfind("\n\n", low, hint.start()) + 2)
-    return {line, (low, high), (opening, high), (line[0], high), (max(line[0], starts[0]), line[1] if ends[0] < 0 else min(ends[0], line[1]))}
-
-
-def find_notices(text: str, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> list[dict]:
-    """All license notices of a text, from left to right without overlap; the fullest match at a place wins."""
-    reach = 2 * max((len(wording) for _, wording in templates), default=0)
-    notices, done = [], 0
-    for hint in HINT.finditer(text):
-        if hint.start() < done:
-            continue
-        best = None
-        for start, end in sorted(_stretches(text, hint, done, reach)):
-            saved = savings(text[start:end], templates)
-            for i in (i for i, share in enumerate(saved) if share > 0):
-                shared, apart, first, last = wording_difference(text[start:end], templates[i][1])
-                around = start + first <= hint.start() < start + last
-                if around and shared >= LEAST_SHARED and NEUTRAL.issuperset(apart):
-                    notice = {"license": templates[i][0], "start": start + first, "end": start + last, "saving": saved[i], "shared": shared, "differences": apart}
-                    best = max(best or ((),), ((shared * (last - first), saved[i], -i), notice), key=lambda found: found[0])
-        if best:
-            notices.append(best[1])
-            done = best[1]["end"]
+    reach = 2 * max((len(wording) for x in licenses for wording in x.notices), default=0)
+    notices, settled = [], 0
+    hint = HINT.search(text)
+    while hint:
+        low, own = max(settled, hint.start() - reach), hint.start() + reach
+        block = _Block(text, low, own + reach, licenses)
+        after = notices[-1]["end"] if notices else None
+        found = [n for n in block.notices(0, len(block.words), after) if n["start"] < own]
+        notices += found
+        settled = max(own, found[-1]["end"] if found else 0)
+        hint = HINT.search(text, settled)
     return notices
 
 
-def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
+def scan_licenses(docs: DataFrame, licenses: tuple[License, ...] = LICENSES) -> DataFrame:
     """License notices of every whole text.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns do not matter. Returns
-    one row per notice: ``doc_id``, ``license``, ``start`` and ``end`` (code
-    points, end exclusive), ``saving`` (share of the compressed size that the
-    template saves), ``shared`` (share of the template's words found) and
-    ``differences`` (words that differ; none of them may name another license).
+    one row per notice: ``doc_id``, ``license`` (without version where the notice
+    names none), ``start`` and ``end`` (code points, end exclusive), ``saving``
+    (share of the block's compressed size that knowing the license saves),
+    ``shared`` (share of the words that notice and wording have in common) and
+    ``differences`` (words that only one of them has; none may name another license).
     Null and empty texts have no notice, nor has a text that only talks about
     licenses. Repeated rows and rows without ``doc_id`` are scanned like others.
     """
@@ -144,7 +270,7 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = [{"doc_id": doc_id, **notice} for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()) if text
-                        for notice in find_notices(text, templates)]
+                        for notice in find_notices(text, licenses)]
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
