@@ -15,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -93,7 +94,9 @@ BEFORE_TITLE, BETWEEN = re.compile(r"[\W_]*(?:the\b[\W_]*)?", re.I), re.compile(
 #: Least share of a wording's words that a notice holds, and words that it may have more.
 LEAST_SHARED, SLACK = 0.6, 8
 
-LEVEL = 3
+#: Compression without entropy coding of literals, whose jumps in size would hide a short notice.
+PARAMETERS = zstandard.ZstdCompressionParameters(
+    window_log=17, hash_log=14, min_match=4, target_length=1, strategy=zstandard.STRATEGY_FAST, write_content_size=False)
 
 
 def _words(text: str) -> list[str]:
@@ -102,17 +105,21 @@ def _words(text: str) -> list[str]:
 
 @lru_cache(maxsize=8)
 def _known(licenses: tuple[License, ...]) -> tuple:
-    """A compressor that knows nothing, and for each license one that knows it and its wordings as (kind, words)."""
+    """A compressor that knows nothing; for each license one that knows it, and its wordings as (kind, words); pairs of words that lead on to a license; all their words."""
     kinds = [[("notice", _words(w)) for w in x.notices] + [("title", _words(w)) for w in x.titles] + [("name", _words(x.name))] for x in licenses]
-    knowing = [zstandard.ZstdCompressor(LEVEL, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
+    knowing = [zstandard.ZstdCompressor(compression_params=PARAMETERS, dict_data=zstandard.ZstdCompressionDict(
         " ".join(w for _, words in wordings for w in words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for wordings in kinds]
-    return zstandard.ZstdCompressor(LEVEL, write_content_size=False), knowing, kinds
+    pairs = {pair for wordings in kinds for _, words in wordings for pair in zip(words, words[1:]) if pair[1] not in NEUTRAL}
+    return zstandard.ZstdCompressor(compression_params=PARAMETERS), knowing, kinds, pairs, {w for wordings in kinds for _, words in wordings for w in words}
 
 
 def savings(words: list[str], licenses: tuple[License, ...] = LICENSES) -> list[float]:
-    """For each license, the share of the words' compressed size that knowing its wordings saves."""
-    plain, knowing, _ = _known(licenses)
-    data = " ".join(words).encode("utf-8", "replace")
+    """For each license, the share of the words' compressed size that knowing its wordings saves.
+
+    Runs of words that no license uses count as one mark, or their chance likeness would outweigh a short notice.
+    """
+    plain, knowing, _, _, used = _known(licenses)
+    data = " ".join(word for word, _ in groupby(w if w in used else "~" for w in words)).encode()
     size = len(plain.compress(data))
     return [1 - len(known.compress(data)) / size for known in knowing]
 
@@ -177,6 +184,15 @@ class _Block:
         rest = self.text[end:end + 200 if stop < 0 else stop]
         return kind == "title" and bool(BEFORE_TITLE.fullmatch(self.text, line, start)) and not re.search(r"\w", rest)
 
+    def _trimmed(self, match: Match) -> Match | None:
+        """The match without the end of the sentence before it; None if the next word makes it another license, as in CC BY-NC."""
+        if match.last < len(self.words) and (self.words[match.last - 1], self.words[match.last]) in _known(self.licenses)[3]:
+            return None
+        first = match.first
+        while self.words[first] in NEUTRAL and first + 1 < match.last and "." in self.text[self.ends[first]:self.starts[first + 1]]:
+            first += 1
+        return match._replace(first=first)
+
     def _confirm(self, which: int, first: int, last: int, after: int | None) -> list[tuple[str, Match]]:
         """Where the words ``first`` to ``last`` hold a wording of one license up to differences that do not matter; the fullest first, without overlap."""
         license, found, whole = self.licenses[which], [], set()
@@ -190,6 +206,7 @@ class _Block:
                 if place in whole:
                     continue
                 match = _compare(self.words, first, last, place, wanted, wanted.index(rarest))
+                match = match and self._trimmed(match)
                 if match:
                     version = match.version and (match.version if "." in match.version else f"{match.version}.0")
                     if (version is None or version in license.versions) and self._stands(kind, match, after):

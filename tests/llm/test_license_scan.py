@@ -22,6 +22,8 @@ from creditlens.llm.license_scan import License, find_notices
     ("This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
      " * the Free Software Foundation; either version 2 of the License, or", ["GPL-2.0"]),
     ("The MIT License is popular. The GNU General Public License is older.", []),
+    ("It says what it is.\nLicensed under CC BY-NC 4.0.\nThe license of the parts differs.", ["CC-BY-NC-4.0"]),
+    ("Licensed under CC BY-ND.", ["CC-BY-ND"]),
     ("Licensed under CC BY 9.0.", []),
     ("She was licensed in 1990 under pressure, with permission.", []),
 ])
