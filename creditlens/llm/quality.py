@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.llm.words import slices, words_of
+from creditlens.session import materialize
 
 #: Words in a passage, and the sizes of its encoding and of the attention layer.
 PASSAGE_WORDS, ENCODED, ATTENTION = 100, 24, 12
@@ -23,6 +24,9 @@ PASSAGE_WORDS, ENCODED, ATTENTION = 100, 24, 12
 #: At most so many labelled documents are used to fit; those of smallest hash.
 TRAINING_DOCS = 4000
 
+#: And at most so many of their passages, about 100 MB of features.
+TRAINING_PASSAGES = 200_000
+
 #: Documents that score less are rejected.
 ACCEPTED = 0.3
 
@@ -125,13 +129,15 @@ def fit(features: np.ndarray, places: np.ndarray, labels: np.ndarray, epochs: in
     return model
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> PassageModel | float:
+def train_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS, most_passages: int = TRAINING_PASSAGES) -> PassageModel | float:
     """Fit the model on labelled documents.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
     ``quality`` (0 or 1; null rows are left out). At most ``most`` documents,
-    those of smallest hash, reach the driver as passage features. With fewer
-    than two label values there is nothing to learn: the result is then the
+    those of smallest hash, reach the driver as passage features; a document with
+    which they would have more than ``most_passages`` passages is left out. Of
+    repeated rows of one ``doc_id`` the one with the fewest passages counts. With
+    fewer than two label values there is nothing to learn: the result is then the
     share of label 1, or 0.5 without any label.
     """
     chosen = (labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
@@ -144,9 +150,17 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS)
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(
                     [features[a:b].tobytes() for a, b in zip(places[:-1], places[1:])], pa.binary())], ["doc_id", "quality", "features"])
 
-    rows = (docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
-            .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality"), "text")
-            .mapInArrow(encode, "doc_id long, quality int, features binary").toArrow().sort_by("doc_id"))
+    encoded = (docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
+               .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality"), "text")
+               .mapInArrow(encode, "doc_id long, quality int, features binary")
+               .groupBy("doc_id", "quality").agg(F.min(F.struct(F.length("features").alias("size"), "features")).alias("best")))
+    encoded = materialize(encoded.select("doc_id", "quality", "best.*"), "passage-features")
+    fitting, room = [], most_passages * (KINDS + 3) * 4
+    for doc_id, size in encoded.orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id", "size").collect():  # at most ``most`` rows
+        if size <= room:
+            fitting.append(doc_id)
+            room -= size
+    rows = encoded.where(F.col("doc_id").isin(fitting)).select("doc_id", "quality", "features").toArrow().sort_by("doc_id")
     target = rows.column("quality").to_numpy().astype(np.float64)
     if len(np.unique(target)) < 2:
         return float(target.mean()) if len(target) else 0.5

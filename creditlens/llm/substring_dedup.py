@@ -58,17 +58,43 @@ def covered(repeated: np.ndarray, width: int) -> np.ndarray:
     return np.stack([starts, repeated[np.concatenate([breaks, [len(repeated) - 1]])] + width], axis=1)
 
 
+def first_holders(ids: np.ndarray, places: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows are the only ones to keep of their hash, in the smallest document, and which lie in a larger document.
+
+    ``hashes[places[i]:places[i + 1]]`` belong to document ``ids[i]``.
+    """
+    owners = np.repeat(ids, np.diff(places))
+    order = np.lexsort((owners, hashes))
+    runs = postings.groups(hashes[order])
+    first, smallest = np.zeros(len(hashes), bool), np.empty(len(hashes), np.int64)
+    first[order[runs[:-1]]] = True
+    smallest[order] = np.repeat(owners[order[runs[:-1]]], np.diff(runs))
+    return first, owners > smallest
+
+
 def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, windows``: hashes of a document's windows that begin in a smaller document too."""
+    """``doc_id, windows``: hashes of a document's windows that begin in a smaller document too.
+
+    Each slice of texts settles its own repeats and enters a hash only once into
+    the exchange, so a passage of very many documents does not fill one group.
+    """
     fragments = postings.fragments_for(docs)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text"):
                 hashes, places = rolling_hashes(words_of(piece.column(1)), width)
-                yield postings.pack(piece.column(0).to_numpy(), places, hashes, postings.fragment_of(hashes, fragments), HASH_BYTES)
+                ids = piece.column(0).to_numpy()
+                first, later = first_holders(ids, places, hashes)
+                held = lambda chosen: np.concatenate([[0], np.cumsum(chosen)])[places]
+                yield postings.pack(ids, held(first), hashes[first], postings.fragment_of(hashes[first], fragments), HASH_BYTES)
+                # Settled repeats go straight on to their documents, under negative numbers.
+                rows = postings.pack(ids, held(later), hashes[later], postings.range_of(np.repeat(ids, np.diff(held(later))), fragments), HASH_BYTES)
+                yield rows.set_column(0, "fragment", pa.array(-1 - rows.column(0).to_numpy(), pa.int32()))
 
     def meet(table: pa.Table) -> pa.Table:
+        if table.column("fragment")[0].as_py() < 0:
+            return table
         ids, values = postings.unpack(table, HASH_BYTES)
         order = np.argsort(values, kind="stable")
         values, ids = values[order], ids[order]
@@ -89,7 +115,7 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
                          "windows": pa.array([low[a * HASH_BYTES:b * HASH_BYTES] for a, b in zip(starts[:-1], starts[1:])], pa.binary())})
 
     return (docs.mapInArrow(deal, postings.SCHEMA).groupBy("fragment").applyInArrow(meet, postings.SCHEMA)
-            .groupBy("fragment").applyInArrow(gather, "doc_id long, windows binary"))
+            .groupBy(F.when(F.col("fragment") < 0, -1 - F.col("fragment")).otherwise(F.col("fragment"))).applyInArrow(gather, "doc_id long, windows binary"))
 
 
 def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:

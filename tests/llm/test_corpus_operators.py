@@ -233,6 +233,16 @@ def test_quality_learns_from_documents_where_only_a_part_is_junk(spark):
     assert np.mean([(scores[i] >= 0.5) == (label == 1) for i, _, label in rows if i >= 300]) > 0.95
 
 
+def test_training_passages_are_bounded(spark, monkeypatch):
+    rows = [(i, prose(i, 5000 if i == 3 else 150), i % 2) for i in range(20)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    given = []
+    monkeypatch.setattr(quality, "fit", lambda features, places, labels: given.append((len(features), len(labels))))
+    for most in (1000, 40, 10):
+        quality.train_quality(docs.drop("quality"), docs, most_passages=most)
+    assert given == [(19 * 2 + 50, 20), (19 * 2, 19), (10, 5)]
+
+
 def test_gradients_match_small_changes():
     rng = np.random.default_rng(1)
     features, places, labels = rng.normal(size=(7, quality.KINDS + 3)), np.array([0, 3, 4, 7]), np.array([1.0, 0.0, 1.0])

@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from creditlens.llm import substring_dedup
 from creditlens.llm.fingerprints import PrefixHashes, compare_neighbours
 from creditlens.llm.ngram_join import ngram_components
 from creditlens.llm.substring_dedup import remove_repeats
@@ -73,6 +75,19 @@ def test_removal_matches_a_search_of_all_windows(odd_docs):
     assert found == plain_removal(odd_docs.select("doc_id", "text").collect())
 
 
+def test_a_slice_sends_each_window_on_once():
+    rng = np.random.default_rng(3)
+    ids, places = np.array([7, 2, 2, 9, 5]), np.array([0, 40, 40, 90, 130, 200])
+    hashes = rng.integers(0, 30, 200).astype(np.uint64)
+    first, later = substring_dedup.first_holders(ids, places, hashes)
+    owners = np.repeat(ids, np.diff(places))
+    for value in np.unique(hashes):
+        same = hashes == value
+        assert owners[same & first].tolist() == [owners[same].min()]
+        assert (later[same] == (owners[same] > owners[same].min())).all()
+    assert [len(x) for x in substring_dedup.first_holders(ids[:0], places[:1], hashes[:0])] == [0, 0]
+
+
 def test_removal_intervals_are_maximal_and_cover_what_is_gone(odd_docs):
     for row in remove_repeats(odd_docs).collect():
         ends = [x for span in row["removed"] for x in span]
