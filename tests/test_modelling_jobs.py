@@ -78,7 +78,8 @@ def test_folds_are_balanced_and_hold_training_rows_only(spark, small_dir, predic
     assert folds.join(predictions.where("split = 'train'"), "TransactionId").count() == folds.count() == predictions.where("split = 'train'").count()
 
 
-def test_saved_forest_serves_only_the_rows_it_was_searched_on(spark, small_dir, monkeypatch):
+def test_saved_forest_serves_only_the_rows_it_was_searched_on(spark, small_dir, monkeypatch, tmp_path):
+    monkeypatch.setattr(modelling, "models_dir", lambda *_: str(tmp_path))  # no forest is saved there yet
     searched = []
 
     def search(train, names, label, fold):
