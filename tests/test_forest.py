@@ -58,3 +58,10 @@ def test_few_values_are_all_told_apart():
     edges = forest.bin_edges(np.column_stack([few, many]))
     assert edges[0] == [1.5, 3.5] and len(edges[1]) == 31
     assert np.bincount(forest.binned(np.column_stack([few, many]), edges)[:, 1]).max() <= 33
+
+
+def test_splits_between_leaves_of_one_class_are_pruned():
+    trees = forest.Trees.stumps(1, 2)
+    trees.feature[0, :3] = 0
+    trees.counts[0] = [[10, 6], [9, 1], [1, 5], [5, 0], [4, 1], [1, 0], [0, 5]]
+    assert trees.pruned().feature[0].tolist() == [0, -1, 0, -1, -1, -1, -1]
