@@ -46,6 +46,14 @@ def test_shallow_forests_and_leaf_sizes_come_from_one_growth(rows):
     assert (grown.counts[tree, 2 * node + 1] + grown.counts[tree, 2 * node + 2] == grown.counts[tree, node]).all()
 
 
+def test_alike_rows_are_held_once_with_their_number(spark):
+    few = spark.range(3000).selectExpr("double(id % 4) a", "double(id % 2) b", "int(id % 4 = 3) vd", "int(id % 3) fold")
+    data = models.VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(few)
+    blocks, _ = forest.prepared(data, "features", "vd", "fold")
+    held = [np.frombuffer(r.often, np.int64).reshape(len(r.y), -1) for r in blocks.collect()]
+    assert np.concatenate(held).tolist() == [[250] * 3] * 4
+
+
 def test_saved_forest_gives_the_same_probabilities(rows, tmp_path):
     model = models.forest_pipeline(NAMES, "vd", trees=10).fit(rows)
     loaded = models.load_model(models.save_model(model, str(tmp_path), "forest"))
