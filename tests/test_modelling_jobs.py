@@ -122,6 +122,14 @@ def test_csv_round_trip_keeps_every_cell(spark, tmp_path):
     assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
 
 
+def test_csv_files_do_not_grow_with_the_export(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "ROWS_PER_FILE", 100)
+    path = exports.write_csv(spark.range(950).coalesce(1), f"{tmp_path}/csv")
+    back = exports.read_csv(spark, path, spark.range(0).schema)
+    per_file = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert len(per_file) == 10 and sum(per_file) == 950 and max(per_file) == 100
+
+
 def test_ingest_quarantines_whole_rows_as_stored(spark, tmp_path):
     good = ("T1", "b", "a", "s", "C1", "KES", 254, "p", "q", "tv ", "x", 1.0, 1.0, "2020-01-01T00:00:00Z", 2, 0)
     bad = ("T2", "b2", "a2", "s2", None, " KES", 254, "p2", "q2", "tv ", "x2", 1.0, 2.0, "not a date", 2, 0)
