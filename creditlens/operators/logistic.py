@@ -1,7 +1,8 @@
 """L1-penalised logistic regression by a proximal Newton method, as pipeline stages.
 
-Each pass over the rows is one Spark job that returns the loss, its gradient and
-its second derivatives, a few numbers per task. With them the driver minimises a
+The rows are kept in the executors' memory, on disk where that is full. Each pass
+over them is one Spark job that returns the loss, its gradient and its second
+derivatives, a few numbers per task. With them the driver minimises a
 quadratic model of the objective with the penalty by coordinate descent. Some
 twenty passes reach the optimum, also where the classes hardly overlap and
 features differ in scale by many powers of ten.
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle, keyword_only
+from pyspark import RDD, StorageLevel, cloudpickle, keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -23,8 +24,6 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.session import materialize
-
 # Workers need not have this package installed: ship this module's code with its functions.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -72,18 +71,17 @@ def penalised_step(weights: np.ndarray, gradient: np.ndarray, curvature: np.ndar
     return new / size - weights
 
 
-def _totals(blocks: DataFrame, of) -> np.ndarray:
+def _totals(blocks: RDD, of) -> np.ndarray:
     """The sum over all rows of what ``of`` returns for a block of features and labels."""
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(part: Iterator[tuple[bytes, bytes]]) -> Iterator[np.ndarray]:
         total = 0
-        for batch in batches:
-            for features, labels in zip(*(column.to_pylist() for column in batch.columns)):
-                y = np.frombuffer(labels)
-                total = total + of(np.frombuffer(features).reshape(len(y), -1), y)
+        for features, labels in part:
+            y = np.frombuffer(labels)
+            total = total + of(np.frombuffer(features).reshape(len(y), -1), y)
         if np.ndim(total):
-            yield pa.RecordBatch.from_pydict({"total": [total]}, pa.schema([("total", pa.list_(pa.float64()))]))
+            yield total
 
-    return np.sum([row.total for row in blocks.mapInArrow(add, "total array<double>").collect()], axis=0)
+    return np.sum(blocks.mapPartitions(add).collect(), axis=0)
 
 
 class _Settings(HasFeaturesCol, HasLabelCol, HasProbabilityCol):
@@ -133,7 +131,14 @@ class SparseLogisticRegression(Estimator, _Settings, DefaultParamsReadable, Defa
                 yield pa.RecordBatch.from_pydict({"x": [batch.column(0).flatten().to_numpy().tobytes()], "y": [batch.column(1).to_numpy().tobytes()]})
 
         rows = dataset.select(vector_to_array(F.col(self.getFeaturesCol())), F.col(self.getLabelCol()).cast("double"))
-        blocks = materialize(rows.mapInArrow(pack, "x binary, y binary"), "model_rows")
+        packed = rows.mapInArrow(pack, "x binary, y binary").rdd
+        blocks = packed.map(lambda row: (bytes(row.x), bytes(row.y))).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return self._copyValues(self._minimised(blocks))
+        finally:
+            blocks.unpersist()
+
+    def _minimised(self, blocks: RDD) -> SparseLogisticModel:
         n, ones, *sums = _totals(blocks, lambda x, y: np.concatenate([[len(y), y.sum()], x.sum(axis=0)]))
         mean = np.array(sums) / n
         spread = np.sqrt(_totals(blocks, lambda x, y: ((x - mean) ** 2).sum(axis=0)) / n)
@@ -145,9 +150,10 @@ class SparseLogisticRegression(Estimator, _Settings, DefaultParamsReadable, Defa
             def derivatives(x: np.ndarray, y: np.ndarray) -> np.ndarray:
                 x = np.hstack([(x - mean) / scale, np.ones((len(y), 1))])
                 odds = x @ weights
-                high = np.exp(-np.logaddexp(0, -odds))
+                tail = np.exp(-np.abs(odds))
+                high = np.where(odds >= 0, 1.0, tail) / (1 + tail)
                 bends = (x * (high * (1 - high))[:, None]).T @ x
-                return np.concatenate([[(np.logaddexp(0, odds) - y * odds).sum()], x.T @ (high - y), bends[upper]])
+                return np.concatenate([[(np.log1p(tail) + np.maximum(odds, 0) - y * odds).sum()], x.T @ (high - y), bends[upper]])
 
             loss, *rest = c * _totals(blocks, derivatives)
             bends = np.zeros((len(weights), len(weights)))
@@ -170,4 +176,4 @@ class SparseLogisticRegression(Estimator, _Settings, DefaultParamsReadable, Defa
             value, gradient, bends = found
         unscaled = weights[:-1] / scale
         model = SparseLogisticModel()
-        return self._copyValues(model._set(weights=unscaled.tolist(), bias=float(weights[-1] - unscaled @ mean)))
+        return model._set(weights=unscaled.tolist(), bias=float(weights[-1] - unscaled @ mean))

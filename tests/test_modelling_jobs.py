@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from creditlens.operators import metrics, models, sampling
 from creditlens.plans import features, modelling, scorecard, scoring
 from creditlens.sources import exports
-from creditlens.sources.tables import TXN_HISTORY_SCHEMA
+from creditlens.sources.tables import BIN_BREAKS_SCHEMA, TXN_HISTORY_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +43,17 @@ def test_logistic_fit_reaches_its_optimum(spark, small_dir):
     assert sum(map(abs, lr.coefficients)) + 0.9 * loss <= 0.945
 
 
+def test_inputs_are_the_same_when_all_that_the_model_reads_is(spark, tmp_path):
+    def key(name, batch, amount):
+        made_up = ("T1", batch, "A1", "S1", "C1", "UGX", 256, "P1", "I1", "airtime", "web", amount, 5.0, "2018-11-15T02:18:49Z", 2, 0)
+        spark.createDataFrame([made_up], TXN_HISTORY_SCHEMA).write.parquet(f"{tmp_path}/{name}/txn_history.parquet")
+        spark.createDataFrame([("Amount", "numeric", [1.0], None)], BIN_BREAKS_SCHEMA).write.parquet(f"{tmp_path}/{name}/bin_breaks.parquet")
+        return modelling.inputs_key(spark, f"{tmp_path}/{name}")
+
+    first = key("first", "B1", 5.0)
+    assert key("other_batch", "B2", 5.0) == first != key("other_amount", "B1", 6.0)
+
+
 def test_reports_on_the_same_inputs_fit_one_model(spark, small_dir, monkeypatch):
     modelling.fitted_once(spark, small_dir)
     monkeypatch.setattr(modelling, "_fit_logistic", None)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from creditlens.operators import models
+from creditlens.session import list_names, work_root
 
 FEATURES = ["x1", "x2"]
 
@@ -34,6 +35,13 @@ def test_coefficients_reproduce_probabilities(matrix):
         assert r.prediction == int(r.probability > 0.5)
 
 
+def test_logistic_fit_writes_no_rows_and_lets_go_of_those_in_memory(spark, matrix):
+    kept = lambda: set(spark.sparkContext._jsc.getPersistentRDDs().keys())
+    written, held = set(list_names(spark, work_root(spark))), kept()
+    models.logistic_pipeline(FEATURES, "vd").fit(matrix)
+    assert set(list_names(spark, work_root(spark))) == written and kept() <= held
+
+
 def test_forest_importances_sum_to_one(matrix):
     model = models.forest_pipeline(FEATURES, "vd", trees=10, depth=3, min_leaf=2).fit(matrix)
     imp = models.importances(model, FEATURES)
