@@ -46,6 +46,17 @@ def test_shallow_forests_and_leaf_sizes_come_from_one_growth(rows):
     assert (grown.counts[tree, 2 * node + 1] + grown.counts[tree, 2 * node + 2] == grown.counts[tree, node]).all()
 
 
+def test_only_nodes_of_both_classes_are_counted(rows, monkeypatch):
+    data = models.VectorAssembler(inputCols=NAMES, outputCol="features").transform(rows.selectExpr("a", "b", "c", "d", "int(d > 1) vd", "fold"))
+    blocks, _ = forest.prepared(data, "features", "vd", "fold")
+    counted, level_splits = [], forest._level_splits
+    monkeypatch.setattr(forest, "_level_splits", lambda blocks, level, todo, *rest: counted.append(level) or level_splits(blocks, level, todo, *rest))
+    grown = forest.grow(blocks, 4, 5, 5, 4, [1], [0, forest.ALL_ROWS], seed=7)
+    assert counted == [0]  # the first split already parts the classes
+    assert all((trees.feature[:, 0] == 3).all() and (trees.feature[:, 1:] < 0).all() for trees in grown.values())
+    assert set(forest.accuracies(blocks, grown, [1, 3]).values()) == {1.0}
+
+
 def test_alike_rows_are_held_once_with_their_number(spark):
     few = spark.range(3000).selectExpr("double(id % 4) a", "double(id % 2) b", "int(id % 4 = 3) vd", "int(id % 3) fold")
     data = models.VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(few)
